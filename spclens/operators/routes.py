@@ -29,7 +29,7 @@ from spclens.config import (
     RouteScope,
 )
 from spclens.functions.predicates import calendar_lookback, contains_any, in_list, like_any
-from spclens.functions.stages import classify_chamber
+from spclens.functions.stages import chamber_in_filter, classify_chamber
 from spclens.functions.text import format_timestamp, normalize_recipe, operation_text
 
 VISIT_ORDER_COLUMNS: tuple[str, ...] = ("start_time", "end_time", "chamber", "state")
@@ -195,3 +195,64 @@ def route_order() -> list[Column]:
         F.col("waf3").asc_nulls_first(),
         F.col("rcp").asc_nulls_first(),
     ]
+
+
+def recipe_normalize(recipes: DataFrame) -> DataFrame:
+    """Each recipe row with its normalised name."""
+    return recipes.select("recipe_id", "recipe", normalize_recipe(F.col("recipe")).alias("rcp"))
+
+
+def recipe_variant_merge(recipes: DataFrame) -> DataFrame:
+    """Per normalised recipe: distinct ids, distinct raw names and the sorted raw names.
+
+    Recipes are a naming dimension; the variants of one name are a handful,
+    so collecting them per name is bounded.
+    """
+    named = recipe_normalize(recipes).where(F.col("recipe").isNotNull())
+    return named.groupBy("rcp").agg(
+        F.countDistinct("recipe_id").alias("recipe_ids"),
+        F.countDistinct("recipe").alias("raw_names"),
+        F.array_sort(F.collect_set("recipe")).alias("variants"),
+    )
+
+
+def chamber_stages(visits: DataFrame) -> DataFrame:
+    """Each distinct chamber name (null once) with its stage and the route-filter verdict."""
+    return visits.select("chamber").distinct().select(
+        "chamber",
+        classify_chamber(F.col("chamber")).alias("stage"),
+        chamber_in_filter(F.col("chamber")).alias("in_filter"),
+    )
+
+
+def compare_route_tables(current: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Run keys whose route rows differ between two route tables.
+
+    change: 'added' (only in `current`), 'removed' (only in `baseline`) or
+    'changed'; changed_columns lists, in route column order, the columns whose
+    values differ with null equal to null (a missing row counts as all null).
+    The outer join matches run keys null-safely, since opn may be null.
+    """
+    a = current.select(*[F.col(c).alias(f"a_{c}") for c in ROUTE_COLUMNS],
+                       F.lit(True).alias("_in_a"))
+    b = baseline.select(*[F.col(c).alias(f"b_{c}") for c in ROUTE_COLUMNS],
+                        F.lit(True).alias("_in_b"))
+    cond = None
+    for k in RUN_KEY:
+        test = F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}"))
+        cond = test if cond is None else cond & test
+    joined = a.join(b, cond, "full")
+    differs = [
+        F.when(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")), F.lit(c)) for c in ROUTE_COLUMNS
+    ]
+    change = (
+        F.when(F.col("_in_b").isNull(), F.lit("added"))
+        .when(F.col("_in_a").isNull(), F.lit("removed"))
+        .otherwise(F.lit("changed"))
+    )
+    out = joined.select(
+        *[F.coalesce(F.col(f"a_{k}"), F.col(f"b_{k}")).alias(k) for k in RUN_KEY],
+        change.alias("change"),
+        F.array_compact(F.array(*differs)).alias("changed_columns"),
+    )
+    return out.where(F.size("changed_columns") > 0)

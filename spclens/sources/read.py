@@ -66,21 +66,26 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
-def read_parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one Parquet source with its declared schema, NaN as null."""
+def read_parquet_source(
+    spark: SparkSession, path: str, name: str, nan_to_null: bool = True
+) -> DataFrame:
+    """Read one Parquet source with its declared schema, NaN as null unless asked not to."""
     declared = SCHEMAS[name]
     check_schema(name, spark.read.parquet(path).schema, declared)
-    return with_nan_as_null(spark.read.schema(declared).parquet(path))
+    df = spark.read.schema(declared).parquet(path)
+    return with_nan_as_null(df) if nan_to_null else df
 
 
-def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, base: str, name: str, nan_to_null: bool = True) -> DataFrame:
     """Read source `name` stored under folder `base`."""
-    return read_parquet_source(spark, table_path(base, name), name)
+    return read_parquet_source(spark, table_path(base, name), name, nan_to_null)
 
 
-def read_sources(spark: SparkSession, base: str, names: Iterable[str]) -> dict[str, DataFrame]:
+def read_sources(
+    spark: SparkSession, base: str, names: Iterable[str], nan_to_null: bool = True
+) -> dict[str, DataFrame]:
     """Read several sources of one folder; a failed read raises before any work runs."""
-    return {name: read_source(spark, base, name) for name in names}
+    return {name: read_source(spark, base, name, nan_to_null) for name in names}
 
 
 def read_jdbc_source(
