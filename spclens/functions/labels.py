@@ -16,7 +16,8 @@ def _text(col: Column) -> Column:
 
 def fixed_decimals(col: Column, scale: int = 2) -> Column:
     """A number with exactly `scale` decimals, rounded half up; null as empty text."""
-    return F.coalesce(F.format_string(f"%.{scale}f", F.round(col, scale)), F.lit(""))
+    text = F.format_string(f"%.{scale}f", F.round(col, scale))
+    return F.when(col.isNull(), F.lit("")).otherwise(text)
 
 
 def point_label(

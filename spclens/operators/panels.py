@@ -90,11 +90,15 @@ def panel_guides(summary: DataFrame, scales: tuple[str, ...] = SCALES) -> DataFr
 def tool_series(rows: DataFrame) -> DataFrame:
     """Each panel row with its 1-based position in its tool's series, in row order.
 
+    Rows tied in row order are identical measurement rows; their plot times
+    were spread in row order, so plot_time breaks the tie consistently.
+
     Positions come from `ordered_positions`, so a tool that produced most of
     a panel's points is split across several tasks.
     """
+    order = row_order() + [F.col("plot_time").asc_nulls_first()]
     numbered = ordered_positions(
-        rows, row_order(), partition_by=(*PANEL_KEY, "entity"), name="series_pos"
+        rows, order, partition_by=(*PANEL_KEY, "entity"), name="series_pos"
     )
     return numbered.select(*PANEL_KEY, "entity", "series_pos", "plot_time", "raw_value")
 

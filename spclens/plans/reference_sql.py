@@ -7,16 +7,25 @@ written as literals. Tests compare the Spark jobs with these statements.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
 def reference_sql(name: str) -> str:
-    """The reference statement of query `name`."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The reference statement of query `name`.
+
+    A statement may embed another query's statement as a sub-query by writing
+    its name in double braces, e.g. `WITH mt AS ({{measurement_table}})`.
+    """
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda match: reference_sql(match.group(1)), text)
 
 
 def reference_names() -> list[str]:
     """Names of all queries that have a reference statement."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
