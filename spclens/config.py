@@ -86,6 +86,17 @@ MEASUREMENT_COLUMNS: tuple[str, ...] = (
     "raw_wafer", "raw_wafer3", "raw_value", "zone", "resist", "valid", "plot_time",
 )
 
+MEASUREMENT_SCHEMA = (
+    "spcs_id bigint, monitor_set_name string, fail string, entity string, "
+    "entity_data_collect_date timestamp_ntz, lot string, spc_operation string, route string, "
+    "lot_data_collect_date string, measurement_set_name string, parameter_class string, "
+    "chart_id bigint, chart_point_seq bigint, chart_value double, chart_test_name string, "
+    "chart_type string, spc_chart_category string, spc_chart_subset string, valid_flag string, "
+    "std_flag string, centerline double, lo_control_lmt double, up_control_lmt double, "
+    "measurement_id bigint, foup_slot int, raw_wafer string, raw_wafer3 string, "
+    "raw_value double, zone int, resist string, valid string, plot_time timestamp_ntz"
+)
+
 # Tag and label text in chart metadata.
 RESIST_TAG = "RESIST"
 SUBSET_LABEL = "PARTICLE_SIZE="
