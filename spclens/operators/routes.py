@@ -66,21 +66,23 @@ def visits_in_scope(
     inner). The chamber must contain one of the scope's substrings and the raw
     recipe must match a recipe pattern; all matching is case-sensitive.
     """
+    # Run and recipe attributes are derived on the small sides, before the
+    # join, so each run's text is formatted once rather than once per visit.
     run_cols = runs_in_scope(runs, scope).select(
-        "runkey", "entity", "lot", "operation", "lot_recipe_id", "introduce_txn_time"
+        "runkey", "entity", "lot", "lot_recipe_id",
+        operation_text(F.col("operation")).alias("opn"),
+        format_timestamp(F.col("introduce_txn_time")).alias("intro_date"),
     )
     recipe_cols = recipes.where(like_any(F.col("recipe"), scope.recipe_patterns)).select(
-        F.col("recipe_id").alias("lot_recipe_id"), "recipe"
+        F.col("recipe_id").alias("lot_recipe_id"),
+        normalize_recipe(F.col("recipe")).alias("rcp"),
     )
     kept = visits.where(contains_any(F.col("chamber"), scope.chamber_substrings)).select(
         "runkey", "wafer", "waf3", "slot", "chamber", "state", "start_time", "end_time"
     )
     joined = kept.join(run_cols, "runkey", "inner").join(recipe_cols, "lot_recipe_id", "inner")
     return joined.select(
-        "runkey", "entity", "lot",
-        operation_text(F.col("operation")).alias("opn"),
-        normalize_recipe(F.col("recipe")).alias("rcp"),
-        format_timestamp(F.col("introduce_txn_time")).alias("intro_date"),
+        "runkey", "entity", "lot", "opn", "rcp", "intro_date",
         "wafer", "waf3", "slot", "chamber", "state", "start_time", "end_time",
         classify_chamber(F.col("chamber")).alias("stage"),
     )
