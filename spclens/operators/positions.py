@@ -17,7 +17,8 @@ counts:
 
 A hot group simply spans several ranges, so no task holds more than its
 range. Rows equal in every order column get consecutive positions in some
-order.
+order. `ordered_running_sum` generalises positions to the running sum of any
+column, which turns an as-of join into an equi-join on ranks.
 """
 
 from __future__ import annotations
@@ -34,26 +35,17 @@ _PID, _RID, _LOCAL, _N, _FIRST, _OFFSET = (
 )
 
 
-def ordered_positions(
-    df: DataFrame,
-    order: Sequence[Column],
-    partition_by: Sequence[str] = (),
-    name: str = "pos",
-    start: int = 1,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add column `name`: the row's position within its `partition_by` group by `order`.
+def _ranged(df: DataFrame, order: Sequence[Column], groups: list[str],
+            num_partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted by (groups, order), with range id and local index.
 
-    `order` holds sort expressions (e.g. `F.col("x").desc_nulls_last()`).
-    Without `partition_by` the position is global over the whole frame.
+    Checkpointed, so every later use sees the same numbering.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = list(partition_by)
     sort_exprs = [F.col(c).asc_nulls_first() for c in groups] + list(order)
-
-    ranged = (
+    return (
         df.repartitionByRange(parts, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn(_PID, F.spark_partition_id())
@@ -63,9 +55,12 @@ def ordered_positions(
         .checkpoint(eager=True)
     )
 
+
+def _range_offsets(ranged: DataFrame, groups: list[str], weight: Column) -> DataFrame:
+    """Per (range, group): total weight, first local index, weight of earlier ranges."""
     renamed = {c: f"_pos_g{i}" for i, c in enumerate(groups)}
     stats = ranged.groupBy(_PID, *groups).agg(
-        F.count(F.lit(1)).alias(_N), F.min(_LOCAL).alias(_FIRST)
+        F.sum(weight).alias(_N), F.min(_LOCAL).alias(_FIRST)
     )
     earlier = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1
@@ -80,15 +75,61 @@ def ordered_positions(
     if not groups:
         # One row per range at most: a proven bound, so broadcast it.
         stats = F.broadcast(stats)
+    return stats
 
+
+def _attach(ranged: DataFrame, stats: DataFrame, groups: list[str]) -> DataFrame:
     cond = ranged[_PID] == stats["_pos_spid"]
-    for c in groups:
-        cond = cond & ranged[c].eqNullSafe(stats[renamed[c]])
-    joined = ranged.join(stats, cond, "inner")
+    for i, c in enumerate(groups):
+        cond = cond & ranged[c].eqNullSafe(stats[f"_pos_g{i}"])
+    return ranged.join(stats, cond, "inner")
+
+
+def ordered_positions(
+    df: DataFrame,
+    order: Sequence[Column],
+    partition_by: Sequence[str] = (),
+    name: str = "pos",
+    start: int = 1,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add column `name`: the row's position within its `partition_by` group by `order`.
+
+    `order` holds sort expressions (e.g. `F.col("x").desc_nulls_last()`).
+    Without `partition_by` the position is global over the whole frame.
+    """
+    groups = list(partition_by)
+    ranged = _ranged(df, order, groups, num_partitions)
+    joined = _attach(ranged, _range_offsets(ranged, groups, F.lit(1)), groups)
     position = F.col(_OFFSET) + F.col(_LOCAL) - F.col(_FIRST) + F.lit(start)
     return joined.withColumn(name, position.cast("long")).select(*df.columns, name)
 
 
+def ordered_running_sum(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: Column,
+    partition_by: Sequence[str] = (),
+    name: str = "running",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add column `name`: the sum of `value` over the row's group up to and including it.
+
+    Same range technique as `ordered_positions`; the sum inside one range is a
+    window over (range, group), whose pieces are bounded by the range size.
+    """
+    groups = list(partition_by)
+    ranged = _ranged(df.withColumn("_pos_value", value), order, groups, num_partitions)
+    stats = _range_offsets(ranged, groups, F.col("_pos_value"))
+    inside = Window.partitionBy(_PID, *groups).orderBy(_LOCAL).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.withColumn("_pos_local_sum", F.sum("_pos_value").over(inside))
+    joined = _attach(local, stats, groups)
+    total = F.col(_OFFSET) + F.col("_pos_local_sum")
+    return joined.withColumn(name, total.cast("long")).select(*df.columns, name)
+
+
 def first_seen_order(df: DataFrame, col: str, order_struct: Column, name: str) -> DataFrame:
     """Distinct non-null values of `col`, numbered 1..k by the earliest row they occur in.
 

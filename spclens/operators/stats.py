@@ -15,6 +15,7 @@ from spclens.config import RUN_KEY, STAGE_COLUMNS
 from spclens.functions.text import parse_timestamp, seconds_between
 from spclens.functions.zones import control_zone, is_out_of_control, validity_flag
 from spclens.operators.panels import PANEL_KEY, panel_rows
+from spclens.operators.positions import ordered_positions, ordered_running_sum
 
 
 def zone_counts_by_chart(points: DataFrame, limits: DataFrame) -> DataFrame:
@@ -198,21 +199,28 @@ def route_signature_counts(routes: DataFrame) -> DataFrame:
 def wafer_run_history(routes: DataFrame) -> DataFrame:
     """Each wafer's runs in order, with what the previous run used.
 
-    A wafer is (lot, waf3); its window partition holds that wafer's runs in
-    the route look-back, which a wafer's physical reuse bounds.
+    A wafer is (lot, waf3). run_seq comes from `ordered_positions`, so a
+    much-reused monitor wafer is numbered across several tasks; the previous
+    run is then an equi-join on (lot, waf3, run_seq - 1), whose keys are unique.
     """
-    w = Window.partitionBy("lot", "waf3").orderBy(
+    order = [
         F.col("intro_date").asc_nulls_first(), F.col("entity").asc_nulls_first(),
         F.col("opn").asc_nulls_first(), F.col("slot").asc_nulls_first(),
         F.col("rcp").asc_nulls_first(),
+    ]
+    numbered = ordered_positions(
+        routes.select(*RUN_KEY, "cot", "adh"), order, partition_by=("lot", "waf3"),
+        name="run_seq",
+    )
+    previous = numbered.select(
+        "lot", "waf3", (F.col("run_seq") + 1).alias("run_seq"),
+        F.col("intro_date").alias("prev_intro_date"), F.col("entity").alias("prev_entity"),
+        F.col("cot").alias("prev_cot"), F.col("adh").alias("prev_adh"),
     )
-    return routes.select(
-        *RUN_KEY,
-        F.row_number().over(w).cast("int").alias("run_seq"),
-        F.lag("intro_date").over(w).alias("prev_intro_date"),
-        F.lag("entity").over(w).alias("prev_entity"),
-        F.lag("cot").over(w).alias("prev_cot"),
-        F.lag("adh").over(w).alias("prev_adh"),
+    joined = numbered.join(previous, ["lot", "waf3", "run_seq"], "left")
+    return joined.select(
+        *RUN_KEY, F.col("run_seq").cast("int").alias("run_seq"),
+        "prev_intro_date", "prev_entity", "prev_cot", "prev_adh",
     )
 
 
@@ -240,12 +248,14 @@ _RUN_FIELDS = ("run_entity", "intro_date", "opn", "slot", "rcp", "cot", "adh", "
 def excursion_route_links(measurements: DataFrame, routes: DataFrame) -> DataFrame:
     """Each out-of-control valid reading with the latest earlier run of the same wafer.
 
-    An as-of join without pairing every reading with every run: readings and
-    runs of a wafer (lot, waf3) are merged into one time-ordered stream, runs
-    sorting before readings at equal times and among themselves by entity,
-    opn (nulls first), slot and rcp; each reading takes the last run seen
-    before it (a running `last(..., ignorenulls)`). Readings without lot or
-    short wafer id match nothing and keep null run columns.
+    An as-of join by rank arithmetic, without pairing readings with runs:
+    readings and runs of a wafer (lot, waf3) are merged into one order (time;
+    runs before readings at equal times; runs among themselves by entity, opn
+    nulls first, slot, rcp), and a skew-safe running count of runs is taken
+    over it. A run's count is its rank among the wafer's runs; a reading's
+    count k is the number of runs not later than it, so its run is the one of
+    rank k, found by an equi-join on (lot, waf3, k) with unique keys. Readings
+    without lot or short wafer id, or with k = 0, keep null run columns.
     """
     readings = measurements.where(
         (F.col("valid") == "Y") & is_out_of_control(F.col("zone"))
@@ -257,44 +267,47 @@ def excursion_route_links(measurements: DataFrame, routes: DataFrame) -> DataFra
         F.col("entity").alias("run_entity"), "intro_date", "opn", "slot", "rcp", "cot", "adh",
         "bake1", "chill1",
     )
+    run_type = routes.select(run.alias("r")).schema["r"].dataType
+    reading_cols = [c for c, _ in _reading_types()]
     runs = routes.where(F.col("lot").isNotNull() & F.col("waf3").isNotNull()).select(
         "lot", F.col("waf3").alias("_wafer"),
-        parse_timestamp(F.col("intro_date")).alias("_t"),
-        F.lit(0).alias("_kind"),
+        parse_timestamp(F.col("intro_date")).alias("_t"), F.lit(0).alias("_kind"),
         F.col("entity").alias("_e"), F.col("opn").alias("_o"), F.col("slot").alias("_s"),
-        F.col("rcp").alias("_r"),
-        run.alias("_run"),
+        F.col("rcp").alias("_r"), run.alias("_run"),
         *[F.lit(None).cast(t).alias(c) for c, t in _reading_types()],
     )
     matchable = readings.where(F.col("lot").isNotNull() & F.col("raw_wafer3").isNotNull())
-    stream_rows = matchable.select(
+    arriving = matchable.select(
         "lot", F.col("raw_wafer3").alias("_wafer"),
-        F.col("entity_data_collect_date").alias("_t"),
-        F.lit(1).alias("_kind"),
+        F.col("entity_data_collect_date").alias("_t"), F.lit(1).alias("_kind"),
         F.lit(None).cast("string").alias("_e"), F.lit(None).cast("string").alias("_o"),
         F.lit(None).cast("int").alias("_s"), F.lit(None).cast("string").alias("_r"),
-        F.lit(None).cast(runs.schema["_run"].dataType).alias("_run"),
-        *[F.col(c) for c, _ in _reading_types()],
+        F.lit(None).cast(run_type).alias("_run"),
+        *reading_cols,
     )
-    merged = runs.unionByName(stream_rows)
-    w = (
-        Window.partitionBy("lot", "_wafer")
-        .orderBy(
-            F.col("_t").asc_nulls_first(), F.col("_kind").asc(),
-            F.col("_e").asc_nulls_first(), F.col("_o").asc_nulls_first(),
-            F.col("_s").asc_nulls_first(), F.col("_r").asc_nulls_first(),
-        )
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = [
+        F.col("_t").asc_nulls_first(), F.col("_kind").asc(), F.col("_e").asc_nulls_first(),
+        F.col("_o").asc_nulls_first(), F.col("_s").asc_nulls_first(),
+        F.col("_r").asc_nulls_first(),
+    ]
+    counted = ordered_running_sum(
+        runs.unionByName(arriving), order, F.when(F.col("_kind") == 0, 1).otherwise(0),
+        partition_by=("lot", "_wafer"), name="_k",
+    )
+    ranked_runs = counted.where(F.col("_kind") == 0).select(
+        F.col("lot").alias("_rl"), F.col("_wafer").alias("_rw"), F.col("_k").alias("_rk"),
+        F.col("_run").alias("_picked"),
     )
-    filled = merged.withColumn("_prior", F.last("_run", ignorenulls=True).over(w)).where(
-        F.col("_kind") == 1
+    waiting = counted.where(F.col("_kind") == 1).select("lot", "_wafer", "_k", *reading_cols)
+    cond = (
+        (waiting["lot"] == ranked_runs["_rl"]) & (waiting["_wafer"] == ranked_runs["_rw"])
+        & (waiting["_k"] == ranked_runs["_rk"])
     )
-    matched = filled.select(
-        "lot", *[F.col(c) for c, _ in _reading_types()],
-        *[F.col(f"_prior.{f}").alias(f) for f in _RUN_FIELDS],
+    matched = waiting.join(ranked_runs, cond, "left").select(
+        "lot", *reading_cols, *[F.col(f"_picked.{f}").alias(f) for f in _RUN_FIELDS],
     )
     unmatched = readings.where(F.col("lot").isNull() | F.col("raw_wafer3").isNull()).select(
-        "lot", *[F.col(c) for c, _ in _reading_types()],
+        "lot", *reading_cols,
         *[F.lit(None).cast(routes.schema[_src(f)].dataType).alias(f) for f in _RUN_FIELDS],
     )
     return matched.unionByName(unmatched).select(*EXCURSION_COLUMNS)

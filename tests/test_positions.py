@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spclens.operators.positions import ordered_positions
+from spclens.operators.positions import ordered_positions, ordered_running_sum
 
 
 def test_positions_match_row_number_with_a_hot_group(spark):
@@ -28,3 +28,18 @@ def test_global_positions_are_one_to_n(spark):
     assert sorted(pos) == list(range(1, 2501))
     first = got.where("pos = 1").first()
     assert first.k == 100
+
+
+def test_running_sum_matches_window_sum(spark):
+    rnd = random.Random(11)
+    # Made-up rows: a hot group, repeated order values, zero and non-zero weights.
+    rows = [("hot" if i % 2 else f"g{i % 5}", rnd.randint(0, 30), i, rnd.choice([0, 0, 1, 3]))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, v int, id int, w int")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = ordered_running_sum(df, order, F.col("w"), partition_by=["g"], name="s",
+                              num_partitions=6)
+    frame = Window.partitionBy("g").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    brute = df.withColumn("s", F.sum("w").over(frame))
+    assert sorted(map(tuple, got.select("id", "s").collect())) == sorted(
+        map(tuple, brute.select("id", "s").collect()))
