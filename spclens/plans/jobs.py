@@ -34,7 +34,7 @@ from spclens.operators import stats as st
 from spclens.operators.positions import ordered_positions
 from spclens.plans import incremental as inc
 from spclens.plans.refresh import refresh_dashboard
-from spclens.session import new_work_folder
+from spclens.session import materialize, new_work_folder
 from spclens.sources.read import read_source, read_sources
 from spclens.sources.schemas import ALL_SOURCES, HISTORY_SOURCES, MEASUREMENT_SOURCES
 
@@ -181,15 +181,20 @@ def point_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.point_labels(measurement_table(spark, source_dir))
 
 
+def _materialized_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The measurement table, checkpointed once for jobs that read it several times."""
+    return materialize(measurement_table(spark, source_dir))
+
+
 def chart_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plotted points with panel data, default settings (valid only, auto scale)."""
-    return p.chart_points(measurement_table(spark, source_dir), DashboardSettings())
+    return p.chart_points(_materialized_measurements(spark, source_dir), DashboardSettings())
 
 
 def chart_points_all_upper(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plotted points with panel data, all rows and y range from the upper limit."""
     settings = DashboardSettings(only_valid=False, scale="upper_limit")
-    return p.chart_points(measurement_table(spark, source_dir), settings)
+    return p.chart_points(_materialized_measurements(spark, source_dir), settings)
 
 
 def raw_value_stats_by_panel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,6 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def materialize(df):
+    """Run `df` once into a reliable checkpoint and return the checkpointed frame.
+
+    For results that several later branches read: without it each branch
+    recomputes the whole plan. The checkpoint lives in the shared checkpoint
+    folder, so it also survives a lost executor and cuts long lineages.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"

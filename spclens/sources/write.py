@@ -1,27 +1,71 @@
-"""Writing result tables.
+"""Writing result tables as versioned folders.
 
-`export_table` replaces earlier output at a path, as Parquet or as CSV with a
-header. `publish_tables` first materialises every output (reliable checkpoint
-in the cluster's checkpoint folder), and only when all of them are built does
-it replace the published folders, so a failure part-way leaves the previous
-outputs untouched.
+A table folder holds one sub-folder per written version and an append-only
+pointer log, `_versions`, naming the current one:
+
+    <table>/version=<n>-<id>/...   data of one write (Parquet, or CSV with header)
+    <table>/_versions/              one row per published version
+
+Writing a new version replaces the earlier output for every reader that goes
+through `read_table` (the pointer moves), but nothing is deleted or
+overwritten in place, so a failed write leaves the previous version current
+and readers never see a half-written folder. `publish_tables` writes every
+output's new version first and moves all pointers in one append at the end,
+so a failure part-way leaves all previous outputs current; that pointer log
+sits in the publishing folder and `read_table` consults it too.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_POINTER_SCHEMA = "table_root string, version bigint, path string, format string"
 
 
-def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write `df` to `path`, replacing what was there.
+def _pointer_log(root: str) -> str:
+    return f"{root.rstrip('/')}/_versions"
 
-    CSV output carries a header and keeps microseconds of zone-less times.
-    """
-    writer = df.write.mode("overwrite")
+
+def _read_log(spark: SparkSession, log: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_POINTER_SCHEMA).parquet(log)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def _pointers(spark: SparkSession, root: str) -> DataFrame | None:
+    """Pointer rows of the table at `root`: its own log and its publishing parent's log."""
+    root = root.rstrip("/")
+    logs = [_read_log(spark, _pointer_log(root))]
+    if "/" in root:
+        logs.append(_read_log(spark, _pointer_log(root.rsplit("/", 1)[0])))
+    found = [log for log in logs if log is not None]
+    if not found:
+        return None
+    rows = found[0]
+    for log in found[1:]:
+        rows = rows.unionByName(log)
+    return rows.where(F.col("table_root") == root)
+
+
+def current_version(spark: SparkSession, root: str) -> tuple[int, str, str] | None:
+    """(version, data path, format) of the current version, or None."""
+    log = _pointers(spark, root)
+    if log is None:
+        return None
+    row = log.orderBy(F.col("version").desc()).select("version", "path", "format").first()
+    return None if row is None else (row.version, row.path, row.format)
+
+
+def _write_data(df: DataFrame, path: str, fmt: str) -> None:
+    writer = df.write.mode("error")
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
@@ -34,8 +78,38 @@ def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 
 
-def read_export(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read back a table written by `export_table`."""
+def _stage_version(df: DataFrame, root: str, fmt: str) -> tuple[str, int, str, str]:
+    current = current_version(df.sparkSession, root)
+    version = 1 if current is None else current[0] + 1
+    path = f"{root.rstrip('/')}/version={version}-{uuid.uuid4().hex}"
+    _write_data(df, path, fmt)
+    return (root.rstrip("/"), version, path, fmt)
+
+
+def _move_pointers(spark: SparkSession, log_root: str,
+                   staged: list[tuple[str, int, str, str]]) -> None:
+    """Append the staged versions to one pointer log in a single write."""
+    spark.createDataFrame(staged, _POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(
+        _pointer_log(log_root)
+    )
+
+
+def export_table(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Write `df` as the new current version of the table at `root`; return its data path.
+
+    CSV output carries a header and keeps microseconds of zone-less times.
+    """
+    staged = _stage_version(df, root, fmt)
+    _move_pointers(df.sparkSession, root, [staged])
+    return staged[2]
+
+
+def read_table(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The current version of a table written by `export_table` or `publish_tables`."""
+    current = current_version(spark, root)
+    if current is None:
+        raise FileNotFoundError(f"no published version under {root}")
+    _, path, fmt = current
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     return (
@@ -49,14 +123,15 @@ def read_export(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
 def publish_tables(
     outputs: Mapping[str, DataFrame], root: str, fmt: str = "parquet"
 ) -> dict[str, int]:
-    """Build every output, then replace `root/<name>` for each; return row counts.
+    """Build every output, write new versions of `root/<name>`, then make them current.
 
     Each output is checkpointed first (eagerly, to the checkpoint folder), which
-    runs all the work and cuts lineage. Only after every checkpoint succeeded
-    are the published folders overwritten, from the checkpointed data.
+    runs all the work and cuts lineage; only when every output is built and
+    written do the pointers move. Returns each output's row count.
     """
     built = {name: df.checkpoint(eager=True) for name, df in outputs.items()}
     counts = {name: df.count() for name, df in built.items()}
-    for name, df in built.items():
-        export_table(df, f"{root.rstrip('/')}/{name}", fmt)
+    staged = [_stage_version(df, f"{root.rstrip('/')}/{name}", fmt) for name, df in built.items()]
+    spark = next(iter(built.values())).sparkSession
+    _move_pointers(spark, root, staged)
     return counts

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spclens.plans import jobs
 from spclens.sources.read import SchemaMismatchError, read_parquet_source, read_source
-from spclens.sources.write import export_table, read_export
+from spclens.sources.write import export_table, publish_tables, read_table
 
 from tests.support import assert_same_rows, data_dir, spark_rows
 
@@ -35,5 +35,14 @@ def test_export_round_trip_replaces_earlier_output(spark, fmt):
     path = os.path.join(tempfile.mkdtemp(prefix="spclens-io-"), "measurement_table")
     export_table(table.limit(3), path, fmt)
     export_table(table, path, fmt)
-    back = read_export(spark, path, table.schema, fmt)
+    back = read_table(spark, path, table.schema)
     assert_same_rows(spark_rows(back), spark_rows(table), f"round trip {fmt}")
+
+
+def test_publish_moves_every_table_together(spark):
+    root = tempfile.mkdtemp(prefix="spclens-pub-")
+    small = spark.createDataFrame([(1, "a")], "k int, v string")
+    publish_tables({"t1": small, "t2": small.union(small)}, root)
+    publish_tables({"t1": small.union(small).union(small), "t2": small}, root)
+    assert read_table(spark, f"{root}/t1", small.schema).count() == 3
+    assert read_table(spark, f"{root}/t2", small.schema).count() == 1
