@@ -9,7 +9,10 @@ Settings that matter at scale:
   broadcasts only when their measured size is under the threshold), coalesces
   tiny shuffle partitions and splits skewed join partitions;
 * joins whose keys all start with the session id may share one hash
-  partitioning by that id instead of re-shuffling for every key combination.
+  partitioning by that id instead of re-shuffling for every key combination;
+* runtime bloom filters built from the sessions in scope prune the large
+  point, link and reading scans before they are shuffled (the creation side,
+  a month of sessions, may be larger than Spark's 10 MB default).
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
 }
 
 
