@@ -46,3 +46,14 @@ def test_publish_moves_every_table_together(spark):
     publish_tables({"t1": small.union(small).union(small), "t2": small}, root)
     assert read_table(spark, f"{root}/t1", small.schema).count() == 3
     assert read_table(spark, f"{root}/t2", small.schema).count() == 1
+
+
+def test_command_line_publishes_a_job(spark):
+    from spclens.cli import job_names, main
+
+    assert "measurement_table" in job_names() and "route_table" in job_names()
+    out = os.path.join(tempfile.mkdtemp(prefix="spclens-cli-"), "route_table")
+    main(["route_table", "--source", data_dir("sf0.001"), "--out", out, "--format", "csv"])
+    expected = jobs.route_table(spark, data_dir("sf0.001"))
+    back = read_table(spark, out, expected.schema)
+    assert_same_rows(spark_rows(back), spark_rows(expected), "published route table")
