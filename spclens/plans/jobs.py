@@ -29,6 +29,7 @@ from spclens.operators import charts as c
 from spclens.operators import measurements as m
 from spclens.operators import panels as p
 from spclens.operators import quality as q
+from spclens.operators import reviews as rv
 from spclens.operators import routes as r
 from spclens.operators import stats as st
 from spclens.operators.positions import ordered_positions
@@ -493,3 +494,23 @@ def route_table_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
         inc.merge_route_run(spark, tables, state, replace(final, as_of=cut), loaded_until=cut)
     inc.merge_route_run(spark, tables, state, final, loaded_until=None)
     return inc.read_route_target(spark, state)
+
+
+# --- chart reviews ----------------------------------------------------------
+
+def chart_run_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of consecutive valid points on one side of the centerline, per chart."""
+    t = _point_sources(spark, source_dir, "spc_chart_point", "spc_chart_limit", "spc_session")
+    return rv.chart_run_rules(t["spc_chart_point"], t["spc_chart_limit"], t["spc_session"])
+
+
+def limit_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Use and time span of every control-limit version."""
+    t = _point_sources(spark, source_dir, "spc_chart_point", "spc_chart_limit", "spc_session")
+    return rv.limit_version_history(t["spc_chart_point"], t["spc_chart_limit"],
+                                    t["spc_session"])
+
+
+def tool_matching_by_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each tool's raw values against the other tools of the same panel."""
+    return rv.tool_matching_by_chart(measurement_table(spark, source_dir))
