@@ -8,10 +8,10 @@ still land in their own hour; state older than that is dropped. Updated
 windows are written by an idempotent micro-batch sink, and the checkpoint
 lets a restarted query resume without losing or re-counting sessions.
 
-Counting rows counts distinct points: a session id occurs once in the session
-stream, chart points are unique by sequence number, measurement sets by
-(session, set), and entity rows are de-duplicated, so each (tool, window,
-point) reaches the aggregate once.
+Points are counted once per tool and window: repeated entity rows would
+repeat a point, so the stream drops duplicate (tool, point, collection time)
+rows with state bounded by the same watermark, instead of de-duplicating the
+static entity table in every micro-batch.
 """
 
 from __future__ import annotations
@@ -48,14 +48,15 @@ def hourly_out_of_control(
         "spcs_id", "data_collection_time",
         event_time(F.col("data_collection_time")).alias("_event_time"),
     ).withWatermark("_event_time", late_tolerance)
-    entities = tables["spc_entity"].select("spcs_id", "entity", "data_collection_time").distinct()
+    entities = tables["spc_entity"].select("spcs_id", "entity", "data_collection_time")
     sets = tables["spc_measurement_set"].select("spcs_id", "measurement_set_name")
     joined = (
         arriving.join(entities, ["spcs_id", "data_collection_time"], "inner")
         .join(sets, "spcs_id", "inner")
         .join(_valid_excursions(tables), ["spcs_id", "measurement_set_name"], "inner")
     )
-    return joined.groupBy("entity", F.window("_event_time", "1 hour").alias("_window")).agg(
+    unique = joined.dropDuplicates(["entity", "chart_point_seq", "_event_time"])
+    return unique.groupBy("entity", F.window("_event_time", "1 hour").alias("_window")).agg(
         F.count(F.lit(1)).alias("points")
     ).select("entity", wall_clock(F.col("_window.start")).alias("window_start"), "points")
 
