@@ -97,6 +97,13 @@ MEASUREMENT_SCHEMA = (
     "raw_value double, zone int, resist string, valid string, plot_time timestamp_ntz"
 )
 
+ROUTE_SCHEMA = (
+    "lot string, waf3 string, entity string, slot int, state string, opn string, rcp string, "
+    "intro_date string, adh string, cot string, itc string, bct string, pct string, "
+    "dev string, bake1 string, bake2 string, bake3 string, chill1 string, chill2 string, "
+    "chill3 string, chill4 string"
+)
+
 # Tag and label text in chart metadata.
 RESIST_TAG = "RESIST"
 SUBSET_LABEL = "PARTICLE_SIZE="

@@ -20,9 +20,10 @@ earlier runs, and days that left the window drop out of the manifest. A
 re-delivered session replaces all rows of its `spcs_id`. Plot-time spreading
 groups lie within one day, so rewriting a whole day recomputes them exactly.
 
-Route table: a run recomputes the run keys touched by arriving visits (late
-visits included) and by runs that left the calendar look-back, from every
-visit loaded so far, and replaces those keys in a new snapshot.
+Route table: rows are partitioned by intro day. A run recomputes the run keys
+touched by arriving visits (late visits included) and by runs that left the
+calendar look-back, from every visit loaded so far, and rewrites only the
+intro days holding those keys.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from pyspark.sql import functions as F
 from spclens.config import (
     MEASUREMENT_COLUMNS,
     MEASUREMENT_SCHEMA,
+    ROUTE_SCHEMA,
     RUN_KEY,
     MeasurementScope,
     RouteScope,
@@ -219,6 +221,10 @@ def _key_match(left: DataFrame, right: DataFrame, cols, how: str) -> DataFrame:
     return left.join(renamed, cond, how)
 
 
+def _intro_day(col):
+    return F.to_date(F.substring(col, 1, 10))
+
+
 def merge_route_run(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -226,7 +232,12 @@ def merge_route_run(
     scope: RouteScope,
     loaded_until: datetime | None = None,
 ) -> Commit:
-    """One incremental run of the route table; returns the new commit."""
+    """One incremental run of the route table; returns the new commit.
+
+    Run keys touched by arriving visits, or by runs that left the look-back
+    since the last commit, are recomputed from every visit loaded so far; only
+    the intro days holding those keys are rewritten.
+    """
     log = CommitLog(spark, state_root)
     last = log.latest() or Commit(0, None, None, {})
     visits = tables["chamber_visit"]
@@ -237,38 +248,49 @@ def merge_route_run(
     runs, recipes = tables["lot_run"], tables["recipe"]
 
     touched = r.keyed_visits(r.visits_in_scope(arrived, runs, recipes, scope)).select(*RUN_KEY)
-    current = None
-    if "routes" in last.manifest:
-        current = spark.read.parquet(last.manifest["routes"])
-        if last.as_of is not None:
-            # Runs that left the look-back since the last commit change their keys.
-            prefix = ["entity", "lot", "opn", "intro_date", "rcp"]
-            old_scope = replace(scope, as_of=last.as_of)
-            left_window = (
-                r.runs_in_scope(runs, old_scope)
-                .where(F.col("run_txn_time") < ntz_literal(
-                    calendar_cutoff(scope.as_of, scope.lookback_days)))
-                .join(recipes.select(F.col("recipe_id").alias("lot_recipe_id"), "recipe"),
-                      "lot_recipe_id")
-                .select("entity", "lot", operation_text(F.col("operation")).alias("opn"),
-                        format_timestamp(F.col("introduce_txn_time")).alias("intro_date"),
-                        normalize_recipe(F.col("recipe")).alias("rcp"))
-            )
-            stale = _key_match(current, left_window, prefix, "left_semi").select(*RUN_KEY)
-            touched = touched.unionByName(stale)
-
-    rebuilt = r.fold_runs(
-        _key_match(r.keyed_visits(r.visits_in_scope(visits, runs, recipes, scope)), touched,
-                   RUN_KEY, "left_semi"),
-        with_slots=True,
-    ).select(*r.ROUTE_COLUMNS)
-    snapshot = rebuilt
-    if current is not None:
-        snapshot = _key_match(current, touched, RUN_KEY, "left_anti").select(
-            *r.ROUTE_COLUMNS).unionByName(rebuilt)
-    folder = f"{state_root.rstrip('/')}/parts/{uuid.uuid4().hex}"
-    snapshot.write.mode("error").parquet(folder)
-    commit = Commit(last.version + 1, watermark, scope.as_of, {"routes": folder})
+    current = _read_days(spark, last.manifest, sorted(last.manifest))
+    if current is not None and last.as_of is not None:
+        # Runs that left the look-back since the last commit change their keys.
+        prefix = ["entity", "lot", "opn", "intro_date", "rcp"]
+        old_scope = replace(scope, as_of=last.as_of)
+        left_window = (
+            r.runs_in_scope(runs, old_scope)
+            .where(F.col("run_txn_time") < ntz_literal(
+                calendar_cutoff(scope.as_of, scope.lookback_days)))
+            .join(recipes.select(F.col("recipe_id").alias("lot_recipe_id"), "recipe"),
+                  "lot_recipe_id")
+            .select("entity", "lot", operation_text(F.col("operation")).alias("opn"),
+                    format_timestamp(F.col("introduce_txn_time")).alias("intro_date"),
+                    normalize_recipe(F.col("recipe")).alias("rcp"))
+        )
+        stale = _key_match(current, left_window, prefix, "left_semi").select(*RUN_KEY)
+        touched = touched.unionByName(stale)
+
+    # Bounded by the number of intro days with arrivals or expiring runs.
+    days = sorted({
+        row[0].isoformat()
+        for row in touched.select(_intro_day(F.col("intro_date"))).distinct().collect()
+        if row[0] is not None
+    })
+    manifest = {d: p for d, p in last.manifest.items() if d not in days}
+    if days:
+        day_values = [date.fromisoformat(d) for d in days]
+        rebuilt = r.fold_runs(
+            _key_match(r.keyed_visits(r.visits_in_scope(visits, runs, recipes, scope)),
+                       touched, RUN_KEY, "left_semi"),
+            with_slots=True,
+        ).select(*r.ROUTE_COLUMNS)
+        if current is not None:
+            kept = _key_match(current.where(F.col("_day").isin(day_values)), touched, RUN_KEY,
+                              "left_anti")
+            rebuilt = kept.select(*r.ROUTE_COLUMNS).unionByName(rebuilt)
+        folder = f"{state_root.rstrip('/')}/parts/{uuid.uuid4().hex}"
+        rebuilt.withColumn("_day", _intro_day(F.col("intro_date"))).write.mode(
+            "error"
+        ).partitionBy("_day").parquet(folder)
+        for day in _written_days(spark, folder):
+            manifest[day] = f"{folder}/_day={day}"
+    commit = Commit(last.version + 1, watermark, scope.as_of, manifest)
     log.append(commit)
     return commit
 
@@ -276,6 +298,7 @@ def merge_route_run(
 def read_route_target(spark: SparkSession, state_root: str) -> DataFrame:
     """The route table as of the last commit."""
     last = CommitLog(spark, state_root).latest()
-    if last is None or "routes" not in last.manifest:
-        raise ValueError(f"no committed route table under {state_root}")
-    return spark.read.parquet(last.manifest["routes"]).select(*r.ROUTE_COLUMNS)
+    frame = None if last is None else _read_days(spark, last.manifest, sorted(last.manifest))
+    if frame is None:
+        return spark.createDataFrame([], ROUTE_SCHEMA)
+    return frame.select(*r.ROUTE_COLUMNS)
