@@ -10,6 +10,7 @@ so other pipelines can call them with their own sources and scopes.
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from spclens.config import (
     DashboardSettings,
     RouteFilter,
 )
+from spclens.functions.predicates import ntz_literal
 from spclens.functions.text import extract_tag, strip_label
 from spclens.operators import charts as c
 from spclens.operators import measurements as m
@@ -456,15 +458,15 @@ def spc_dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
                              SITE_MEASUREMENT_SCOPE, SITE_ROUTE_SCOPE)
 
 
+EPOCH = datetime(1970, 1, 1)
+
+
 def _arrival_cuts(df: DataFrame, final_as_of, parts: int = 4) -> list:
     """Load-time cut points splitting arrivals into `parts` runs (never after the final as_of)."""
     probs = [i / parts for i in range(1, parts)]
-    cuts = df.select(F.unix_micros(F.col("load_time").cast("timestamp")).alias("t")) \
-        .approxQuantile("t", probs, 0.01)
-    import datetime as _dt
-
-    epoch = _dt.datetime(1970, 1, 1)
-    points = sorted({epoch + _dt.timedelta(microseconds=int(c)) for c in cuts})
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), F.col("load_time"))
+    cuts = df.select(micros.alias("t")).approxQuantile("t", probs, 0.01)
+    points = sorted({EPOCH + timedelta(microseconds=int(c)) for c in cuts})
     return [min(p, final_as_of) for p in points]
 
 
