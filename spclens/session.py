@@ -31,6 +31,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -9,8 +9,12 @@ from spclens.plans import jobs
 
 from tests.support import data_dir
 
-HEADLINE = ["measurement_table", "route_table", "chart_points", "chart_routes",
-            "excursion_route_links", "raw_value_quantiles_by_panel"]
+from spclens.cli import job_names
+
+# Jobs that publish or merge state before returning are checked through their parts.
+STATEFUL = {"measurement_table_incremental", "route_table_incremental", "spc_dashboard_refresh",
+            "source_audit"}
+BATCH_JOBS = [name for name in job_names() if name not in STATEFUL]
 
 
 def plan_text(df) -> str:
@@ -20,7 +24,7 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("name", HEADLINE)
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_evaluation_or_cartesian_product(spark, name):
     text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
