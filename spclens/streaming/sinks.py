@@ -17,18 +17,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
 def event_time(col: Column) -> Column:
-    """A zone-less time as the zoned TIMESTAMP that watermarks require.
+    """A zone-less time as the zoned TIMESTAMP that watermarks and windows require.
 
-    The conversion uses the session time zone; with the recommended UTC zone
-    it keeps the wall-clock value unchanged.
+    The wall-clock value is read as UTC without consulting the session time
+    zone, so hourly windows align with wall-clock hours in every zone.
     """
-    return col.cast("timestamp")
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col)
+    return F.timestamp_micros(micros)
 
 
 def wall_clock(col: Column) -> Column:
-    """Back from a zoned TIMESTAMP to the zone-less wall-clock value."""
-    return col.cast("timestamp_ntz")
+    """Back from `event_time`'s TIMESTAMP to the zone-less wall-clock value."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col),
+                           F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 class UpdateSink:
