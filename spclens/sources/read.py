@@ -66,13 +66,25 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+# Files whose stored schema already passed the check, per source name. Any change
+# to a source's files (new, rewritten or removed files) changes the key.
+_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
+
+
 def read_parquet_source(
     spark: SparkSession, path: str, name: str, nan_to_null: bool = True
 ) -> DataFrame:
-    """Read one Parquet source with its declared schema, NaN as null unless asked not to."""
+    """Read one Parquet source with its declared schema, NaN as null unless asked not to.
+
+    The stored schema is checked against the declared one once per distinct
+    set of files (inferring it reads a footer, which costs a Spark job).
+    """
     declared = SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema, declared)
     df = spark.read.schema(declared).parquet(path)
+    key = (name, tuple(sorted(df.inputFiles())))
+    if key not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(key)
     return with_nan_as_null(df) if nan_to_null else df
 
 
