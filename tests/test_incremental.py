@@ -46,3 +46,18 @@ def test_dashboard_refresh_counts(spark):
     source = data_dir("sf0.001")
     counts = {r.table_name: r.rows for r in jobs.spc_dashboard_refresh(spark, source).collect()}
     assert counts == {name: getattr(jobs, name)(spark, source).count() for name in counts}
+
+
+def test_uncommitted_run_leaves_no_trace(spark):
+    source = data_dir("sf0.001")
+    tables = read_sources(spark, source, HISTORY_SOURCES)
+    state = tempfile.mkdtemp(prefix="spclens-inc-")
+    inc.merge_route_run(spark, tables, state, replace(SITE_ROUTE_SCOPE, as_of=CUTS[1]),
+                        loaded_until=CUTS[1])
+    # A run that stopped after writing its data but before committing: its folder is
+    # present but no commit names it.
+    stray = f"{state}/parts/stopped-run"
+    jobs.route_table(spark, source).limit(5).write.parquet(f"{stray}/_day=2026-12-05")
+    inc.merge_route_run(spark, tables, state, SITE_ROUTE_SCOPE)
+    got = spark_rows(inc.read_route_target(spark, state))
+    assert_same_rows(got, spark_rows(jobs.route_table(spark, source)), "after a stopped run")
