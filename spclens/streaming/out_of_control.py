@@ -1,7 +1,11 @@
 """Out-of-control chart points per tool and collection hour, as sessions stream in.
 
 Sessions arrive as a stream (in load order); entity rows, measurement sets,
-chart points and limits are static tables joined to each micro-batch. The
+chart points and limits are static. Only valid out-of-control points can be
+counted, so the static side is pre-joined once, when the query starts, into a
+small checkpointed snapshot (tool, session, collection time, point) that each
+micro-batch joins; the large point table is not rescanned per micro-batch, and
+a restart takes a fresh snapshot. The
 aggregate keeps one state row per (tool, hour window) and a watermark on the
 collection time, so sessions loaded up to `late_tolerance` after later ones
 still land in their own hour; state older than that is dropped. Updated
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spclens.functions.zones import control_zone, is_out_of_control, validity_flag
+from spclens.session import materialize
 from spclens.streaming.sinks import UpdateSink, event_time, latest_per_key, wall_clock
 
 LATE_TOLERANCE = "14 days"
@@ -40,6 +45,19 @@ def _valid_excursions(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def excursion_snapshot(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Static side of the stream: (spcs_id, collection time, entity, point) of every
+    valid out-of-control point, one row per entity row, materialised once."""
+    entities = tables["spc_entity"].select("spcs_id", "entity", "data_collection_time")
+    sets = tables["spc_measurement_set"].select("spcs_id", "measurement_set_name")
+    joined = entities.join(sets, "spcs_id", "inner").join(
+        _valid_excursions(tables), ["spcs_id", "measurement_set_name"], "inner"
+    )
+    return materialize(
+        joined.select("spcs_id", "data_collection_time", "entity", "chart_point_seq")
+    )
+
+
 def hourly_out_of_control(
     sessions: DataFrame, tables: Mapping[str, DataFrame], late_tolerance: str = LATE_TOLERANCE
 ) -> DataFrame:
@@ -48,12 +66,8 @@ def hourly_out_of_control(
         "spcs_id", "data_collection_time",
         event_time(F.col("data_collection_time")).alias("_event_time"),
     ).withWatermark("_event_time", late_tolerance)
-    entities = tables["spc_entity"].select("spcs_id", "entity", "data_collection_time")
-    sets = tables["spc_measurement_set"].select("spcs_id", "measurement_set_name")
-    joined = (
-        arriving.join(entities, ["spcs_id", "data_collection_time"], "inner")
-        .join(sets, "spcs_id", "inner")
-        .join(_valid_excursions(tables), ["spcs_id", "measurement_set_name"], "inner")
+    joined = arriving.join(
+        excursion_snapshot(tables), ["spcs_id", "data_collection_time"], "inner"
     )
     unique = joined.dropDuplicates(["entity", "chart_point_seq", "_event_time"])
     return unique.groupBy("entity", F.window("_event_time", "1 hour").alias("_window")).agg(
