@@ -30,6 +30,7 @@ from spclens.functions.text import (
     truncate_to_second,
 )
 from spclens.functions.zones import control_zone, is_out_of_control, validity_flag
+from spclens.operators.positions import ordered_positions
 
 # Row order of the measurement table: tool, collection second, slot (nulls
 # last), then the identity columns; every other null sorts first.
@@ -194,15 +195,29 @@ def measurement_rows(tables: Mapping[str, DataFrame], scope: MeasurementScope) -
 SPREAD_GROUP: tuple[str, ...] = ("entity", "entity_data_collect_date", "spc_chart_subset")
 
 
-def spread_plot_time(rows: DataFrame, index_name: str | None = None) -> DataFrame:
+def spread_plot_time(
+    rows: DataFrame, index_name: str | None = None, skew_safe: bool = False
+) -> DataFrame:
     """Add plot_time = collection second + the row's 0-based rank in its spread group.
 
     The rank follows the measurement row order and counts rows, not wafers;
     the chart is not part of the group, and invalid rows still take a rank.
+
+    By default the rank is a window per group, one task per group. With
+    `skew_safe`, ranks come from `ordered_positions`, which splits any group
+    across tasks; it costs a range shuffle, a checkpoint and a join, worth it
+    only where one tool-second can hold a large share of all rows (for
+    example, sources that default missing times to one value).
     """
-    group = Window.partitionBy(*SPREAD_GROUP).orderBy(*row_order())
-    index = (F.row_number().over(group) - 1).cast("int")
-    out = rows.withColumn("_spread_index", index).withColumn(
+    if skew_safe:
+        index = F.col("_spread_index").cast("int")
+        ranked = ordered_positions(rows, row_order(), partition_by=SPREAD_GROUP,
+                                   name="_spread_index", start=0)
+    else:
+        group = Window.partitionBy(*SPREAD_GROUP).orderBy(*row_order())
+        index = (F.row_number().over(group) - 1).cast("int")
+        ranked = rows
+    out = ranked.withColumn("_spread_index", index).withColumn(
         "plot_time", spread_timestamp(F.col("entity_data_collect_date"), F.col("_spread_index"))
     )
     if index_name:
@@ -210,9 +225,12 @@ def spread_plot_time(rows: DataFrame, index_name: str | None = None) -> DataFram
     return out.drop("_spread_index")
 
 
-def measurement_table(tables: Mapping[str, DataFrame], scope: MeasurementScope) -> DataFrame:
+def measurement_table(
+    tables: Mapping[str, DataFrame], scope: MeasurementScope, skew_safe_spread: bool = False
+) -> DataFrame:
     """The measurement table: joined rows with zone, resist, subset, validity and plot time."""
-    return spread_plot_time(measurement_rows(tables, scope)).select(*MEASUREMENT_COLUMNS)
+    rows = measurement_rows(tables, scope)
+    return spread_plot_time(rows, skew_safe=skew_safe_spread).select(*MEASUREMENT_COLUMNS)
 
 
 def out_of_control_points(

@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spclens.operators.measurements import spread_plot_time
+from spclens.config import SITE_MEASUREMENT_SCOPE
+from spclens.operators.measurements import measurement_table, spread_plot_time
 from spclens.operators.panels import panel_guides, panel_rows, panel_summary
 from spclens.operators.routes import route_table
 from spclens.functions.text import truncate_to_second
 from spclens.plans import jobs
+from spclens.sources.read import read_sources
+from spclens.sources.schemas import MEASUREMENT_SOURCES
 
 from tests.support import assert_same_rows, data_dir, spark_rows
 
@@ -66,3 +69,10 @@ def test_results_do_not_depend_on_input_order(spark):
     shuffled = visits.repartition(13, F.rand(5)).orderBy(F.rand(9))
     assert_same_rows(spark_rows(route_table(shuffled)), spark_rows(route_table(visits)),
                      "route table after shuffling its input")
+
+
+def test_skew_safe_spreading_gives_the_same_table(spark):
+    tables = read_sources(spark, data_dir("odd"), MEASUREMENT_SOURCES)
+    plain = measurement_table(tables, SITE_MEASUREMENT_SCOPE)
+    ranged = measurement_table(tables, SITE_MEASUREMENT_SCOPE, skew_safe_spread=True)
+    assert_same_rows(spark_rows(ranged), spark_rows(plain), "skew-safe spreading")
