@@ -152,6 +152,7 @@ def merge_measurement_run(
     `loaded_until`, when given), replaces the rows of their spcs_ids, removes
     rows older than the rolling window of `scope.as_of`, recomputes plot times
     of the rewritten days, and commits the newest processed load_time.
+    `scope.as_of` must not move backwards between runs.
     """
     log = CommitLog(spark, state_root)
     last = log.latest() or Commit(0, None, None, {})
@@ -236,7 +237,8 @@ def merge_route_run(
 
     Run keys touched by arriving visits, or by runs that left the look-back
     since the last commit, are recomputed from every visit loaded so far; only
-    the intro days holding those keys are rewritten.
+    the intro days holding those keys are rewritten. `scope.as_of` must not move
+    backwards between runs.
     """
     log = CommitLog(spark, state_root)
     last = log.latest() or Commit(0, None, None, {})
