@@ -17,6 +17,7 @@ Settings that matter at scale:
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,16 +53,20 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    It is the cluster's `spark.checkpoint.dir`. When that is unset (a bare
-    local session), a folder under the SQL warehouse is used and registered as
-    the checkpoint folder, so `DataFrame.checkpoint` works too.
+    It is the cluster's `spark.checkpoint.dir`. When that is unset, a session
+    running in local mode (one machine, no cluster) gets a fresh temporary
+    folder; on a cluster a folder under the shared SQL warehouse is used. Either
+    is registered as the checkpoint folder, so `DataFrame.checkpoint` works too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = f"{warehouse.rstrip('/')}/_spclens_checkpoints"
+        if spark.sparkContext.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="spclens-checkpoints-")
+        else:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = f"{warehouse.rstrip('/')}/_spclens_checkpoints"
         spark.sparkContext.setCheckpointDir(configured)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
