@@ -58,13 +58,15 @@ def runs_in_scope(runs: DataFrame, scope: RouteScope) -> DataFrame:
 
 
 def visits_in_scope(
-    visits: DataFrame, runs: DataFrame, recipes: DataFrame, scope: RouteScope
+    visits: DataFrame, runs: DataFrame, recipes: DataFrame, scope: RouteScope,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Chamber visits of in-scope runs with run, normalised recipe and stage attached.
 
     Visits join runs on runkey and runs join recipes on recipe id (both
     inner). The chamber must contain one of the scope's substrings and the raw
     recipe must match a recipe pattern; all matching is case-sensitive.
+    `keep` names extra visit columns to carry along.
     """
     # Run and recipe attributes are derived on the small sides, before the
     # join, so each run's text is formatted once rather than once per visit.
@@ -78,13 +80,13 @@ def visits_in_scope(
         normalize_recipe(F.col("recipe")).alias("rcp"),
     )
     kept = visits.where(contains_any(F.col("chamber"), scope.chamber_substrings)).select(
-        "runkey", "wafer", "waf3", "slot", "chamber", "state", "start_time", "end_time"
+        "runkey", "wafer", "waf3", "slot", "chamber", "state", "start_time", "end_time", *keep
     )
     joined = kept.join(run_cols, "runkey", "inner").join(recipe_cols, "lot_recipe_id", "inner")
     return joined.select(
         "runkey", "entity", "lot", "opn", "rcp", "intro_date",
         "wafer", "waf3", "slot", "chamber", "state", "start_time", "end_time",
-        classify_chamber(F.col("chamber")).alias("stage"),
+        classify_chamber(F.col("chamber")).alias("stage"), *keep,
     )
 
 
@@ -98,26 +100,30 @@ def keyed_visits(visits: DataFrame) -> DataFrame:
     return visits.where(cond)
 
 
-def fold_runs(visits: DataFrame, with_slots: bool = True) -> DataFrame:
+def fold_runs(
+    visits: DataFrame, with_slots: bool = True, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per run key from `visits_in_scope` rows.
 
     Columns: run key, state (of the first visit), visit_count, the six single
     stages (last visit of each), bake_visits and chill_visits, and, when
     `with_slots`, bake1..bake3 and chill1..chill4 (first visits, repeats kept,
-    missing slots null, overflow dropped).
+    missing slots null, overflow dropped). `extra_keys` fold several versions
+    of the visits (e.g. with and without late loads) in the same pass.
     """
+    keys = (*extra_keys, *RUN_KEY)
     keyed = keyed_visits(visits)
     base = keyed.select(
-        *RUN_KEY, visit_struct().alias("_visit"), "stage",
+        *keys, visit_struct().alias("_visit"), "stage",
         F.lit(None).cast("int").alias("_slot_rank"),
     )
     if with_slots:
-        per_stage = Window.partitionBy(*RUN_KEY, "stage").orderBy(*visit_order())
+        per_stage = Window.partitionBy(*keys, "stage").orderBy(*visit_order())
         slots = (
             keyed.where(F.col("stage").isin("bake", "chill"))
             .withColumn("_slot_rank", F.row_number().over(per_stage))
             .where(F.col("_slot_rank") <= max(BAKE_SLOTS, CHILL_SLOTS))
-            .select(*RUN_KEY, visit_struct().alias("_visit"), "stage", "_slot_rank")
+            .select(*keys, visit_struct().alias("_visit"), "stage", "_slot_rank")
         )
         rows = base.unionByName(slots)
     else:
@@ -143,7 +149,7 @@ def fold_runs(visits: DataFrame, with_slots: bool = True) -> DataFrame:
                 pick = (F.col("stage") == stage) & (F.col("_slot_rank") == i)
                 aggs.append(F.max(F.when(pick, F.col("_visit.chamber"))).alias(f"{stage}{i}"))
 
-    folded = rows.groupBy(*RUN_KEY).agg(*aggs)
+    folded = rows.groupBy(*keys).agg(*aggs)
     out = folded.withColumn("state", F.col("_first.state"))
     for stage in SINGLE_STAGES:
         out = out.withColumn(stage, F.col(f"_last_{stage}.chamber"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spclens.config import (
     BAKE_COLUMNS,
     CHILL_COLUMNS,
+    ROUTE_COLUMNS,
     RUN_KEY,
     SINGLE_STAGES,
     SITE_MEASUREMENT_SCOPE,
@@ -356,14 +357,18 @@ def route_table_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_visit_route_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Route rows that change once late-loaded visits are taken into account."""
     t = read_sources(spark, source_dir, HISTORY_SOURCES)
-    visits = t["chamber_visit"]
-    on_time = visits.where(
-        ~q.visit_is_late(F.col("load_time"), F.col("start_time"), F.col("end_time"))
-    )
-    full = r.route_table(
-        r.visits_in_scope(visits, t["lot_run"], t["recipe"], SITE_ROUTE_SCOPE))
-    baseline = r.route_table(
-        r.visits_in_scope(on_time, t["lot_run"], t["recipe"], SITE_ROUTE_SCOPE))
+    late = q.visit_is_late(F.col("load_time"), F.col("start_time"), F.col("end_time"))
+    flagged = t["chamber_visit"].withColumn("_on_time", ~late)
+    visits = r.visits_in_scope(flagged, t["lot_run"], t["recipe"], SITE_ROUTE_SCOPE,
+                               keep=("_on_time",))
+    # Both versions fold in one aggregate: every visit counts in 'all', on-time
+    # visits also in 'on_time'.
+    versions = F.when(F.col("_on_time"), F.array(F.lit("all"), F.lit("on_time"))).otherwise(
+        F.array(F.lit("all")))
+    tagged = visits.withColumn("_version", F.explode(versions))
+    folded = r.fold_runs(tagged, extra_keys=("_version",))
+    full = folded.where(F.col("_version") == "all").select(*ROUTE_COLUMNS)
+    baseline = folded.where(F.col("_version") == "on_time").select(*ROUTE_COLUMNS)
     return r.compare_route_tables(full, baseline)
 
 
