@@ -66,9 +66,8 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
-# Files whose stored schema already passed the check, per source name. Any change
-# to a source's files (new, rewritten or removed files) changes the key.
-_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
+# (source name, path) pairs whose stored schema passed the check in this process.
+_CHECKED: set[tuple[str, str]] = set()
 
 
 def read_parquet_source(
@@ -76,15 +75,17 @@ def read_parquet_source(
 ) -> DataFrame:
     """Read one Parquet source with its declared schema, NaN as null unless asked not to.
 
-    The stored schema is checked against the declared one once per distinct
-    set of files (inferring it reads a footer, which costs a Spark job).
+    The stored schema is checked against the declared one on the first read of
+    a path in this process (inferring it reads a footer, which costs a small
+    Spark job); later reads of the same path skip the inference. A job run is
+    one process, so every run checks its sources.
     """
     declared = SCHEMAS[name]
-    df = spark.read.schema(declared).parquet(path)
-    key = (name, tuple(sorted(df.inputFiles())))
+    key = (name, path)
     if key not in _CHECKED:
         check_schema(name, spark.read.parquet(path).schema, declared)
         _CHECKED.add(key)
+    df = spark.read.schema(declared).parquet(path)
     return with_nan_as_null(df) if nan_to_null else df
 
 
