@@ -42,3 +42,11 @@ def test_filters_reach_the_scan(spark):
 def test_slot_ranking_is_limited_before_the_shuffle(spark):
     text = plan_text(jobs.route_table(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("name", ["measurement_table", "route_table", "tool_series",
+                                  "chart_routes", "excursion_route_links", "wafer_run_history",
+                                  "chart_run_rules", "late_visit_route_impact"])
+def test_no_single_partition_exchange(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "SinglePartition" not in text, f"{name} moves data through one partition"
