@@ -31,6 +31,7 @@ from spclens.config import (
 from spclens.functions.predicates import calendar_lookback, contains_any, in_list, like_any
 from spclens.functions.stages import chamber_in_filter, classify_chamber
 from spclens.functions.text import format_timestamp, normalize_recipe, operation_text
+from spclens.operators.positions import ordered_positions
 
 VISIT_ORDER_COLUMNS: tuple[str, ...] = ("start_time", "end_time", "chamber", "state")
 VISITS_IN_SCOPE_COLUMNS: tuple[str, ...] = (
@@ -161,18 +162,20 @@ def route_table(visits: DataFrame) -> DataFrame:
     return fold_runs(visits, with_slots=True).select(*ROUTE_COLUMNS)
 
 
-def number_visits(visits: DataFrame) -> DataFrame:
+def number_visits(visits: DataFrame, skew_safe: bool = False) -> DataFrame:
     """Each visit's 1-based position within its run key, in visit order.
 
     A run key is one wafer's pass through one track, so each window partition
-    holds a bounded number of visits.
+    holds a bounded number of visits. With `skew_safe`, positions come from
+    `ordered_positions` instead, which splits any run key across tasks.
     """
-    keyed = keyed_visits(visits)
+    keyed = keyed_visits(visits).select(*RUN_KEY, "chamber", "state", "start_time", "end_time")
+    if skew_safe:
+        numbered = ordered_positions(keyed, visit_order(), partition_by=RUN_KEY,
+                                     name="visit_pos")
+        return numbered.withColumn("visit_pos", F.col("visit_pos").cast("int"))
     per_run = Window.partitionBy(*RUN_KEY).orderBy(*visit_order())
-    return keyed.select(
-        *RUN_KEY, "chamber", "state", "start_time", "end_time",
-        F.row_number().over(per_run).cast("int").alias("visit_pos"),
-    )
+    return keyed.withColumn("visit_pos", F.row_number().over(per_run).cast("int"))
 
 
 def slot_overflow_runs(visits: DataFrame) -> DataFrame:

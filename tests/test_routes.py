@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from spclens.operators.routes import fold_runs, number_visits, route_table
 from spclens.functions.stages import classify_chamber
+from spclens.plans import jobs
+from tests.support import assert_same_rows, data_dir, spark_rows
 
 VISIT_SCHEMA = (
     "runkey bigint, entity string, lot string, opn string, rcp string, intro_date string, "
@@ -84,3 +86,9 @@ def test_slots_have_no_holes_and_visit_positions_are_dense(spark):
         F.sort_array(F.collect_list("visit_pos")).alias("p")).collect()
     for r in positions:
         assert r.p == list(range(1, len(r.p) + 1))
+
+
+def test_skew_safe_visit_numbering_gives_the_same_positions(spark):
+    visits = jobs.visits_in_scope(spark, data_dir("odd"))
+    assert_same_rows(spark_rows(number_visits(visits, skew_safe=True)),
+                     spark_rows(number_visits(visits)), "skew-safe visit numbering")
