@@ -9,9 +9,6 @@ so other pipelines can call them with their own sources and scopes.
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +23,6 @@ from spclens.config import (
     DashboardSettings,
     RouteFilter,
 )
-from spclens.functions.predicates import ntz_literal
 from spclens.functions.text import extract_tag, strip_label
 from spclens.operators import charts as c
 from spclens.operators import measurements as m
@@ -36,7 +32,6 @@ from spclens.operators import reviews as rv
 from spclens.operators import routes as r
 from spclens.operators import stats as st
 from spclens.operators.positions import ordered_positions
-from spclens.plans import incremental as inc
 from spclens.plans.refresh import refresh_dashboard
 from spclens.session import materialize, new_work_folder
 from spclens.sources.read import read_source, read_sources
@@ -454,7 +449,7 @@ def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.source_audit(tables, new_work_folder(spark, "quarantine"))
 
 
-# --- scheduled and incremental jobs -----------------------------------------
+# --- scheduled jobs -----------------------------------------------------------
 
 def spc_dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and publish all dashboard tables; report their row counts."""
@@ -463,46 +458,6 @@ def spc_dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
                              SITE_MEASUREMENT_SCOPE, SITE_ROUTE_SCOPE)
 
 
-EPOCH = datetime(1970, 1, 1)
-
-
-def _arrival_cuts(df: DataFrame, final_as_of, parts: int = 4) -> list:
-    """Load-time cut points splitting arrivals into `parts` runs (never after the final as_of)."""
-    probs = [i / parts for i in range(1, parts)]
-    micros = F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), F.col("load_time"))
-    cuts = df.select(micros.alias("t")).approxQuantile("t", probs, 0.01)
-    points = sorted({EPOCH + timedelta(microseconds=int(c)) for c in cuts})
-    return [min(p, final_as_of) for p in points]
-
-
-def measurement_table_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The measurement table kept current by runs that merge sessions as they load.
-
-    Arrivals are split into runs at load-time quantiles; each run commits the
-    newest load time it processed. The last run uses the deployment's as_of
-    and takes every loaded session.
-    """
-    tables = _measurement_sources(spark, source_dir)
-    state = new_work_folder(spark, "measurement_incremental")
-    final = SITE_MEASUREMENT_SCOPE
-    for cut in _arrival_cuts(tables["spc_session"], final.as_of):
-        inc.merge_measurement_run(spark, tables, state, replace(final, as_of=cut),
-                                  loaded_until=cut)
-    inc.merge_measurement_run(spark, tables, state, final, loaded_until=None)
-    return inc.read_measurement_target(spark, state)
-
-
-def route_table_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The route table kept current by runs that merge chamber visits as they load."""
-    tables = read_sources(spark, source_dir, HISTORY_SOURCES)
-    state = new_work_folder(spark, "route_incremental")
-    final = SITE_ROUTE_SCOPE
-    for cut in _arrival_cuts(tables["chamber_visit"], final.as_of):
-        inc.merge_route_run(spark, tables, state, replace(final, as_of=cut), loaded_until=cut)
-    inc.merge_route_run(spark, tables, state, final, loaded_until=None)
-    return inc.read_route_target(spark, state)
-
-
 # --- chart reviews ----------------------------------------------------------
 
 def chart_run_rules(spark: SparkSession, source_dir: str) -> DataFrame:

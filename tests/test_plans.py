@@ -12,8 +12,7 @@ from tests.support import data_dir
 from spclens.cli import job_names
 
 # Jobs that publish or merge state before returning are checked through their parts.
-STATEFUL = {"measurement_table_incremental", "route_table_incremental", "spc_dashboard_refresh",
-            "source_audit"}
+STATEFUL = {"spc_dashboard_refresh", "source_audit"}
 BATCH_JOBS = [name for name in job_names() if name not in STATEFUL]
 
 
