@@ -2,8 +2,11 @@
 
     python -m spclens.cli measurement_table --source /data/spc --out /out/measurement_table
     python -m spclens.cli route_table --source /data/spc --out /out/route_table --format csv
+    python -m spclens.cli spc_dashboard_refresh --source /data/spc --out /out/dashboard
 
-The job names are the functions of `spclens.plans.jobs`. Sources are read with
+The job names are the functions of `spclens.plans.jobs`. Jobs that publish
+their own outputs (the dashboard refresh, the source audit's quarantine) write
+them under `--out` and print their small report instead. Sources are read with
 their declared schemas, so a missing or mistyped source stops the run before
 anything is written; the output becomes current only once it is complete.
 """
@@ -11,6 +14,7 @@ anything is written; the output becomes current only once it is complete.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from spclens.plans import jobs
@@ -34,8 +38,11 @@ def main(argv: list[str] | None = None) -> str:
     parser.add_argument("--master", default=None, help="Spark master; default from the cluster")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
-    result = getattr(jobs, args.job)(spark, args.source)
-    path = export_table(result, args.out, args.format)
+    job = getattr(jobs, args.job)
+    if "output_root" in inspect.signature(job).parameters:
+        job(spark, args.source, output_root=args.out).show(truncate=False)
+        return args.out
+    path = export_table(job(spark, args.source), args.out, args.format)
     print(path)
     return path
 

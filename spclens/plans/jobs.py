@@ -443,18 +443,30 @@ def excursion_route_links(spark: SparkSession, source_dir: str) -> DataFrame:
                                     route_table(spark, source_dir))
 
 
-def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Schema-checked audit of every source, failing rows quarantined."""
+def source_audit(
+    spark: SparkSession, source_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Schema-checked audit of every source, failing rows quarantined.
+
+    Quarantined rows go under `output_root` (a fresh folder under the
+    checkpoint root when not given).
+    """
     tables = read_sources(spark, source_dir, ALL_SOURCES, nan_to_null=False)
-    return q.source_audit(tables, new_work_folder(spark, "quarantine"))
+    return q.source_audit(tables, output_root or new_work_folder(spark, "quarantine"))
 
 
 # --- scheduled jobs -----------------------------------------------------------
 
-def spc_dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and publish all dashboard tables; report their row counts."""
+def spc_dashboard_refresh(
+    spark: SparkSession, source_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Rebuild and publish all dashboard tables; report their row counts.
+
+    Tables are published under `output_root` (a fresh folder under the
+    checkpoint root when not given).
+    """
     tables = read_sources(spark, source_dir, ALL_SOURCES)
-    return refresh_dashboard(spark, tables, new_work_folder(spark, "dashboard"),
+    return refresh_dashboard(spark, tables, output_root or new_work_folder(spark, "dashboard"),
                              SITE_MEASUREMENT_SCOPE, SITE_ROUTE_SCOPE)
 
 

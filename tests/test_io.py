@@ -56,3 +56,13 @@ def test_command_line_publishes_a_job(spark):
     expected = jobs.route_table(spark, data_dir("sf0.001"))
     back = read_table(spark, out, expected.schema)
     assert_same_rows(spark_rows(back), spark_rows(expected), "published route table")
+
+
+def test_command_line_refresh_publishes_every_table(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="spclens-cli-"), "dashboard")
+    main(["spc_dashboard_refresh", "--source", data_dir("sf0.001"), "--out", out])
+    expected = jobs.measurement_table(spark, data_dir("sf0.001"))
+    back = read_table(spark, f"{out}/measurement_table", expected.schema)
+    assert_same_rows(spark_rows(back), spark_rows(expected), "published measurement table")
+    routes = jobs.route_table(spark, data_dir("sf0.001"))
+    assert read_table(spark, f"{out}/route_table", routes.schema).count() == routes.count()
