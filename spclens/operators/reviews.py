@@ -8,6 +8,8 @@
   the points is numbered across many tasks.
 * `limit_version_history` shows, per limit version, how many points use it and
   over what time, including versions no point uses and versions without a row.
+* `chamber_excursion_commonality` ranks chambers by how much more often they
+  appear in the runs behind out-of-control readings than in all runs.
 * `tool_matching_by_chart` compares each tool with the other tools of the same
   panel from per-tool sums (count, sum, sum of squares) combined map-side, so
   "the other tools" is panel totals minus the tool's own, with no self-join.
@@ -15,9 +17,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spclens.config import RUN_KEY, STAGE_COLUMNS
+
 from spclens.functions.zones import control_zone, is_out_of_control, validity_flag
 from spclens.operators.panels import PANEL_KEY, panel_rows
 from spclens.operators.positions import ordered_positions
@@ -123,3 +127,59 @@ def tool_matching_by_chart(measurements: DataFrame) -> DataFrame:
     out = joined.select(*PANEL_KEY, "entity", *_stats(n, s, q, ""),
                         *_stats(on, os_, oq, "others_"))
     return out.withColumn("mean_diff", F.col("mean") - F.col("others_mean"))
+
+
+def chamber_excursion_commonality(links: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per chamber: route rows using it, excursion runs among them, and the lift.
+
+    Excursion runs are the distinct route rows that `excursion_route_links`
+    traced an out-of-control reading back to. A route row uses a chamber when
+    any of its 13 stage columns names it (counted once per row). lift is the
+    chamber's share of excursion runs over its share of all route rows; a value
+    well above 1 points at a chamber common to the excursions. Totals are
+    attached with a window over the per-chamber result, which has one row per
+    chamber.
+    """
+    linked = (
+        links.where(F.col("intro_date").isNotNull())
+        .select(F.col("run_entity").alias("entity"), "intro_date", "opn", "lot", "slot",
+                F.col("raw_wafer3").alias("waf3"), "rcp")
+        .distinct()
+        .withColumn("_excursion", F.lit(True))
+    )
+    cond = None
+    for k in RUN_KEY:
+        test = routes[k].eqNullSafe(linked[k])
+        cond = test if cond is None else cond & test
+    flagged = routes.join(linked, cond, "left").select(
+        *[routes[c] for c in STAGE_COLUMNS],
+        F.coalesce(linked["_excursion"], F.lit(False)).alias("_excursion"),
+    )
+    used = flagged.select(
+        F.explode(F.array_distinct(F.array_compact(F.array(*STAGE_COLUMNS)))).alias("chamber"),
+        "_excursion",
+    )
+    per_chamber = used.groupBy("chamber").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count(F.when(F.col("_excursion"), F.lit(1))).alias("excursion_runs"),
+    )
+    totals = flagged.agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count(F.when(F.col("_excursion"), F.lit(1))).alias("excursion_runs"),
+    ).select(F.lit(None).cast("string").alias("chamber"), "runs", "excursion_runs",
+             F.lit(True).alias("_total"))
+    rows = per_chamber.withColumn("_total", F.lit(False)).unionByName(totals)
+    everything = Window.partitionBy()
+    with_totals = rows.select(
+        "*",
+        F.max(F.when(F.col("_total"), F.col("runs"))).over(everything).alias("_all_runs"),
+        F.max(F.when(F.col("_total"), F.col("excursion_runs"))).over(everything).alias(
+            "_all_excursion_runs"),
+    ).where(~F.col("_total"))
+    share = F.col("excursion_runs") / F.col("_all_excursion_runs")
+    base = F.col("runs") / F.col("_all_runs")
+    return with_totals.select(
+        "chamber", "runs", "excursion_runs",
+        (F.col("excursion_runs") / F.col("runs")).alias("excursion_share"),
+        F.when(F.col("_all_excursion_runs") > 0, share / base).alias("lift"),
+    )

@@ -488,3 +488,10 @@ def limit_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def tool_matching_by_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each tool's raw values against the other tools of the same panel."""
     return rv.tool_matching_by_chart(measurement_table(spark, source_dir))
+
+
+def chamber_excursion_commonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chambers common to the runs behind out-of-control readings, with their lift."""
+    routes = materialize(route_table(spark, source_dir))
+    links = st.excursion_route_links(measurement_table(spark, source_dir), routes)
+    return rv.chamber_excursion_commonality(links, routes)
