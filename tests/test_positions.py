@@ -43,3 +43,24 @@ def test_running_sum_matches_window_sum(spark):
     brute = df.withColumn("s", F.sum("w").over(frame))
     assert sorted(map(tuple, got.select("id", "s").collect())) == sorted(
         map(tuple, brute.select("id", "s").collect()))
+
+
+def test_null_group_keys_form_their_own_groups(spark):
+    rnd = random.Random(5)
+    # Made-up rows: group keys and order values are often null.
+    rows = [(rnd.choice([None, "a", "b"]), rnd.choice([None, 1, 2]), rnd.choice([None, *range(9)]), i)
+            for i in range(1500)]
+    df = spark.createDataFrame(rows, "g1 string, g2 int, v int, id int")
+    order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
+    got = ordered_positions(df, order, partition_by=["g1", "g2"], name="pos", num_partitions=5)
+    brute = df.withColumn(
+        "pos", F.row_number().over(Window.partitionBy("g1", "g2").orderBy(*order)))
+    assert sorted(map(tuple, got.select("id", "pos").collect())) == sorted(
+        map(tuple, brute.select("id", "pos").collect()))
+    sums = ordered_running_sum(df, order, F.coalesce(F.col("v"), F.lit(0)),
+                               partition_by=["g1", "g2"], name="s", num_partitions=5)
+    frame = Window.partitionBy("g1", "g2").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    brute_sums = df.withColumn("s", F.sum(F.coalesce(F.col("v"), F.lit(0))).over(frame))
+    assert sorted(map(tuple, sums.select("id", "s").collect())) == sorted(
+        map(tuple, brute_sums.select("id", "s").collect()))
