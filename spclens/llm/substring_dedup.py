@@ -13,13 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spclens.llm import arrays
 from spclens.llm.rows import keyed, packed, unpacked, with_fields
 
-GRAM = 3
+GRAM = 5
 _PACKED = "minimiser long, packed binary, doc long, copy int, start int, n int"
 _RANGE = "doc long, copy int, start int, stop int"
 
@@ -64,8 +64,32 @@ def heavy_minimisers(texts: DataFrame, window: int, parts: int) -> np.ndarray:
     return np.sort(np.array([r.minimiser for r in rows], np.int64))
 
 
+def _sites(window: int, heavy: np.ndarray):
+    """Minimiser and place of each run of windows; heavy minimisers are known to repeat
+    and left null."""
+
+    def sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, copies = arrays.ids(batch.column("doc")), batch.column("copy").to_numpy()
+            for i, j, buf, offsets in arrays.blocks(batch.column("text")):
+                _, _, first, _, grams, (head, _, least) = _runs(buf, offsets, window)
+                row = np.searchsorted(first, head, "right") - 1
+                key = arrays.as_long(grams[least])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(key, mask=np.isin(key, heavy)),
+                        pa.array(docs[i:j][row]),
+                        pa.array(copies[i:j][row]),
+                        pa.array((head - first[row]).astype(np.int32)),
+                    ],
+                    ["minimiser", "doc", "copy", "start"],
+                )
+
+    return sites
+
+
 def _pack(window: int, heavy: np.ndarray):
-    """Each document's runs of windows as packed strings.
+    """The runs of windows that begin at each document's `sites` as packed strings.
 
     A string that a block has already seen earlier is known to repeat; its row carries
     no string. Runs of a heavy minimiser are cut into single windows, each with its own
@@ -77,6 +101,11 @@ def _pack(window: int, heavy: np.ndarray):
             docs, copies = arrays.ids(batch.column("doc")), batch.column("copy").to_numpy()
             for i, j, buf, offsets in arrays.blocks(batch.column("text")):
                 starts, ends, first, coded, grams, (head, n, least) = _runs(buf, offsets, window)
+                part = batch.column("sites").slice(i, j - i)
+                sizes = part.value_lengths().to_numpy(zero_copy_only=False)
+                open_sites = np.repeat(first[:-1], sizes) + part.flatten().to_numpy()
+                chosen = np.isin(head, open_sites)
+                head, n, least = head[chosen], n[chosen], least[chosen]
                 if not len(head):
                     continue
                 key = grams[least]
@@ -193,6 +222,11 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     """`doc`, `copy`, `start`, `stop`: word ranges covered by windows that start earlier too."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     heavy = heavy_minimisers(texts, window, parts)
+    sites = texts.mapInArrow(_sites(window, heavy), "minimiser long, doc long, copy int, start int")
+    place = F.coalesce("minimiser", F.xxhash64("doc", "start"))
+    sites = sites.withColumn("n", F.count("*").over(Window.partitionBy(place)))
+    sites = sites.where("n > 1 or minimiser is null").groupBy("doc", "copy")
+    texts = texts.join(sites.agg(F.collect_list("start").alias("sites")), ["doc", "copy"])
     rows = texts.mapInArrow(_pack(window, heavy), _PACKED)
     # Rows known to repeat go anywhere; the others meet in their minimiser's bucket.
     dealt = rows.repartition(parts, F.coalesce("minimiser", F.xxhash64("doc", "start")))
