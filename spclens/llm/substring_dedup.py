@@ -218,7 +218,7 @@ def _count(window: int, least_rows: int = 20_000):
     return count
 
 
-def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
+def repeated_ranges(texts: DataFrame, rows: DataFrame, window: int) -> DataFrame:
     """`doc`, `copy`, `start`, `stop`: word ranges covered by windows that start earlier too."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     heavy = heavy_minimisers(texts, window, parts)
@@ -226,8 +226,8 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     place = F.coalesce("minimiser", F.xxhash64("doc", "start"))
     sites = sites.withColumn("n", F.count("*").over(Window.partitionBy(place)))
     sites = sites.where("n > 1 or minimiser is null").groupBy("doc", "copy")
-    texts = texts.join(sites.agg(F.collect_list("start").alias("sites")), ["doc", "copy"])
-    rows = texts.mapInArrow(_pack(window, heavy), _PACKED)
+    rows = rows.join(sites.agg(F.collect_list("start").alias("sites")), ["doc", "copy"])
+    rows = rows.mapInArrow(_pack(window, heavy), _PACKED)
     # Rows known to repeat go anywhere; the others meet in their minimiser's bucket.
     dealt = rows.repartition(parts, F.coalesce("minimiser", F.xxhash64("doc", "start")))
 
@@ -306,13 +306,14 @@ def remove_repeated_passages(
     cut. A null id counts as the smallest. Of rows that share an id neither is earlier.
     Input columns named like the new ones are replaced.
     """
-    ranges = repeated_ranges(keyed(docs, id_col, text_col), window)
+    # Both joins deal the documents alike, so Spark shuffles them once.
+    rows = packed(docs, id_col, text_col)
+    ranges = repeated_ranges(keyed(docs, id_col, text_col), rows, window)
     ranges = ranges.groupBy("doc", "copy").agg(
         F.collect_list(F.struct("start", "stop")).alias("ranges")
     )
-    rows = packed(docs, id_col, text_col).join(ranges, ["doc", "copy"], "left")
-    rows = rows.select("row", "text", "ranges")
-    schema = with_fields(rows.drop("ranges").schema, "n_words long, n_removed long")
+    rows = rows.join(ranges, ["doc", "copy"], "left")
+    schema = with_fields(rows.select("row", "text").schema, "n_words long, n_removed long")
     cut = rows.mapInArrow(_cut, schema)
     return unpacked(
         cut, docs.columns, text_col, n_words=F.col("n_words"), n_removed=F.col("n_removed")

@@ -8,8 +8,9 @@ are as long as the threshold.
 Ranking every byte would shuffle many times the corpus. The first rounds therefore rank
 sampled positions only: the minimisers of all threshold-long strings. Equal strings hold
 the same minimiser at the same place, so a string whose minimiser is unique is unique.
-The last round ranks every position, but only where two occurrences of a minimiser have
-surroundings that differ, which is at the ends of repeated passages.
+Where two occurrences of a minimiser have surroundings that differ, which is at the ends
+of repeated passages, the next rounds rank smaller and smaller groups of positions, in the
+end single ones.
 """
 
 from __future__ import annotations
@@ -25,9 +26,14 @@ from spclens.llm import arrays
 from spclens.llm.rows import keyed, packed, unpacked, with_fields
 from spclens.session import materialize
 
-_RANKED = "rank long, pair long, doc long, copy int, start int, n int"
-_NAMES = ["rank", "pair", "doc", "copy", "start", "n"]
-_FOUND = "doc long, copy int, start int, n int, repeats boolean"
+# How many neighbouring positions the rounds after the first rank together.
+STEPS = (8, 1)
+
+# A row is a run of `n` positions from `start` whose strings share the minimiser that lies
+# `least` bytes after `start`.
+_RANKED = "rank long, pair long, doc long, copy int, start int, n int, least int"
+_NAMES = ["rank", "pair", "doc", "copy", "start", "n", "least"]
+_FOUND = "doc long, copy int, start int, n int, least int, repeats boolean"
 
 
 def _local_repeats(rank, pair, doc, start) -> np.ndarray:
@@ -40,7 +46,7 @@ def _local_repeats(rank, pair, doc, start) -> np.ndarray:
     return known
 
 
-def _ranked(rank, pair, doc, copy, start, n) -> pa.RecordBatch:
+def _ranked(rank, pair, doc, copy, start, n, least) -> pa.RecordBatch:
     """Rows for the next sort; those already known to repeat have no rank."""
     known = _local_repeats(rank, pair, doc, start)
     return pa.RecordBatch.from_arrays(
@@ -51,6 +57,7 @@ def _ranked(rank, pair, doc, copy, start, n) -> pa.RecordBatch:
             pa.array(copy),
             pa.array(start.astype(np.int32)),
             pa.array(n.astype(np.int32)),
+            pa.array(least.astype(np.int32)),
         ],
         _NAMES,
     )
@@ -71,33 +78,51 @@ def _sampled(length: int, gram: int):
                 head, n, least = arrays.super_windows(grams, valid, length, gram)
                 span = arrays.byte_hash(buf, 1).of(head, head + n - 1 + length)
                 row = np.searchsorted(offsets, head, "right") - 1
-                start = head - offsets[row]
-                yield _ranked(grams[least], span, docs[i:j][row], copies[i:j][row], start, n)
+                yield _ranked(
+                    grams[least],
+                    span,
+                    docs[i:j][row],
+                    copies[i:j][row],
+                    head - offsets[row],
+                    n,
+                    least - head,
+                )
 
     return sample
 
 
-def _every_position(length: int):
-    """Rank pairs of all positions in the given ranges: the hashes of each half."""
+def _refined(length: int, step: int):
+    """Rank pairs of at most `step` neighbouring positions within the given runs.
+
+    Positions are grouped by their distance to the minimiser, so that equal strings fall
+    into equal groups. The rank names the bytes that all strings of a group share, the pair
+    all bytes that its strings span.
+    """
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        half = length // 2
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, copies = arrays.ids(batch.column("doc")), batch.column("copy").to_numpy()
             for i, j, buf, offsets in arrays.blocks(batch.column("text")):
-                part = batch.column("ranges").slice(i, j - i)
+                part = batch.column("runs").slice(i, j - i)
                 sizes = part.value_lengths().to_numpy(zero_copy_only=False)
-                flat, base = part.flatten(), np.repeat(offsets[:-1], sizes)
-                head, n = base + flat.field("start").to_numpy(), flat.field("n").to_numpy()
-                at = np.flatnonzero(arrays.covered(len(buf), head, head + n))
-                left = arrays.byte_hash(buf).of(at, at + half)
-                right = arrays.byte_hash(buf, 1).of(at + half, at + length)
-                row = np.searchsorted(offsets, at, "right") - 1
-                one = np.ones(len(at), np.int32)
-                start = at - offsets[row]
-                yield _ranked(left, right, docs[i:j][row], copies[i:j][row], start, one)
-
-    return rank
+                flat, row = part.flatten(), np.repeat(np.arange(j - i), sizes)
+                start, n, least = (flat.field(c).to_numpy().astype(np.int64) for c in _NAMES[4:])
+                # Every position of every run, and the group that it is in.
+                run = np.repeat(np.arange(len(n)), n)
+                at = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+                group = (least[run] - at) // step
+                heads = np.flatnonzero(np.append(True, (np.diff(run) != 0) | (np.diff(group) != 0)))
+                n = np.diff(np.append(heads, len(run)))
+                run, at, group = run[heads], at[heads], group[heads]
+                row, start, least = row[run], start[run] + at, least[run] - at
+                head = offsets[row] + start
+                shared = head + least - group * step
+                rank = arrays.byte_hash(buf).of(shared, shared + length - step + 1)
+                rank = arrays.mix(rank + group.astype(np.uint64))
+                pair = arrays.byte_hash(buf, 1).of(head, head + n - 1 + length)
+                yield _ranked(rank, pair, docs[i:j][row], copies[i:j][row], start, n, least)
+
+    return refine
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +132,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rank has several pairs. Between batches only the first row of the last rank and the
     first row of the last pair are kept.
     """
-    held = np.zeros((0, 7), np.int64)  # the columns, and whether the row was returned
+    held = np.zeros((0, 8), np.int64)  # the columns, and whether the row was returned
     for batch in batches:
         known = batch.column("rank").is_null().to_numpy(zero_copy_only=False)
         table = np.stack(
@@ -132,18 +157,17 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several = np.zeros(len(table), bool)
         several[rank_top[new_pair & ~new_rank]] = True
         is_open = several[rank_top] & ~repeats
-        told = (repeats | is_open) & (table[:, 6] == 0)
+        told = (repeats | is_open) & (table[:, 7] == 0)
         yield _found(table[told], repeats[told])
         top, last = rank_top[-1], pair_top[-1]
-        table[told, 6] = 1
+        table[told, 7] = 1
         held = table[[top] if top == last else [top, last]]
 
 
 def _found(table: np.ndarray, repeats: np.ndarray) -> pa.RecordBatch:
-    types = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
-    columns = [pa.array(table[:, k]).cast(t) for k, t in zip((2, 3, 4, 5), types, strict=True)]
+    columns = [pa.array(table[:, k]).cast(pa.int32()) for k in range(3, 7)]
     return pa.RecordBatch.from_arrays(
-        [*columns, pa.array(repeats)], ["doc", "copy", "start", "n", "repeats"]
+        [pa.array(table[:, 2]), *columns, pa.array(repeats)], [*_NAMES[2:], "repeats"]
     )
 
 
@@ -195,7 +219,7 @@ def remove_repeated_strings(
     id_col: str = "doc_id",
     text_col: str = "text",
     length: int = 100,
-    gram: int = 32,
+    gram: int = 24,
 ) -> DataFrame:
     """Remove each byte covered by a `length`-byte string that also starts earlier.
 
@@ -209,15 +233,19 @@ def remove_repeated_strings(
     new ones are replaced.
     """
     texts = keyed(docs, id_col, text_col)
-    first = materialize(rank_round(texts.mapInArrow(_sampled(length, gram), _RANKED)))
-    ranges = F.collect_list(F.struct("start", "n")).alias("ranges")
-    unsettled = first.where("not repeats").groupBy("doc", "copy").agg(ranges)
-    positions = texts.join(unsettled, ["doc", "copy"])
-    last = rank_round(positions.mapInArrow(_every_position(length), _RANKED))
-    repeats = first.unionByName(last).where("repeats").groupBy("doc", "copy").agg(ranges)
-    rows = packed(docs, id_col, text_col).join(repeats, ["doc", "copy"], "left")
-    rows = rows.select("row", "text", "ranges")
+    found = materialize(rank_round(texts.mapInArrow(_sampled(length, gram), _RANKED)))
+    # All joins below deal the documents alike, so Spark shuffles them once.
+    rows = packed(docs, id_col, text_col)
+    runs = F.collect_list(F.struct("start", "n", "least")).alias("runs")
+    repeats = found.where("repeats")
+    for step in STEPS:
+        unsettled = found.where("not repeats").groupBy("doc", "copy").agg(runs)
+        ranked = rows.join(unsettled, ["doc", "copy"]).mapInArrow(_refined(length, step), _RANKED)
+        found = rank_round(ranked)
+        repeats = repeats.unionByName(found.where("repeats"))
+    repeats = repeats.groupBy("doc", "copy").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    rows = rows.join(repeats, ["doc", "copy"], "left")
     new = "kept binary, n_bytes long, n_removed long, n_spans long"
-    cut = rows.mapInArrow(_cut(length), with_fields(rows.drop("ranges").schema, new))
+    cut = rows.mapInArrow(_cut(length), with_fields(rows.select("row", "text").schema, new))
     names = ["kept", "n_bytes", "n_removed", "n_spans"]
     return unpacked(cut, docs.columns, text_col, **{c: F.col(c) for c in names})
