@@ -2,8 +2,8 @@
 
 Usual banding computes separate minhashes for every table. Here a few small collections
 of minhashes are computed once and each pair of collections forms the key of one table,
-so 12 collections of 2 hashes serve 66 tables of 4. Candidates are then verified on the
-full sets of word shingles.
+so 16 collections of 3 hashes serve 120 tables of 6. Candidates are then verified on the
+full sets of word shingles. At a similarity of 0.8 a pair shares no key once in 5,000 times.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from spclens.llm import arrays
 from spclens.llm.components import connected_components
 from spclens.session import materialize
 
-COLLECTIONS = 12
-HASHES = 2
+COLLECTIONS = 16
+HASHES = 3
+# Bits of the sketch that bounds from below how many shingles two sets differ in.
+PARITY_BITS = 2048
 _NO_ID = 2**62
 
 _factors = np.random.default_rng(11).integers(1, 2**63, (2, COLLECTIONS * HASHES), dtype=np.uint64)
@@ -52,7 +54,9 @@ def shingle_sets(
 
 
 def _signatures(size: int):
-    """Set size, a name of the whole set, and one number per collection of minhashes."""
+    """Set size, a name of the whole set, one number per collection of minhashes, and a
+    parity sketch: every shingle flips one bit, so two sketches differ in at most as many
+    bits as the sets differ in shingles."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,19 +79,24 @@ def _signatures(size: int):
                 bands = least[:, ::HASHES].copy()
                 for k in range(1, HASHES):
                     bands = arrays.mix(bands * np.uint64(31) + least[:, k::HASHES])
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(n) + 1, dtype=np.int32) * COLLECTIONS),
-                    pa.array(arrays.as_long(bands.ravel())),
-                )
+                every = np.arange(len(n) + 1, dtype=np.int32)
+                bits = (arrays.mix(hashes) & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+                bits += np.repeat(np.arange(len(n)), n) * PARITY_BITS
+                parity = np.packbits(np.bincount(bits, minlength=len(n) * PARITY_BITS) % 2 == 1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         doc.slice(i, j - i),
                         pa.array(n),
                         pa.array(arrays.as_long(names[:, 0].copy())),
                         pa.array(arrays.as_long(names[:, 1].copy())),
-                        lists,
+                        pa.ListArray.from_arrays(
+                            pa.array(every * COLLECTIONS), pa.array(arrays.as_long(bands.ravel()))
+                        ),
+                        pa.ListArray.from_arrays(
+                            pa.array(every * (PARITY_BITS // 64)), pa.array(parity.view(np.int64))
+                        ),
                     ],
-                    ["doc", "n_shingles", "name", "name2", "bands"],
+                    ["doc", "n_shingles", "name", "name2", "bands", "parity"],
                 )
 
     return sign
@@ -129,21 +138,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidate_keys(bands: DataFrame) -> DataFrame:
-    """`doc` and `key` for each table in which the document may meet another.
+    """`doc` and `key` for each table in which the document meets another, and the `head`
+    of the documents there.
 
     A collection whose value no other document has can't be part of a shared key, so only
-    the others are paired.
+    the others are paired. The head is the document whose values are the most common: among
+    edited copies of a text, the one nearest to what they have in common.
     """
     values = bands.select("doc", F.posexplode("bands").alias("band", "value"))
     shared = values.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
-    left = values.join(shared.drop("n"), ["band", "value"])
-    own = left.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("band", "value"))).alias("v"))
+    left = values.join(shared, ["band", "value"])
+    own = left.groupBy("doc").agg(
+        F.array_sort(F.collect_list(F.struct("band", "value"))).alias("v"),
+        F.sum(F.floor(F.log2("n") * 16)).alias("common"),
+    )
     pairs = F.flatten(
         F.transform("v", lambda x, i: F.transform(F.slice("v", i + 2, F.size("v")), lambda y: F.xxhash64(x, y)))
     )
-    keys = own.where("size(v) > 1").select("doc", F.explode(pairs).alias("key"))
-    several = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("head"))
-    return keys.join(several.where("n > 1").drop("n"), "key")
+    keys = own.where("size(v) > 1").select("doc", "common", F.explode(pairs).alias("key"))
+    head = F.max(F.struct("common", (-F.col("doc")).alias("last")))["last"]
+    several = keys.groupBy("key").agg(F.count("*").alias("n"), (-head).alias("head"))
+    return keys.drop("common").join(several.where("n > 1").drop("n"), "key")
 
 
 def _node(id_col: str, text_col: str) -> Column:
@@ -157,10 +172,14 @@ def _groups(
 ) -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(_node(id_col, text_col).alias("doc"), text.alias("text"))
-    schema = "doc long, n_shingles long, name long, name2 long, bands array<long>"
+    schema = "doc long, n_shingles long, name long, name2 long, bands array<long>,"
+    schema += " parity array<long>"
     signed = materialize(texts.mapInArrow(_signatures(shingle), schema))
     some = signed.where("n_shingles > 0")
-    nodes = some.groupBy("name", "name2").agg(F.min("doc").alias("node"), F.first("bands").alias("bands"))
+    nodes = some.groupBy("name", "name2").agg(
+        F.min("doc").alias("node"),
+        *[F.first(c).alias(c) for c in ("n_shingles", "bands", "parity")],
+    )
     nodes = materialize(nodes)
     keys = materialize(_candidate_keys(nodes.select(F.col("node").alias("doc"), "bands")))
     involved = keys.select("doc").distinct()
@@ -168,16 +187,36 @@ def _groups(
     sets = materialize(texts_of.mapInArrow(_sets(shingle), "doc long, shingles binary"))
     sets = sets.dropDuplicates(["doc"])
 
-    stars = keys.where("doc > head").select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct()
+    stars = keys.where("doc <> head").select(
+        F.least("head", "doc").alias("a"), F.greatest("head", "doc").alias("b")
+    )
+    stars = stars.distinct()
     links = materialize(_verified(stars, sets, percent))
     groups = connected_components(links)
     group = F.coalesce("component", "doc").alias("group")
     grouped = keys.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("key", "doc", group)
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    open_rows = materialize(grouped.join(mixed.where("low < high").select("key"), "key"))
-    one = open_rows.select("key", F.col("doc").alias("a"), F.col("group").alias("group_a"))
-    two = open_rows.select("key", F.col("doc").alias("b"), F.col("group").alias("group_b"))
-    across = one.join(two, "key").where("a < b and group_a <> group_b").select("a", "b").distinct()
+    open_rows = grouped.join(mixed.where("low < high").select("key"), "key")
+    known = nodes.select(F.col("node").alias("doc"), F.col("n_shingles").alias("n"), "parity")
+    open_rows = materialize(open_rows.join(known, "doc"))
+    one = open_rows.select("key", *[F.col(c).alias(f"{c}_a") for c in ("doc", "group", "n", "parity")])
+    two = open_rows.select("key", *[F.col(c).alias(f"{c}_b") for c in ("doc", "group", "n", "parity")])
+    differing = F.aggregate(
+        F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0),
+        lambda total, x: total + x,
+    )
+    # Sets whose sizes or sketches differ too much can't be alike: of two sets with n
+    # shingles in all, at most n * (100 - percent) / (100 + percent) may be in one only.
+    across = one.join(
+        two,
+        (one["key"] == two["key"])
+        & (F.col("doc_a") < F.col("doc_b"))
+        & (F.col("group_a") != F.col("group_b"))
+        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        & (differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)),
+    )
+    across = across.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
     across = across.join(stars, ["a", "b"], "left_anti")
     links = links.union(_verified(across, sets, percent))
     # Rows with one id but different texts tie their groups together.
@@ -209,8 +248,9 @@ def near_duplicates(
     id itself).
 
     Documents with equal sets are one node, so copies never form pairs. In each table the
-    documents with the same key are first compared with the smallest one of them. Only
-    documents that are then still in different groups are compared with each other.
+    documents with the same key are first compared with one of them. Only documents that are
+    then still in different groups, and whose sketches don't rule it out, are compared with
+    each other.
 
     Texts that are null or have no word are linked with nothing. Rows with a repeated id
     have the same component. Null ids are smaller than all others and come back as null.
