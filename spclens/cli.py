@@ -1,4 +1,4 @@
-"""Run one job over a source folder and publish its result as a new table version.
+"""Run one job over a source folder and publish its result in place of its earlier output.
 
     python -m spclens.cli measurement_table --source /data/spc --out /out/measurement_table
     python -m spclens.cli route_table --source /data/spc --out /out/route_table --format csv
@@ -8,7 +8,9 @@ The job names are the functions of `spclens.plans.jobs`. Jobs that publish
 their own outputs (the dashboard refresh, the source audit's quarantine) write
 them under `--out` and print their small report instead. Sources are read with
 their declared schemas, so a missing or mistyped source stops the run before
-anything is written; the output becomes current only once it is complete.
+anything is written; the output replaces the earlier one only once it is complete.
+
+Look-back windows of the tables and the refresh end at `--as-of`, by default now.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from dataclasses import replace
+from datetime import datetime
 
 from spclens.plans import jobs
 from spclens.session import build_session
@@ -36,13 +40,23 @@ def main(argv: list[str] | None = None) -> str:
     parser.add_argument("--out", required=True, help="table folder to publish into")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master; default from the cluster")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, default=None,
+                        help="end of the look-back windows, as 2027-01-01T06:00; default now")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     job = getattr(jobs, args.job)
-    if "output_root" in inspect.signature(job).parameters:
-        job(spark, args.source, output_root=args.out).show(truncate=False)
+    parameters = inspect.signature(job).parameters
+    as_of = args.as_of or datetime.now()
+    scopes = {
+        name: replace(parameters[name].default, as_of=as_of)
+        for name in ("scope", "route_scope") if name in parameters
+    }
+    if args.as_of and not scopes:
+        parser.error(f"{args.job} has no look-back window to set")
+    if "output_root" in parameters:
+        job(spark, args.source, output_root=args.out, **scopes).show(truncate=False)
         return args.out
-    path = export_table(job(spark, args.source), args.out, args.format)
+    path = export_table(job(spark, args.source, **scopes), args.out, args.format)
     print(path)
     return path
 

@@ -68,9 +68,13 @@ def strip_label(col: Column, label: str = SUBSET_LABEL) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds, as a double with microsecond precision."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1_000_000.0)
+    return micros_between(start, end).cast("double") / F.lit(1_000_000.0)
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """end - start in whole microseconds."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """end - start of two zone-less times in whole microseconds.
+
+    The times are subtracted as they are, so no daylight-saving gap counts.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")

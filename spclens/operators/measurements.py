@@ -140,8 +140,13 @@ def chart_point_readings(
     )
 
 
-def measurement_rows(tables: Mapping[str, DataFrame], scope: MeasurementScope) -> DataFrame:
-    """Measurement table rows before the plot time is spread."""
+def measurement_rows(
+    tables: Mapping[str, DataFrame], scope: MeasurementScope, keep_time: bool = False
+) -> DataFrame:
+    """Measurement table rows before the plot time is spread.
+
+    With `keep_time`, `_collected` has the collection time with its fraction of a second.
+    """
     scoped = session_scope(tables["spc_entity"], tables["spc_lot"], tables["spc_session"], scope)
     sets = tables["spc_measurement_set"].select(
         "spcs_id", "measurement_set_name", "parameter_class"
@@ -186,6 +191,7 @@ def measurement_rows(tables: Mapping[str, DataFrame], scope: MeasurementScope) -
         ).alias("zone"),
         extract_tag(F.col("spc_chart_category")).alias("resist"),
         validity_flag(F.col("valid_flag"), F.col("standard_flag")).alias("valid"),
+        *([F.col("data_collection_time").alias("_collected")] if keep_time else []),
     )
 
 

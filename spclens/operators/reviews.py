@@ -101,32 +101,38 @@ def limit_version_history(
     )
 
 
-def _stats(n, total, squares, prefix: str) -> list:
-    mean = total / n
-    variance = (squares - total * total / n) / (n - 1)
-    return [
-        n.cast("long").alias(f"{prefix}n"),
-        F.when(n > 0, mean).alias(f"{prefix}mean"),
-        F.when(n > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias(f"{prefix}stddev"),
-    ]
-
-
 def tool_matching_by_chart(measurements: DataFrame) -> DataFrame:
-    """Per panel and tool: the tool's raw-value mean and spread against the other tools'."""
+    """Per panel and tool: the tool's raw-value mean and spread against the other tools'.
+
+    Means are taken relative to the panel's and squares relative to each tool's, so large
+    values with a small spread keep their precision.
+    """
     rows = panel_rows(measurements, only_valid=True).where(F.col("raw_value").isNotNull())
     per_tool = rows.groupBy(*PANEL_KEY, "entity").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("raw_value").alias("_s"),
-        F.sum(F.col("raw_value") * F.col("raw_value")).alias("_q"),
+        F.count(F.lit(1)).alias("n"), F.avg("raw_value").alias("mean"),
+        (F.var_pop("raw_value") * F.count(F.lit(1))).alias("_squares"),
+    )
+    centers = per_tool.groupBy(*PANEL_KEY).agg(
+        F.sum("n").alias("_all"), (F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("_center")
+    )
+    shift = F.col("mean") - F.col("_center")
+    shifted = per_tool.join(centers, list(PANEL_KEY)).withColumn("_shift", shift)
+    shifted = shifted.withColumn("_spread", F.col("_squares") + F.col("n") * shift * shift)
+    totals = shifted.groupBy(*PANEL_KEY).agg(
+        F.sum(F.col("n") * F.col("_shift")).alias("_shifts"), F.sum("_spread").alias("_spreads")
     )
-    per_panel = per_tool.groupBy(*PANEL_KEY).agg(
-        F.sum("_n").alias("_pn"), F.sum("_s").alias("_ps"), F.sum("_q").alias("_pq")
+    n, others = F.col("n"), F.col("_all") - F.col("n")
+    off = (F.col("_shifts") - n * F.col("_shift")) / F.nullif(others, F.lit(0))
+    squares = F.col("_spreads") - F.col("_spread") - others * off * off
+    return shifted.join(totals, list(PANEL_KEY)).select(
+        *PANEL_KEY, "entity", n.cast("long").alias("n"), "mean",
+        F.when(n > 1, F.sqrt(F.col("_squares") / F.nullif(n - 1, F.lit(0)))).alias("stddev"),
+        others.cast("long").alias("others_n"),
+        (F.col("_center") + off).alias("others_mean"),
+        F.when(others > 1, F.sqrt(F.greatest(squares, F.lit(0.0)) / F.nullif(others - 1, F.lit(0))))
+        .alias("others_stddev"),
+        (F.col("_shift") - off).alias("mean_diff"),
     )
-    joined = per_tool.join(per_panel, list(PANEL_KEY), "inner")
-    n, s, q = F.col("_n"), F.col("_s"), F.col("_q")
-    on, os_, oq = F.col("_pn") - n, F.col("_ps") - s, F.col("_pq") - q
-    out = joined.select(*PANEL_KEY, "entity", *_stats(n, s, q, ""),
-                        *_stats(on, os_, oq, "others_"))
-    return out.withColumn("mean_diff", F.col("mean") - F.col("others_mean"))
 
 
 def chamber_excursion_commonality(links: DataFrame, routes: DataFrame) -> DataFrame:

@@ -83,7 +83,9 @@ def visits_in_scope(
     kept = visits.where(contains_any(F.col("chamber"), scope.chamber_substrings)).select(
         "runkey", "wafer", "waf3", "slot", "chamber", "state", "start_time", "end_time", *keep
     )
-    joined = kept.join(run_cols, "runkey", "inner").join(recipe_cols, "lot_recipe_id", "inner")
+    # Runs meet their recipes first, so the visits are shuffled once, by run.
+    run_cols = run_cols.join(recipe_cols, "lot_recipe_id", "inner")
+    joined = kept.join(run_cols, "runkey", "inner")
     return joined.select(
         "runkey", "entity", "lot", "opn", "rcp", "intro_date",
         "wafer", "waf3", "slot", "chamber", "state", "start_time", "end_time",
@@ -114,36 +116,20 @@ def fold_runs(
     """
     keys = (*extra_keys, *RUN_KEY)
     keyed = keyed_visits(visits)
-    base = keyed.select(
-        *keys, visit_struct().alias("_visit"), "stage",
-        F.lit(None).cast("int").alias("_slot_rank"),
-    )
+    # Slots take the first visits of a stage; the rank is added to the visits themselves,
+    # so that they are joined and read once.
+    rank = F.lit(None).cast("int")
     if with_slots:
         per_stage = Window.partitionBy(*keys, "stage").orderBy(*visit_order())
-        slots = (
-            keyed.where(F.col("stage").isin("bake", "chill"))
-            .withColumn("_slot_rank", F.row_number().over(per_stage))
-            .where(F.col("_slot_rank") <= max(BAKE_SLOTS, CHILL_SLOTS))
-            .select(*keys, visit_struct().alias("_visit"), "stage", "_slot_rank")
-        )
-        rows = base.unionByName(slots)
-    else:
-        rows = base
-
-    every_visit = F.col("_slot_rank").isNull()
-    aggs = [
-        F.min(F.when(every_visit, F.col("_visit"))).alias("_first"),
-        F.count(F.when(every_visit, F.lit(1))).alias("visit_count"),
-    ]
+        rank = F.row_number().over(per_stage)
+    rows = keyed.withColumn("_slot_rank", rank)
+    rows = rows.select(*keys, visit_struct().alias("_visit"), "stage", "_slot_rank")
+
+    aggs = [F.min("_visit").alias("_first"), F.count(F.lit(1)).alias("visit_count")]
     for stage in SINGLE_STAGES:
-        last = F.max(F.when(every_visit & (F.col("stage") == stage), F.col("_visit")))
-        aggs.append(last.alias(f"_last_{stage}"))
+        aggs.append(F.max(F.when(F.col("stage") == stage, F.col("_visit"))).alias(f"_last_{stage}"))
     for stage in ("bake", "chill"):
-        aggs.append(
-            F.count(F.when(every_visit & (F.col("stage") == stage), F.lit(1))).alias(
-                f"{stage}_visits"
-            )
-        )
+        aggs.append(F.count(F.when(F.col("stage") == stage, F.lit(1))).alias(f"{stage}_visits"))
     if with_slots:
         for stage, n in (("bake", BAKE_SLOTS), ("chill", CHILL_SLOTS)):
             for i in range(1, n + 1):

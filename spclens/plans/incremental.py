@@ -48,6 +48,7 @@ from spclens.functions.predicates import calendar_cutoff, ntz_literal, rolling_c
 from spclens.functions.text import format_timestamp, normalize_recipe, operation_text
 from spclens.operators import measurements as m
 from spclens.operators import routes as r
+from spclens.session import materialize
 
 _COMMIT_SCHEMA = (
     "version bigint, watermark timestamp_ntz, as_of timestamp_ntz, entry string, path string"
@@ -127,16 +128,9 @@ def _read_days(spark: SparkSession, manifest: Mapping[str, str], days) -> DataFr
 
 
 def _written_days(spark: SparkSession, folder: str) -> list[str]:
-    try:
-        files = spark.read.parquet(folder).inputFiles()
-    except Exception:
-        return []
-    days = set()
-    for name in files:
-        for part in name.split("/"):
-            if part.startswith("_day="):
-                days.add(part[len("_day="):])
-    return sorted(days)
+    """Days that a run wrote; a folder that can't be read stops the run before its commit."""
+    rows = spark.read.schema("_day date").parquet(folder).distinct().collect()
+    return sorted(row[0].isoformat() for row in rows if row[0] is not None)
 
 
 def merge_measurement_run(
@@ -165,8 +159,11 @@ def merge_measurement_run(
 
     cutoff = rolling_cutoff(scope.as_of, scope.lookback_days)
     cutoff_day = cutoff.date().isoformat()
-    new_rows = m.measurement_rows({**tables, "spc_session": arrived}, scope).withColumn(
-        "_day", F.col("entity_data_collect_date").cast("date")
+    # Read twice: to find the days touched and to write them.
+    new_rows = materialize(
+        m.measurement_rows({**tables, "spc_session": arrived}, scope, keep_time=True).withColumn(
+            "_day", F.col("entity_data_collect_date").cast("date")
+        )
     )
     ids = arrived.select("spcs_id").distinct()
     kept_days = [d for d in last.manifest if d >= cutoff_day]
@@ -188,8 +185,9 @@ def merge_measurement_run(
         if current is not None:
             old = current.where(F.col("_day").isin(day_values)).join(ids, "spcs_id", "left_anti")
             rebuilt = rebuilt.unionByName(old.select(*rebuilt.columns))
-        in_window = rebuilt.where(F.col("entity_data_collect_date") >= ntz_literal(cutoff))
-        spread = m.spread_plot_time(in_window.drop("plot_time")).select(*MEASUREMENT_COLUMNS)
+        # The window starts at a fraction of a second, as it does in the batch table.
+        in_window = rebuilt.where(F.col("_collected") >= ntz_literal(cutoff))
+        spread = m.spread_plot_time(in_window).select(*MEASUREMENT_COLUMNS, "_collected")
         folder = f"{state_root.rstrip('/')}/parts/{uuid.uuid4().hex}"
         spread.withColumn("_day", F.col("entity_data_collect_date").cast("date")).write.mode(
             "error"

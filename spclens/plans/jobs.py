@@ -2,7 +2,8 @@
 
 Each job takes `(spark, source_dir)`, reads only the sources it needs with
 their declared schemas, applies the deployment's scope from
-`spclens.config`, and returns a lazy DataFrame; nothing is collected to the
+`spclens.config` unless given another, and returns a DataFrame. Jobs that
+checkpoint do that part of their work when called; no rows are collected to the
 driver. The building blocks live in `spclens.operators` and take DataFrames,
 so other pipelines can call them with their own sources and scopes.
 """
@@ -21,7 +22,9 @@ from spclens.config import (
     SITE_MEASUREMENT_SCOPE,
     SITE_ROUTE_SCOPE,
     DashboardSettings,
+    MeasurementScope,
     RouteFilter,
+    RouteScope,
 )
 from spclens.functions.text import extract_tag, strip_label
 from spclens.operators import charts as c
@@ -42,26 +45,34 @@ def _measurement_sources(spark: SparkSession, source_dir: str) -> dict[str, Data
     return read_sources(spark, source_dir, MEASUREMENT_SOURCES)
 
 
-def _visits(spark: SparkSession, source_dir: str) -> DataFrame:
+def _visits(
+    spark: SparkSession, source_dir: str, scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     t = read_sources(spark, source_dir, HISTORY_SOURCES)
-    return r.visits_in_scope(t["chamber_visit"], t["lot_run"], t["recipe"], SITE_ROUTE_SCOPE)
+    return r.visits_in_scope(t["chamber_visit"], t["lot_run"], t["recipe"], scope)
 
 
-def measurement_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def measurement_table(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Readings joined to chart points, limits and lots, with zone, validity, plot time."""
-    return m.measurement_table(_measurement_sources(spark, source_dir), SITE_MEASUREMENT_SCOPE)
+    return m.measurement_table(_measurement_sources(spark, source_dir), scope)
 
 
-def out_of_control_points(spark: SparkSession, source_dir: str) -> DataFrame:
+def out_of_control_points(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Valid points of the last 30 days outside their control limits, with the tool."""
     names = ("spc_entity", "spc_session", "spc_measurement_set", "spc_chart_point",
              "spc_chart_limit")
-    return m.out_of_control_points(read_sources(spark, source_dir, names), SITE_MEASUREMENT_SCOPE)
+    return m.out_of_control_points(read_sources(spark, source_dir, names), scope)
 
 
-def route_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_table(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """Each wafer run's chamber visits folded into one wide route row."""
-    return r.route_table(_visits(spark, source_dir))
+    return r.route_table(_visits(spark, source_dir, route_scope))
 
 
 # --- measurement side -------------------------------------------------------
@@ -458,7 +469,11 @@ def source_audit(
 # --- scheduled jobs -----------------------------------------------------------
 
 def spc_dashboard_refresh(
-    spark: SparkSession, source_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_root: str | None = None,
+    scope: MeasurementScope = SITE_MEASUREMENT_SCOPE,
+    route_scope: RouteScope = SITE_ROUTE_SCOPE,
 ) -> DataFrame:
     """Rebuild and publish all dashboard tables; report their row counts.
 
@@ -467,7 +482,7 @@ def spc_dashboard_refresh(
     """
     tables = read_sources(spark, source_dir, ALL_SOURCES)
     return refresh_dashboard(spark, tables, output_root or new_work_folder(spark, "dashboard"),
-                             SITE_MEASUREMENT_SCOPE, SITE_ROUTE_SCOPE)
+                             scope, route_scope)
 
 
 # --- chart reviews ----------------------------------------------------------

@@ -17,6 +17,7 @@ Settings that matter at scale:
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -55,24 +56,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is the cluster's `spark.checkpoint.dir`. When that is unset, a session
     running in local mode (one machine, no cluster) gets a fresh temporary
-    folder; on a cluster a folder under the shared SQL warehouse is used. Either
-    is registered as the checkpoint folder, so `DataFrame.checkpoint` works too.
+    folder, which is registered as the checkpoint folder, so that
+    `DataFrame.checkpoint` works too. On a cluster the setting is required:
+    machines could not read what others wrote to their own disks.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        if spark.sparkContext.master.startswith("local"):
-            configured = tempfile.mkdtemp(prefix="spclens-checkpoints-")
-        else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            configured = f"{warehouse.rstrip('/')}/_spclens_checkpoints"
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
+        configured = tempfile.mkdtemp(prefix="spclens-checkpoints-")
         spark.sparkContext.setCheckpointDir(configured)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that Spark uses for `path`, and the path in its form."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, place = file_system(spark, path)
+    return files.exists(place)
+
+
 def materialize(df):
     """Run `df` once into a reliable checkpoint and return the checkpointed frame.
 

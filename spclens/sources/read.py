@@ -9,13 +9,13 @@ number and would otherwise land in the outermost control zone.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from spclens.session import path_exists
 from spclens.sources.schemas import SCHEMAS
 
 
@@ -58,16 +58,14 @@ def check_schema(name: str, actual: StructType, declared: StructType) -> None:
         raise SchemaMismatchError(f"source {name}: " + "; ".join(problems))
 
 
-def table_path(base: str, name: str) -> str:
-    """Location of a source under a folder: `name.parquet` if present, else `name`."""
-    candidate = f"{base.rstrip('/')}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base.rstrip('/')}/{name}"
-
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Location of a source under a folder: `name.parquet` if present, else `name`.
 
-# (source name, path) pairs whose stored schema passed the check in this process.
-_CHECKED: set[tuple[str, str]] = set()
+    Spark's own file system is asked, since a path without a scheme may mean the
+    cluster's shared storage.
+    """
+    candidate = f"{base.rstrip('/')}/{name}.parquet"
+    return candidate if path_exists(spark, candidate) else f"{base.rstrip('/')}/{name}"
 
 
 def read_parquet_source(
@@ -75,23 +73,18 @@ def read_parquet_source(
 ) -> DataFrame:
     """Read one Parquet source with its declared schema, NaN as null unless asked not to.
 
-    The stored schema is checked against the declared one on the first read of
-    a path in this process (inferring it reads a footer, which costs a small
-    Spark job); later reads of the same path skip the inference. A job run is
-    one process, so every run checks its sources.
+    Every read checks the stored schema against the declared one; inferring it
+    reads a footer, which costs a small Spark job.
     """
     declared = SCHEMAS[name]
-    key = (name, path)
-    if key not in _CHECKED:
-        check_schema(name, spark.read.parquet(path).schema, declared)
-        _CHECKED.add(key)
+    check_schema(name, spark.read.parquet(path).schema, declared)
     df = spark.read.schema(declared).parquet(path)
     return with_nan_as_null(df) if nan_to_null else df
 
 
 def read_source(spark: SparkSession, base: str, name: str, nan_to_null: bool = True) -> DataFrame:
     """Read source `name` stored under folder `base`."""
-    return read_parquet_source(spark, table_path(base, name), name, nan_to_null)
+    return read_parquet_source(spark, table_path(spark, base, name), name, nan_to_null)
 
 
 def read_sources(

@@ -1,18 +1,10 @@
-"""Writing result tables as versioned folders.
+"""Writing result tables as plain folders that replace earlier output.
 
-A table folder holds one sub-folder per written version and an append-only
-pointer log, `_versions`, naming the current one:
-
-    <table>/version=<n>-<id>/...   data of one write (Parquet, or CSV with header)
-    <table>/_versions/              one row per published version
-
-Writing a new version replaces the earlier output for every reader that goes
-through `read_table` (the pointer moves), but nothing is deleted or
-overwritten in place, so a failed write leaves the previous version current
-and readers never see a half-written folder. `publish_tables` writes every
-output's new version first and moves all pointers in one append at the end,
-so a failure part-way leaves all previous outputs current; that pointer log
-sits in the publishing folder and `read_table` consults it too.
+A table is first written in full to a hidden folder beside its target. Only then
+does the earlier output move aside, to another hidden folder, and the new one take
+its place, so any Parquet or CSV reader of the target sees exactly one output and
+a failed build leaves the earlier one in place. Nothing is deleted: whoever
+schedules the job decides how long the `_previous-...` folders are kept.
 """
 
 from __future__ import annotations
@@ -20,48 +12,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-_POINTER_SCHEMA = "table_root string, version bigint, path string, format string"
-
-
-def _pointer_log(root: str) -> str:
-    return f"{root.rstrip('/')}/_versions"
-
-
-def _read_log(spark: SparkSession, log: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_POINTER_SCHEMA).parquet(log)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
+from spclens.session import file_system
 
-def _pointers(spark: SparkSession, root: str) -> DataFrame | None:
-    """Pointer rows of the table at `root`: its own log and its publishing parent's log."""
-    root = root.rstrip("/")
-    logs = [_read_log(spark, _pointer_log(root))]
-    if "/" in root:
-        logs.append(_read_log(spark, _pointer_log(root.rsplit("/", 1)[0])))
-    found = [log for log in logs if log is not None]
-    if not found:
-        return None
-    rows = found[0]
-    for log in found[1:]:
-        rows = rows.unionByName(log)
-    return rows.where(F.col("table_root") == root)
-
-
-def current_version(spark: SparkSession, root: str) -> tuple[int, str, str] | None:
-    """(version, data path, format) of the current version, or None."""
-    log = _pointers(spark, root)
-    if log is None:
-        return None
-    row = log.orderBy(F.col("version").desc()).select("version", "path", "format").first()
-    return None if row is None else (row.version, row.path, row.format)
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def _write_data(df: DataFrame, path: str, fmt: str) -> None:
@@ -78,60 +34,57 @@ def _write_data(df: DataFrame, path: str, fmt: str) -> None:
         raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 
 
-def _stage_version(df: DataFrame, root: str, fmt: str) -> tuple[str, int, str, str]:
-    current = current_version(df.sparkSession, root)
-    version = 1 if current is None else current[0] + 1
-    path = f"{root.rstrip('/')}/version={version}-{uuid.uuid4().hex}"
-    _write_data(df, path, fmt)
-    return (root.rstrip("/"), version, path, fmt)
+def _beside(target: str, kind: str) -> str:
+    """A new hidden path next to `target`; readers of the parent folder skip it."""
+    parent, slash, name = target.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{kind}-{name}-{uuid.uuid4().hex}"
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    files, place = file_system(spark, source)
+    if not files.rename(place, file_system(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def _move_pointers(spark: SparkSession, log_root: str,
-                   staged: list[tuple[str, int, str, str]]) -> None:
-    """Append the staged versions to one pointer log in a single write."""
-    spark.createDataFrame(staged, _POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _pointer_log(log_root)
-    )
+def _replace(spark: SparkSession, staged: str, target: str) -> None:
+    """Put a complete staged folder in the target's place."""
+    files, place = file_system(spark, target)
+    previous = _beside(target, "previous") if files.exists(place) else None
+    if previous:
+        _move(spark, target, previous)
+    try:
+        _move(spark, staged, target)
+    except Exception:
+        if previous:
+            _move(spark, previous, target)
+        raise
 
 
-def export_table(df: DataFrame, root: str, fmt: str = "parquet") -> str:
-    """Write `df` as the new current version of the table at `root`; return its data path.
+def export_table(df: DataFrame, target: str, fmt: str = "parquet") -> str:
+    """Write `df` to the folder `target` in place of any earlier output; return the folder.
 
     CSV output carries a header and keeps microseconds of zone-less times.
     """
-    staged = _stage_version(df, root, fmt)
-    _move_pointers(df.sparkSession, root, [staged])
-    return staged[2]
-
-
-def read_table(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The current version of a table written by `export_table` or `publish_tables`."""
-    current = current_version(spark, root)
-    if current is None:
-        raise FileNotFoundError(f"no published version under {root}")
-    _, path, fmt = current
-    if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    staged = _beside(target, "staging")
+    _write_data(df, staged, fmt)
+    _replace(df.sparkSession, staged, target)
+    return target
 
 
 def publish_tables(
     outputs: Mapping[str, DataFrame], root: str, fmt: str = "parquet"
 ) -> dict[str, int]:
-    """Build every output, write new versions of `root/<name>`, then make them current.
+    """Write every output to staging, then replace the folders `root/<name>`.
 
-    Each output is checkpointed first (eagerly, to the checkpoint folder), which
-    runs all the work and cuts lineage; only when every output is built and
-    written do the pointers move. Returns each output's row count.
+    Each output is computed, counted and written in one pass. Returns the row counts.
     """
-    built = {name: df.checkpoint(eager=True) for name, df in outputs.items()}
-    counts = {name: df.count() for name, df in built.items()}
-    staged = [_stage_version(df, f"{root.rstrip('/')}/{name}", fmt) for name, df in built.items()]
-    spark = next(iter(built.values())).sparkSession
-    _move_pointers(spark, root, staged)
+    staged, counts = {}, {}
+    for name, df in outputs.items():
+        target = f"{root.rstrip('/')}/{name}"
+        seen = Observation()
+        staged[target] = _beside(target, "staging")
+        _write_data(df.observe(seen, F.count(F.lit(1)).alias("rows")), staged[target], fmt)
+        counts[name] = seen.get["rows"]
+    for target, folder in staged.items():
+        _replace(next(iter(outputs.values())).sparkSession, folder, target)
     return counts

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spclens.functions.text import micros_between
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
@@ -26,8 +27,7 @@ def event_time(col: Column) -> Column:
     The wall-clock value is read as UTC without consulting the session time
     zone, so hourly windows align with wall-clock hours in every zone.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col)
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(micros_between(F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col))
 
 
 def wall_clock(col: Column) -> Column:
