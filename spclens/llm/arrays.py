@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 NO_ID = -(2**63)
 
 # The six ASCII white-space bytes separate words.
@@ -93,6 +93,8 @@ def blocks(
         j = min(j, n)
         yield i, j, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         i = j
+    # Python workers are reused; what a large batch took goes back at once.
+    pa.default_memory_pool().release_unused()
 
 
 def words(
