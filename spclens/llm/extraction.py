@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from spclens.llm.rows import unpacked, with_fields
 
+HOST_PARTS = 64
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
@@ -234,8 +236,11 @@ def extract_main_text(
         F.struct(*others).alias("row"),
         F.col(html_col).alias("text"),
         host_of(F.col(url_col)).alias("host"),
+        F.pmod(F.xxhash64(url_col, html_col), F.lit(HOST_PARTS)).cast("int").alias("part"),
     )
     templates = site_templates(rows.select("host", "text"), min_pages, min_share)
-    rows = rows.join(templates, "host", "left").select("row", "text", "template")
+    # A host with many pages is dealt over several tasks, each with the host's templates.
+    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    rows = rows.join(templates, ["host", "part"], "left").select("row", "text", "template")
     schema = with_fields(rows.drop("template").schema, "main_text string")
     return unpacked(rows.mapInArrow(_texts, schema), pages.columns, html_col, main_text=F.col("main_text"))
