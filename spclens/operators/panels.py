@@ -11,13 +11,18 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spclens.config import DashboardSettings
+from spclens.config import DashboardSettings, MeasurementScope
 from spclens.functions.labels import marker_symbol, panel_title, point_label
-from spclens.operators.measurements import row_order, row_order_struct
+from spclens.operators.measurements import measurement_table, row_order, row_order_struct
 from spclens.operators.positions import first_seen_order, ordered_positions
+from spclens.session import materialize
 
 PANEL_KEY: tuple[str, ...] = ("chart_test_name", "spc_chart_subset")
 SUMMARY_FIELDS: tuple[str, ...] = (
@@ -55,14 +60,18 @@ def panel_summary(rows: DataFrame, pick: str = "last_row") -> DataFrame:
     return picked.select(*PANEL_KEY, *[F.col(f"_picked.{f}").alias(f) for f in SUMMARY_FIELDS])
 
 
+def _title() -> Column:
+    return panel_title(
+        F.col("resist"), F.col("spc_chart_subset"), F.col("monitor_set_name"),
+        F.col("chart_test_name"), F.col("measurement_set_name"),
+    )
+
+
 def panel_titles(summary: DataFrame) -> DataFrame:
     """Three-line title per panel: resist - subset / monitor chart / measurement set."""
     return summary.select(
         *PANEL_KEY,
-        panel_title(
-            F.col("resist"), F.col("spc_chart_subset"), F.col("monitor_set_name"),
-            F.col("chart_test_name"), F.col("measurement_set_name"),
-        ).alias("title"),
+        _title().alias("title"),
     )
 
 
@@ -147,33 +156,88 @@ CHART_POINT_COLUMNS: tuple[str, ...] = (
 )
 
 
+# A table with a row per panel is sent to every task up to this many rows; a larger one is
+# joined by shuffle.
+BROADCAST_PANELS = 10_000
+
+
+def _panel_layout(measurements: DataFrame, settings: DashboardSettings) -> DataFrame:
+    """Per panel its place, title and guides, from one aggregate over all rows.
+
+    Rows without a chart or subset, or hidden by the validity setting, still count for
+    the order in which charts and subsets first appear.
+    """
+    shown = F.lit(True) if not settings.only_valid else F.col("valid") == "Y"
+    groups = materialize(measurements.groupBy(*PANEL_KEY).agg(
+        F.min(row_order_struct()).alias("_first"),
+        F.max_by(F.struct(*SUMMARY_FIELDS), F.when(shown, _pick_order(settings.pick)))
+        .alias("_picked"),
+    ))
+    first = F.col("_first")
+    summary = groups.where("_picked IS NOT NULL").select(*PANEL_KEY, "_picked.*")
+    return (
+        summary.join(first_seen_order(groups, "chart_test_name", first, "chart_order"),
+                     "chart_test_name")
+        .join(first_seen_order(groups, "spc_chart_subset", first, "subset_order"),
+              "spc_chart_subset")
+        .select(
+            *PANEL_KEY, "chart_order", "subset_order", _title().alias("title"),
+            F.col("up_control_lmt").alias("upper_line"),
+            F.col("centerline").alias("center_line"),
+            _y_max(F.lit(settings.scale)).cast("double").alias("y_max"),
+        )
+    )
+
+
 def chart_points(
     measurements: DataFrame, settings: DashboardSettings = DashboardSettings()
 ) -> DataFrame:
     """Every plotted point with label, marker, panel position, title and guides.
 
-    Layout order (chart_order, subset_order) is taken over all rows before the
-    validity setting; panel fields are computed after it. The per-panel and
-    per-chart tables are small and are joined back to the points.
+    The points are joined once, to a table with one row per panel. That table is built
+    when this is called, so that its size is known.
     """
-    rows = panel_rows(measurements, settings.only_valid)
-    summary = panel_summary(rows, settings.pick)
-    scale = F.lit(settings.scale)
-    panels = summary.select(
-        *PANEL_KEY,
-        panel_title(
-            F.col("resist"), F.col("spc_chart_subset"), F.col("monitor_set_name"),
-            F.col("chart_test_name"), F.col("measurement_set_name"),
-        ).alias("title"),
-        F.col("up_control_lmt").alias("upper_line"),
-        F.col("centerline").alias("center_line"),
-        _y_max(scale).cast("double").alias("y_max"),
+    panels = materialize(_panel_layout(measurements, settings))
+    if panels.count() <= BROADCAST_PANELS:
+        panels = F.broadcast(panels)
+    return (
+        panel_rows(measurements, settings.only_valid)
+        .join(panels, list(PANEL_KEY), "inner")
+        .withColumn("label", label_column())
+        .withColumn("marker", marker_symbol(F.col("valid")))
+        .select(*CHART_POINT_COLUMNS)
+    )
+
+
+def panel_slice(
+    tables: Mapping[str, DataFrame],
+    chart: str,
+    subset: str,
+    scope: MeasurementScope,
+    settings: DashboardSettings = DashboardSettings(),
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """The plotted points of one panel, with its title and guides on each row.
+
+    The look-back ends at `as_of`, or now when that is not given. Plot times are spread
+    over the whole measurement table before the panel is cut out. A panel without rows
+    gives an empty result.
+    """
+    table = measurement_table(tables, replace(scope, as_of=as_of or datetime.now()))
+    rows = panel_rows(table, settings.only_valid)
+    rows = materialize(
+        rows.where((F.col("chart_test_name") == chart) & (F.col("spc_chart_subset") == subset))
     )
-    out = (
-        rows.join(panels, list(PANEL_KEY), "inner")
-        .join(chart_order(measurements), "chart_test_name", "inner")
-        .join(subset_order(measurements), "spc_chart_subset", "inner")
+    summary = panel_summary(rows, settings.pick)
+    guides = panel_guides(summary, (settings.scale,)).join(panel_titles(summary), list(PANEL_KEY))
+    return (
+        # One panel has one row of guides.
+        rows.join(F.broadcast(guides), list(PANEL_KEY))
         .withColumn("label", label_column())
         .withColumn("marker", marker_symbol(F.col("valid")))
+        .select(
+            "entity", "spcs_id", "lot", "chart_point_seq", "measurement_id", "plot_time",
+            "raw_value", "valid", "label", "marker", "title", "upper_line", "center_line",
+            "y_min", "y_max",
+        )
     )
-    return out.select(*CHART_POINT_COLUMNS)

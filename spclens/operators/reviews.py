@@ -6,6 +6,9 @@
   minus position within the chart and side is constant along a run. Both
   positions come from `ordered_positions`, so a chart with a large share of
   the points is numbered across many tasks.
+* `chart_trend_rules` flags steady trends and points far out on one side. Each rule looks
+  back a few points, so a chart's series is cut into blocks that carry the last points of
+  the block before; no task holds a whole chart.
 * `limit_version_history` shows, per limit version, how many points use it and
   over what time, including versions no point uses and versions without a row.
 * `chamber_excursion_commonality` ranks chambers by how much more often they
@@ -17,7 +20,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spclens.config import RUN_KEY, STAGE_COLUMNS
@@ -27,6 +30,8 @@ from spclens.operators.panels import PANEL_KEY, panel_rows
 from spclens.operators.positions import ordered_positions
 
 LONG_RUN = 8
+TREND = 6
+TREND_BLOCK = 50_000
 
 
 def chart_run_rules(
@@ -65,6 +70,52 @@ def chart_run_rules(
     )
 
 
+def chart_trend_rules(
+    points: DataFrame, limits: DataFrame, sessions: DataFrame, block: int = TREND_BLOCK
+) -> DataFrame:
+    """Each valid point with a value, its place in its chart's time order, and four flags.
+
+    rising, falling: the point is the last of six that each exceed (or fall below) the one
+    before. far_above, far_below: the point and one of the two before it are in zone 3 or 4
+    (or -3 or -4).
+    """
+    valid = points.where(validity_flag(F.col("valid_flag"), F.col("standard_flag")) == "Y")
+    zone = control_zone(F.col("value"), F.col("centerline"), F.col("lo_control_lmt"),
+                        F.col("up_control_lmt"))
+    joined = (
+        valid.where(F.col("value").isNotNull() & ~F.isnan("value"))
+        .join(limits, ["chart_id", "limit_id"], "left")
+        .join(sessions.select("spcs_id", "data_collection_time"), "spcs_id", "inner")
+        .select("chart_point_seq", "chart_id", "data_collection_time", "value",
+                zone.alias("zone"))
+    )
+    order = [F.col("data_collection_time").asc(), F.col("chart_point_seq").asc()]
+    placed = ordered_positions(joined, order, partition_by=("chart_id",), name="position")
+    own = F.floor((F.col("position") - 1) / block)
+    carried = (F.col("position") - 1) % block >= block - (TREND - 1)
+    blocks = F.when(carried, F.array(own, own + 1)).otherwise(F.array(own))
+    series = Window.partitionBy("chart_id", "_block").orderBy("position")
+    before = F.lag("value").over(series)
+    trend, three = series.rowsBetween(2 - TREND, 0), series.rowsBetween(-2, 0)
+
+    def far_out(*zones: int) -> Column:
+        out = F.col("zone").isin(*zones)
+        return F.coalesce(out & (F.count(F.when(out, F.lit(1))).over(three) >= 2), F.lit(False))
+
+    return (
+        placed.withColumn("_block", F.explode(blocks))
+        .withColumn("_up", F.col("value") > before)
+        .withColumn("_down", F.col("value") < before)
+        .withColumn("rising", F.count(F.when(F.col("_up"), F.lit(1))).over(trend) == TREND - 1)
+        .withColumn("falling", F.count(F.when(F.col("_down"), F.lit(1))).over(trend) == TREND - 1)
+        .withColumn("far_above", far_out(3, 4))
+        .withColumn("far_below", far_out(-3, -4))
+        .where(F.col("_block") == own)
+        .select("chart_point_seq", "chart_id", "data_collection_time", "position", "value",
+                "zone", "rising", "falling", "far_above", "far_below")
+    )
+
+
 def limit_version_history(
     points: DataFrame, limits: DataFrame, sessions: DataFrame
 ) -> DataFrame:

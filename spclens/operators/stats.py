@@ -55,22 +55,21 @@ def chart_limit_usage(points: DataFrame, limits: DataFrame) -> DataFrame:
     """
     latest = limits.groupBy("chart_id").agg(F.max("limit_id").alias("latest_limit_id"))
     rows = limits.select("chart_id", "limit_id", F.lit(True).alias("_has_row"))
-    pts = (
-        points.select("chart_id", "limit_id")
+    # Counted per version first, so that only the few counts are joined.
+    used = (
+        points.groupBy("chart_id", "limit_id").agg(F.count(F.lit(1)).alias("_n"))
         .join(rows, ["chart_id", "limit_id"], "left")
         .join(latest, "chart_id", "left")
     )
     has_row = F.coalesce(F.col("_has_row"), F.lit(False))
-    per_chart = pts.groupBy("chart_id").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.count(F.when(F.col("limit_id") == F.col("latest_limit_id"), F.lit(1))).alias(
-            "on_latest"
-        ),
-        F.count(
-            F.when(has_row & (F.col("limit_id") < F.col("latest_limit_id")), F.lit(1))
-        ).alias("on_older"),
-        F.count(F.when(~has_row, F.lit(1))).alias("no_limit"),
-        F.countDistinct("limit_id").alias("versions_used"),
+    newest = F.col("limit_id") == F.col("latest_limit_id")
+    older = has_row & (F.col("limit_id") < F.col("latest_limit_id"))
+    per_chart = used.groupBy("chart_id").agg(
+        F.sum("_n").alias("points"),
+        F.sum(F.when(newest, F.col("_n"))).alias("on_latest"),
+        F.sum(F.when(older, F.col("_n"))).alias("on_older"),
+        F.sum(F.when(~has_row, F.col("_n"))).alias("no_limit"),
+        F.count("limit_id").alias("versions_used"),
     )
     out = per_chart.join(latest, "chart_id", "full")
     return out.select(

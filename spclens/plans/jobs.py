@@ -10,6 +10,9 @@ so other pipelines can call them with their own sources and scopes.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,6 +210,18 @@ def chart_points_all_upper(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.chart_points(_materialized_measurements(spark, source_dir), settings)
 
 
+def panel_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One panel as it stood on 15 December, for the coating tools, range from the limit."""
+    return p.panel_slice(
+        _measurement_sources(spark, source_dir),
+        chart="7340B31A820DFX",
+        subset="0.045UM",
+        scope=replace(SITE_MEASUREMENT_SCOPE, tool_patterns=("TC%",)),
+        settings=DashboardSettings(scale="upper_limit"),
+        as_of=datetime(2026, 12, 15, 6),
+    )
+
+
 def raw_value_stats_by_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, spread and range of plotted raw values per panel."""
     return st.raw_value_stats_by_panel(measurement_table(spark, source_dir))
@@ -493,6 +508,12 @@ def chart_run_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return rv.chart_run_rules(t["spc_chart_point"], t["spc_chart_limit"], t["spc_session"])
 
 
+def chart_trend_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points that end a steady trend of six, or lie far out with another just before."""
+    t = _point_sources(spark, source_dir, "spc_chart_point", "spc_chart_limit", "spc_session")
+    return rv.chart_trend_rules(t["spc_chart_point"], t["spc_chart_limit"], t["spc_session"])
+
+
 def limit_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Use and time span of every control-limit version."""
     t = _point_sources(spark, source_dir, "spc_chart_point", "spc_chart_limit", "spc_session")
