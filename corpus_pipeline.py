@@ -13,23 +13,27 @@ from spclens.llm.decontamination import drop_contaminated
 from spclens.llm.jobs import QUALITY_THRESHOLD, quality_model, read_table
 from spclens.llm.mixing import mixed
 from spclens.llm.near_dedup import drop_near_duplicates
+from spclens.llm.rows import bound_batches
 from spclens.llm.substring_dedup import remove_repeated_passages
 from spclens.session import new_work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    bound_batches(spark)
     model = quality_model(spark, folder, docs)
     return docs.where(model.score(F.col("text")) >= QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that stand earlier too; those left empty go."""
+    bound_batches(spark)
     cut = remove_repeated_passages(docs)
     cut = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     length = F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
@@ -38,6 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
+    bound_batches(spark)
     return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 

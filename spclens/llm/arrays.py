@@ -37,16 +37,21 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, at least `n` of each."""
-    if seed not in _powers or len(_powers[seed][0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
-        tables = []
-        for base in (_BASES[seed], pow(_BASES[seed], -1, 2**64)):
-            factors = np.full(size, base, np.uint64)
-            factors[0] = 1
-            tables.append(np.cumprod(factors))
+    """Powers of the hash base and of its inverse modulo 2**64, at least `n` of each.
+
+    Those for up to a few blocks are kept; a longer text gets its own, freed with its hashes.
+    """
+    if seed in _powers and n <= len(_powers[seed][0]):
+        return _powers[seed]
+    size = max(n, BLOCK_BYTES + 1)
+    tables = []
+    for base in (_BASES[seed], pow(_BASES[seed], -1, 2**64)):
+        factors = np.full(size, base, np.uint64)
+        factors[0] = 1
+        tables.append(np.cumprod(factors))
+    if size <= 4 * BLOCK_BYTES:
         _powers[seed] = (tables[0], tables[1])
-    return _powers[seed]
+    return tables[0], tables[1]
 
 
 class RollingHash:

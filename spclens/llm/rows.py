@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spclens.llm.arrays import NO_ID
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Hand texts to Python tasks in batches of about `size`, whatever their length.
+
+    By rows alone, a batch of long texts takes many times the memory of one of short
+    texts. This sets the session's own bound, and only where it has none.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, size)
+
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows of `doc`, `copy`, `text`: the id, a hash that tells rows with a repeated id

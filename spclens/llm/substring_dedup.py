@@ -194,8 +194,19 @@ def _repeats(group: pa.Table, window: int) -> pa.RecordBatch:
     )
 
 
-def _count(window: int, least_rows: int = 20_000):
-    """Finds repeats in rows sorted by minimiser, some whole buckets at a time."""
+def _whole_buckets(table: pa.Table, least_rows: int) -> Iterator[pa.Table]:
+    """Slices of `least_rows` or more rows, the last maybe fewer, that split no bucket."""
+    keys = table.column("minimiser").to_numpy()
+    start = 0
+    while start < len(keys):
+        last = min(start + least_rows, len(keys)) - 1
+        stop = int(np.searchsorted(keys, keys[last], "right"))
+        yield table.slice(start, stop - start)
+        start = stop
+
+
+def _count(window: int, least_rows: int = 2_000):
+    """Finds repeats in rows sorted by minimiser, a few whole buckets at a time."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -209,11 +220,13 @@ def _count(window: int, least_rows: int = 20_000):
             keys = table.column("minimiser").to_numpy()
             cut = int(np.searchsorted(keys, keys[-1]))
             if cut:
-                yield _repeats(table.slice(0, cut), window)
+                for group in _whole_buckets(table.slice(0, cut), least_rows):
+                    yield _repeats(group, window)
                 held = table.slice(cut).to_batches()
                 rows -= cut
         if held:
-            yield _repeats(pa.Table.from_batches(held), window)
+            for group in _whole_buckets(pa.Table.from_batches(held), least_rows):
+                yield _repeats(group, window)
 
     return count
 

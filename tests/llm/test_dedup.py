@@ -6,6 +6,7 @@ import re
 import pytest
 
 from spclens.llm.near_dedup import drop_near_duplicates, near_duplicates
+from spclens.llm.rows import bound_batches
 from spclens.llm.substring_dedup import remove_repeated_passages
 from spclens.llm.suffix_dedup import remove_repeated_strings
 
@@ -120,3 +121,17 @@ def test_one_row_of_each_group_stays(spark):
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings, near_duplicates])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_batches_are_bounded_by_bytes_unless_the_session_sets_a_bound(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(name)
+    try:
+        bound_batches(spark, "100000")
+        texts = spark.range(0, 200, 1, 1).selectExpr("repeat('x', 10000) AS text")
+        count = lambda batches: (b.slice(0, 1) for b in batches)
+        assert texts.mapInArrow(count, "text string").count() >= 20
+        bound_batches(spark, "5m")
+        assert spark.conf.get(name) == "100000"
+    finally:
+        spark.conf.unset(name)
