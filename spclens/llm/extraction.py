@@ -1,15 +1,15 @@
 """Main text of web pages: site templates, menus, adverts and the like are removed.
 
-Elements that many pages of a host have in common, markup and all, belong to the site's
-template. Spark counts hashes of element subtrees per host; subtrees that recur on a
-large share of the host's pages are deleted, and so are elements whose tag, role or class
+Elements that several different pages of a host have in common, markup and all, belong to
+the site's template. Spark counts, per host, the different texts that each element subtree
+stands in; subtrees that recur are deleted, and so are elements whose tag, role or class
 says that they are no article text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from hashlib import blake2b
 from html import unescape
 
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from spclens.llm.rows import unpacked, with_fields
 
-HOST_PARTS = 64
+# Bits of a long: the pages that hold one subtree are dealt over as many groups.
+PARTS = 64
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)"
@@ -41,6 +42,9 @@ _CONTAINERS = frozenset(
     " tfoot tr figure fieldset details summary address hgroup search center".split()
 )
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS | {"hr"}
+# Parts of a table are no boxes of their own: articles share header rows.
+_BOXES = _CONTAINERS - set("html body main article hgroup thead tbody tfoot tr".split())
+_SECTION_HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # A start tag on the left ends an open element on the right.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
@@ -74,12 +78,13 @@ def _hash(markup: str) -> int:
 
 
 class Page:
-    """One page as text blocks; `subtrees` has the hash of every container element."""
+    """One page as text blocks; `subtrees` has the hash of every box around text."""
 
     def __init__(self, html: str):
         self.html = html
         self.subtrees: list[int] = []
-        self.blocks: list[tuple[str, tuple[int, ...], bool]] = []
+        # Text, places of the boxes around it, in an article, heading of a section.
+        self.blocks: list[tuple[str, tuple[int, ...], bool, bool]] = []
         self._text: list[str] = []
         # Open elements: tag, start, place in `subtrees` or -1, skipped, in an article.
         self._open: list[tuple[str, int, int, bool, bool]] = [("", 0, -1, False, False)]
@@ -114,7 +119,8 @@ class Page:
             text = _SPACE.sub(" ", unescape("".join(self._text))).strip()
             if text:
                 inside = tuple(x[2] for x in self._open if x[2] >= 0)
-                self.blocks.append((text, inside, self._open[-1][4]))
+                heading = any(x[0] in _SECTION_HEADINGS for x in self._open)
+                self.blocks.append((text, inside, self._open[-1][4], heading))
             self._text = []
 
     def _pop(self, end: int) -> None:
@@ -143,7 +149,7 @@ class Page:
         skipped = skipped or _is_boilerplate(tag, attributes, article)
         article = article or tag in ("article", "main") or 'role="main"' in attributes
         place = -1
-        if tag in _CONTAINERS and tag not in ("html", "body", "article", "main"):
+        if tag in _BOXES:
             place = len(self.subtrees)
             self.subtrees.append(0)
         self._open.append((tag, start, place, skipped, article))
@@ -160,33 +166,40 @@ class Page:
             if self._open[k][0] in _CONTAINERS and tag not in _CONTAINERS:
                 return
 
-    def text(self, template: set[int]) -> str:
+    def _article(self) -> list[tuple[str, tuple[int, ...], bool, bool]]:
         """The article's blocks, or if no element marks an article, all blocks."""
-        marked = any(article for *_, article in self.blocks)
+        marked = any(article for _, _, article, _ in self.blocks)
+        return [block for block in self.blocks if block[2] >= marked]
+
+    def boxes(self) -> set[int]:
+        """Hashes of the boxes in the article that hold more than headings of sections."""
+        blocks = self._article()
+        return {self.subtrees[k] for _, inside, _, heading in blocks if not heading for k in inside}
+
+    def text(self, template: Collection[int] = ()) -> str:
+        """The article's text without the boxes in `template`."""
         return "\n".join(
             text
-            for text, inside, article in self.blocks
-            if article >= marked and not any(self.subtrees[k] in template for k in inside)
+            for text, inside, _, _ in self._article()
+            if not any(self.subtrees[k] in template for k in inside)
         )
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [sorted(set(Page(html.as_py() or "").subtrees)) for html in batch.column("text")]
+        pages = [Page(html.as_py() or "") for html in batch.column("text")]
+        found = pa.array([sorted(page.boxes()) for page in pages], pa.list_(pa.int64()))
+        contents = pa.array([_hash(page.text()) for page in pages], pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("host"), pa.array(found, pa.list_(pa.int64()))], ["host", "subtrees"]
+            [*(batch.column(c) for c in ("host", "page", "part")), contents, found],
+            ["host", "page", "part", "content", "subtrees"],
         )
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        templates = batch.column("template")
-        found, last, template = [], None, set()
-        for k, html in enumerate(batch.column("text")):
-            if templates[k] != last:
-                last = templates[k]
-                template = set(last.as_py() or ())
-            found.append(Page(html.as_py() or "").text(template))
+        pairs = zip(batch.column("text"), batch.column("template"), strict=True)
+        found = [Page(html.as_py() or "").text(template.as_py() or ()) for html, template in pairs]
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), batch.column("text"), pa.array(found, pa.string())],
             ["row", "text", "main_text"],
@@ -199,34 +212,46 @@ def host_of(url: Column) -> Column:
     return F.lower(host)
 
 
-def site_templates(
-    pages: DataFrame, min_pages: int = 5, min_share: float = 0.3
-) -> DataFrame:
-    """`host` and `template`: hashes of subtrees on at least `min_pages` of a host's pages
-    and `min_share` of them, which also bounds how many a host can have."""
-    found = pages.mapInArrow(_subtrees, "host string, subtrees array<long>")
-    # The page itself counts under a null hash.
-    rows = found.select("host", F.explode(F.array_append("subtrees", F.lit(None))).alias("subtree"))
-    counts = rows.groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    pages_of = counts.where("subtree is null").select("host", F.col("n").alias("pages"))
-    common = counts.where(F.col("subtree").isNotNull() & (F.col("n") >= min_pages))
-    common = common.join(pages_of, "host").where(F.col("n") >= min_share * F.col("pages"))
-    return common.groupBy("host").agg(F.array_sort(F.collect_list("subtree")).alias("template"))
+def page_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """`page` and `template`: hashes of the page's boxes that belong to its site's template.
+
+    Those stand in at least `min_pages` different texts of the host, however many pages it
+    has. Pages with the same text count once, so copies of an article don't make its boxes
+    a template. Takes `host`, `page` (a key) and `text` (the markup).
+    """
+    found = pages.withColumn("part", F.pmod("page", F.lit(PARTS)).cast("int")).mapInArrow(
+        _boxes, "host string, page long, part int, content long, subtrees array<long>"
+    )
+    found = found.select("host", "page", "part", "content", F.explode("subtrees").alias("subtree"))
+    # Counting and matching read the same shuffled rows, so pages are parsed once for both.
+    for column in ("host", "page", "part", "subtree"):
+        found = found.where(F.col(column).isNotNull())
+    found = found.repartition("page")
+    texts = found.groupBy("host", "subtree", "content").agg(
+        F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")
+    )
+    counts = texts.groupBy("host", "subtree").agg(
+        F.count("*").alias("n"), F.bit_or("parts").alias("parts")
+    )
+    # A subtree on most pages of a large host is matched in several groups.
+    parts = F.expr(f"filter(sequence(0, {PARTS - 1}), k -> getbit(parts, k) = 1)")
+    common = counts.where(F.col("n") >= min_pages)
+    common = common.select("host", "subtree", F.explode(parts).alias("part"))
+    matched = found.join(common, ["host", "subtree", "part"])
+    rows = matched.groupBy("page", "content").agg(F.collect_set("subtree").alias("template"))
+    return rows.select("page", "template")
 
 
 def extract_main_text(
-    pages: DataFrame,
-    html_col: str = "html",
-    url_col: str = "url",
-    min_pages: int = 5,
-    min_share: float = 0.3,
+    pages: DataFrame, html_col: str = "html", url_col: str = "url", min_pages: int = 5
 ) -> DataFrame:
     """Add `main_text`: the article's text, one line per block.
 
     Character references are decoded, white space within a block becomes one space, and
     blocks are trimmed. If a page marks an article or main element, only text in it counts.
-    Paragraphs and other elements with text of their own never count as template, only the
-    containers around them, so a sentence that many articles share stays.
+    Boxes that stand in `min_pages` different texts of a host are template. Paragraphs and
+    other elements with text of their own never are, nor are rows of tables and headings of
+    sections, so a sentence that many articles share stays.
 
     Null and empty pages have empty text. Pages without a host share the host "". An input
     column `main_text` is replaced.
@@ -236,11 +261,9 @@ def extract_main_text(
         F.struct(*others).alias("row"),
         F.col(html_col).alias("text"),
         host_of(F.col(url_col)).alias("host"),
-        F.pmod(F.xxhash64(url_col, html_col), F.lit(HOST_PARTS)).cast("int").alias("part"),
+        F.xxhash64(url_col, html_col).alias("page"),
     )
-    templates = site_templates(rows.select("host", "text"), min_pages, min_share)
-    # A host with many pages is dealt over several tasks, each with the host's templates.
-    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    rows = rows.join(templates, ["host", "part"], "left").select("row", "text", "template")
+    templates = page_templates(rows.select("host", "page", "text"), min_pages)
+    rows = rows.join(templates, "page", "left").select("row", "text", "template")
     schema = with_fields(rows.drop("template").schema, "main_text string")
     return unpacked(rows.mapInArrow(_texts, schema), pages.columns, html_col, main_text=F.col("main_text"))

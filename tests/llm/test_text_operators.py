@@ -156,3 +156,20 @@ def test_main_text(spark):
     got = {r.page_id: r.main_text for r in extract_main_text(df).collect()}
     assert [got[k] for k in range(6)] == [f"Story {k} & more\nEnd" for k in range(6)]
     assert [got[k] for k in (10, 11, 12, 13)] == ["Title\nOne two three\na\nb", "", "", "a < b"]
+
+
+def test_site_templates(spark):
+    """Copies of one article keep its boxes; a notice on few pages of a large site goes."""
+    copy = "<body><script>view(%d)</script><div><p>An article</p><ul><li>One</li></ul></div></body>"
+    pages = [(k, "http://copies.example/", copy % k) for k in range(8)]
+    notice = "<div class='x'><p>Please note</p></div>"
+    table = "<table><tr><th>Name<th>Size</tr><tr><td>%d</table>"
+    for k in range(10, 60):
+        box = notice if k < 16 else ""
+        body = f"<body>{box}<div><h2>Results</h2></div><p>Story {k}</p>{table % k}</body>"
+        pages.append((k, "http://large.example/", body))
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.main_text for r in extract_main_text(df).collect()}
+    assert {got[k] for k in range(8)} == {"An article\nOne"}
+    for k in range(10, 60):
+        assert got[k] == f"Results\nStory {k}\nName\nSize\n{k}"
