@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 
@@ -27,7 +28,8 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL,
 )
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
+# Read one after the other, so neither `data-id` nor text within quotes counts as `id`.
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 _SPACE = re.compile(r"\s+")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe xmp".split())
@@ -48,28 +50,55 @@ _SECTION_HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # A start tag on the left ends an open element on the right.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
-_WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
-_NOT_TEXT = frozenset(
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_FURNITURE = frozenset(
     "ad ads advert advertisement adverts advertising banner sponsor sponsored promo promotion"
-    " cookie cookies consent gdpr notice notices alert popup modal overlay sidebar menu nav navbar"
-    " navigation breadcrumb breadcrumbs comment comments reply replies disqus share sharing social"
-    " related newsletter subscribe signup login search footer complementary contentinfo"
-    " dialog toolbar widget skip pagination".split()
+    " cookie cookies consent gdpr popup modal overlay sidebar menu nav navbar navigation"
+    " breadcrumb breadcrumbs comments replies disqus share sharing social related newsletter"
+    " subscribe signup login footer complementary contentinfo dialog toolbar widget skip"
+    " pagination".split()
 )
+# In an article these name parts of it, such as a boxed notice.
+_OUTSIDE_FURNITURE = _FURNITURE | set("header notice notices alert search comment reply".split())
+# Words that a name of page furniture may have besides: "related-posts", but not "related-work".
+_COMPANIONS = frozenset(
+    "area article articles bar block bottom box boxes button buttons container form group icon"
+    " icons inner item items left link links list main media notice outer page panel post posts"
+    " primary right secondary section site slot stories top unit wrap wrapper".split()
+)
+
+
+@lru_cache(10_000)
+def _is_furniture(name: str, outside: bool) -> bool:
+    """Whether a class, role or id as a whole names page furniture."""
+    words = {word.lower() for word in _WORDS.findall(name)}
+    furniture = _OUTSIDE_FURNITURE if outside else _FURNITURE
+    return bool(words & furniture) and words <= furniture | _COMPANIONS
+
+
+def _named(attributes: str) -> dict[str, list[str]]:
+    """The values of class, role and id, split at white space."""
+    found = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "role", "id"):
+            found.setdefault(name.lower(), value.strip("\"'").split())
+    return found
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_boilerplate(tag: str, named: dict[str, list[str]], in_article: bool) -> bool:
     if tag in _SKIPPED:
         return True
     if tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    if not named or tag in ("html", "body", "article", "main"):
         return False
-    for value in _NAMED.findall(attributes):
-        words = {word.lower() for word in _WORDS.findall(value)}
-        if words & _NOT_TEXT or ("header" in words and not in_article):
-            return True
-    return False
+    names = named.get("class", []) + named.get("role", [])
+    box = tag in _CONTAINERS
+    # Ids of headings, text and sections are often made from a heading's words.
+    if box and tag not in ("section", "hgroup") and "section" not in names:
+        names = names + named.get("id", [])
+    outside = not in_article and (box or tag == "li")
+    return any(_is_furniture(name, outside) for name in names)
 
 
 def _hash(markup: str) -> int:
@@ -146,8 +175,9 @@ class Page:
         if tag in _VOID or attributes.endswith("/") and tag not in _BLOCKS:
             return
         _, _, _, skipped, article = self._open[-1]
-        skipped = skipped or _is_boilerplate(tag, attributes, article)
-        article = article or tag in ("article", "main") or 'role="main"' in attributes
+        named = _named(attributes) if attributes else {}
+        skipped = skipped or _is_boilerplate(tag, named, article)
+        article = article or tag in ("article", "main") or "main" in named.get("role", ())
         place = -1
         if tag in _BOXES:
             place = len(self.subtrees)

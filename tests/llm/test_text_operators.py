@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spclens.llm import jobs
 from spclens.llm.archives import read_archives, stored_members, write_archives
 from spclens.llm.decontamination import find_benchmark_passages
-from spclens.llm.extraction import extract_main_text
+from spclens.llm.extraction import Page, extract_main_text
 from spclens.llm.fingerprints import compare_with_edits, fit_digester
 from spclens.llm.language import UNKNOWN, fit_languages
 from spclens.llm.mixing import mix_sources, mixed
@@ -173,3 +173,20 @@ def test_site_templates(spark):
     assert {got[k] for k in range(8)} == {"An article\nOne"}
     for k in range(10, 60):
         assert got[k] == f"Results\nStory {k}\nName\nSize\n{k}"
+
+
+def test_names_of_article_text_and_page_furniture():
+    kept = [
+        '<h2 id="related-work">1</h2>', '<section id="search"><p>2</p></section>',
+        '<p class="share-price">3</p>', '<div data-id="ad-7">4</div>',
+        '<p title="a class=ad">5</p>', '<div class="notice">6</div>',
+        '<div id="social" class="section level2">7</div>', '<pre><i class="comment">8</i></pre>',
+    ]
+    dropped = [
+        '<div class="related-posts">a</div>', '<div class="x ad-7">b</div>', "<p class=ads>c</p>",
+        '<div id="comments">d</div>', '<div role="navigation">e</div>', '<div class="shareButtons">f</div>',
+    ]
+    body = "".join(kept + dropped)
+    assert Page(f"<main>{body}</main>").text().split() == list("12345678")
+    # Without a marked article, a notice may be the site's.
+    assert Page(f"<body>{body}</body>").text().split() == list("1234578")
