@@ -97,7 +97,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record after a round trip through packaged web archives."""
     archives = new_work_folder(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), archives)
-    return read_archives(spark, archives).drop("url", "payload")
+    return read_archives(spark, archives).drop("url", "payload", "record_id", "refers_to_id")
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Classifiers, search, mixing, digests, archives and pages on made-up rows."""
 
+import gzip
 import hashlib
 import io
+import json
 import os
 import zipfile
 from collections import Counter
@@ -128,6 +130,54 @@ def test_archive_round_trip(spark, tmp_path):
     assert bytes(got[3].payload) == long.encode()
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """Several WARC files a package, text ids, and a revisit of another package's record."""
+
+    # The records are made up for this test.
+    def record(kind, number, block, *more):
+        lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", *more]
+        lines += ["Content-Type: application/http", f"Content-Length: {len(block)}"]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    def package(name, index, **files):
+        with zipfile.ZipFile(tmp_path / name, "w") as out:
+            lines = []
+            for file, data in files.items():
+                out.writestr(f"archive/{file}.warc", data)
+                place = {"offset": "0", "length": str(len(data)), "filename": f"{file}.warc"}
+                lines.append(f"com,example)/ 2024 {json.dumps(place)}\n")
+            out.writestr(f"indexes/{index}", "".join(lines), zipfile.ZIP_DEFLATED)
+
+    head = b"HTTP/1.1 200 OK\r\n"
+    digest = f"WARC-Payload-Digest: sha256:{hashlib.sha256(b'hello').hexdigest()}"
+    chunks = head + b"Transfer-Encoding: chunked\r\n\r\n2\r\nhe\r\n3\r\nllo\r\n0\r\n\r\n"
+    one = gzip.compress(record("response", "a", chunks, digest))
+    package("1.wacz", "index.cdx", one=one, two=record("response", "b", head + b"\r\nx"))
+    package("2.wacz", "index.cdxj", three=record("revisit", "c", head + b"\r\n", digest))
+    sha1 = {text: hashlib.sha1(text).hexdigest() for text in (b"hello", b"x")}
+    for open_above in (10**6, 0):
+        rows = read_archives(spark, str(tmp_path), open_above).collect()
+        got = {r.record_id: (r.payload and bytes(r.payload), r.payload_bytes, r.payload_digest) for r in rows}
+        assert len(rows) == 3 and got == {
+            "urn:uuid:a": (b"hello", 5, sha1[b"hello"]),
+            "urn:uuid:b": (b"x", 1, sha1[b"x"]),
+            "urn:uuid:c": (None, 5, sha1[b"hello"]),
+        }
+
+
+def test_archives_over_4_gb(spark, tmp_path):
+    """The members stand behind a hole of 5 GB, which takes no disk."""
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 4\r\n\r\npage\r\n\r\n"
+    with open(tmp_path / "large.wacz", "wb") as file:
+        file.seek(5_000_000_000)
+        with zipfile.ZipFile(file, "w") as out:
+            out.writestr("archive/a.warc", record)
+            place = {"offset": 0, "length": len(record), "filename": "a.warc"}
+            out.writestr("indexes/index.cdxj", f"a 2024 {json.dumps(place)}\n")
+    (row,) = read_archives(spark, str(tmp_path)).collect()
+    assert bytes(row.payload) == b"page"
+
+
 def test_zip64_directories():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as package:
