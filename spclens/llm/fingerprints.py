@@ -2,9 +2,10 @@
 
 Each window of bytes has a class, the number of equal byte pairs in it, which fixes its
 collision entropy. The rarer a class is in the corpus, the lower its windows rank. Where a
-window ranks lowest of all its neighbours, it is a feature of the text. Features go into a
-chain of small Bloom filters; texts are alike as far as their filters share more bits than
-chance would give.
+window ranks lowest of all its neighbours, it is a feature of the text. Short texts have few
+such windows or none, so all their small windows are features too. Features go into a chain
+of small Bloom filters for each kind; texts are alike as far as their filters of one kind
+share more bits than chance would give.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ WINDOW = 32
 NEIGHBOURS = 64
 LEAST_WINS = 16
 SHORT_WINDOW = 6
+# Texts of fewer bytes have features of both kinds, so they compare with shorter and longer ones.
+SHORT_TEXT = 4 * (WINDOW + NEIGHBOURS)
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 CLASSES = WINDOW * (WINDOW - 1) // 2 + 1
@@ -52,7 +55,8 @@ class Digester:
     ranks: np.ndarray
 
     def _features(self, buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all texts' features in text order, and the text of each."""
+        """Hashes of all texts' features in text order, and the group of each: twice the
+        text's number, plus one for small windows."""
         reach = WINDOW + NEIGHBOURS - 1
         names = arrays.byte_hash(buf)
         values = self.ranks[window_classes(buf)] | (names.windows(WINDOW) >> np.uint64(10))
@@ -66,32 +70,35 @@ class Digester:
         heads = np.flatnonzero(np.append(True, (np.diff(least) != 0) | (np.diff(row) != 0))[: len(at)])
         wins = np.diff(np.append(heads, len(at)))
         heads = heads[(wins >= LEAST_WINS) | (np.diff(offsets)[row[heads]] < reach + LEAST_WINS)]
-        # Texts too short for neighbours: all their small windows, or all bytes.
+        # Short texts: all their small windows, or all bytes.
         sizes = np.diff(offsets)
-        small = np.flatnonzero((sizes > 0) & (sizes < reach))
+        small = np.flatnonzero((sizes > 0) & (sizes < SHORT_TEXT))
         count = np.maximum(1, sizes[small] - SHORT_WINDOW + 1)
         short_row = np.repeat(small, count)
         start = offsets[short_row] + np.arange(len(short_row)) - np.repeat(np.cumsum(count) - count, count)
         ends = np.minimum(start + SHORT_WINDOW, offsets[short_row + 1])
-        rows = np.concatenate([row[heads], short_row])
+        rows = np.concatenate([2 * row[heads], 2 * short_row + 1])
         features = np.concatenate([arrays.mix(least[heads]), names.of(start, ends)])
         order = np.argsort(rows, kind="stable")
         return features[order], rows[order]
 
     def digest_block(self, buf: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The filters of each text, as rows of packed bits."""
-        features, row = self._features(buf, offsets)
-        texts = len(offsets) - 1
-        count = np.bincount(row, minlength=texts)
+        features, group = self._features(buf, offsets)
+        groups = 2 * (len(offsets) - 1)
+        count = np.bincount(group, minlength=groups)
         filters = -(-count // FILTER_FEATURES)
         first = np.cumsum(filters) - filters
-        place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        target = first[row] + place // FILTER_FEATURES
+        place = np.arange(len(group)) - np.repeat(np.cumsum(count) - count, count)
+        target = first[group] + place // FILTER_FEATURES
         bits = np.zeros((filters.sum(), FILTER_BITS), bool)
         for k in range(5):
             bits[target, (features >> np.uint64(11 * k)) & np.uint64(FILTER_BITS - 1)] = True
+        # The first bit tells the kind.
+        bits[:, 0] = np.repeat(np.arange(groups) % 2 == 1, filters)
         packed = np.packbits(bits, axis=1)
-        return [packed[a : a + n] for a, n in zip(first, filters, strict=True)]
+        sizes = filters.reshape(-1, 2).sum(axis=1)
+        return [packed[a : a + n] for a, n in zip(first[::2], sizes, strict=True)]
 
     def digests(self, texts: pa.Array) -> list[np.ndarray]:
         return [x for _, _, buf, offsets in arrays.blocks(texts) for x in self.digest_block(buf, offsets)]
@@ -110,9 +117,23 @@ def as_string(digest: np.ndarray) -> str:
     return base64.b64encode(digest.tobytes()).decode()
 
 
+def _of_kind(digest: np.ndarray, small: bool) -> np.ndarray:
+    """The filters of small or of selected windows, without the bit that tells the kind."""
+    found = digest[(digest[:, 0] >= 128) == small]
+    found[:, 0] &= 127
+    return found
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Overlap of two digests from 0 to 1: each filter of the shorter chain against its best
-    match in the other, less the overlap of random filters. Two empty digests are equal."""
+    match in the other, less the overlap of random filters. Two empty digests are equal.
+
+    Digests are compared by small windows if both have them, else by selected ones."""
+    if len(a) and len(b):
+        small = bool((a[:, 0] >= 128).any() and (b[:, 0] >= 128).any())
+        a, b = _of_kind(a, small), _of_kind(b, small)
+        if not len(a) or not len(b):
+            return 0.0
     if len(a) > len(b) or len(a) == len(b) and a.tobytes() > b.tobytes():
         a, b = b, a
     if not len(a):

@@ -8,6 +8,7 @@ import os
 import zipfile
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from spclens.llm import jobs
 from spclens.llm.archives import read_archives, stored_members, write_archives
 from spclens.llm.decontamination import find_benchmark_passages
 from spclens.llm.extraction import Page, extract_main_text
-from spclens.llm.fingerprints import compare_with_edits, fit_digester
+from spclens.llm.fingerprints import CLASSES, Digester, compare_with_edits, fit_digester, likeness
 from spclens.llm.language import UNKNOWN, fit_languages
 from spclens.llm.mixing import mix_sources, mixed
 from spclens.llm.quality import fit_quality
@@ -110,6 +111,16 @@ def test_digests_follow_edits(spark):
     assert one.tobytes() == two.tobytes() and not len(none)
 
 
+def test_digests_of_short_and_longer_texts():
+    digester = Digester(np.arange(CLASSES, dtype=np.uint64) << np.uint64(54))
+    text = "".join(hashlib.sha256(bytes([k])).hexdigest() for k in range(20))
+    sizes = (94, 95, 300, 383, 384)
+    digests = digester.digests(pa.array([*(text[:n] for n in sizes), text[600:700]]))
+    alike = [likeness(a, b) for a, b in zip(digests, digests[1:], strict=False)]
+    assert min(alike[:4]) > 0.8 and likeness(digests[0], digests[2]) > 0.8
+    assert likeness(digests[0], digests[5]) < 0.2
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "é" * 600
     rows = [(1, "http://a/1", long), (2, None, long), (3, "u", long), (4, "u", "x"), (5, "u", "x"), (6, "u", None)]
