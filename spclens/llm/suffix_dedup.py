@@ -1,11 +1,10 @@
-"""Removing byte strings that repeat, by distributed prefix doubling.
+"""Removing byte strings that repeat, by ranking hashed strings in ever smaller groups.
 
-Suffixes are ordered by rank pairs: the rank of a position's next bytes and the rank of
-the bytes at a growing offset from it. Spark sorts the pairs; positions whose pair is
-unique are settled and leave, the others are ranked anew over longer strings until these
-are as long as the threshold.
+Spark sorts rank pairs: a hash of bytes that a group of neighbouring positions shares, and a
+hash of all bytes that their strings span. Groups whose rank is unique are settled and leave,
+as do those whose pair stands earlier; the others are split and ranked anew.
 
-Ranking every byte would shuffle many times the corpus. The first rounds therefore rank
+Ranking every byte would shuffle many times the corpus. The first round therefore ranks
 sampled positions only: the minimisers of all threshold-long strings. Equal strings hold
 the same minimiser at the same place, so a string whose minimiser is unique is unique.
 Where two occurrences of a minimiser have surroundings that differ, which is at the ends
