@@ -118,6 +118,24 @@ class DashboardSettings:
     pick: str = "last_row"  # "last_row" (last tool's newest row) or "latest"
 
 
+@dataclass(frozen=True)
+class RouteFilter:
+    """One column condition on a route table: (column, op, value)."""
+
+    column: str
+    op: str
+    value: object = field(default=None)
+
+
+@dataclass(frozen=True)
+class PageRequest:
+    """What the viewer of a dashboard page chose; without `as_of` the page shows now."""
+
+    as_of: datetime | None = None
+    settings: DashboardSettings = DashboardSettings()
+    conditions: tuple[RouteFilter, ...] = ()
+
+
 SITE_AS_OF = datetime(2027, 1, 1, 6, 0, 0)
 
 SITE_MEASUREMENT_SCOPE = MeasurementScope(
@@ -133,12 +151,3 @@ SITE_ROUTE_SCOPE = RouteScope(
     lot_patterns=("MNT%", "BRC%"),
     recipe_patterns=("C-%", "ZC-%", "Flex/C-%", "Flex/ZC-%", "RAD%"),
 )
-
-
-@dataclass(frozen=True)
-class RouteFilter:
-    """One column condition on a route table: (column, op, value)."""
-
-    column: str
-    op: str
-    value: object = field(default=None)

@@ -103,7 +103,7 @@ def chart_routes(routes: DataFrame, measurements: DataFrame, config: DataFrame)
     )
 
 
-_COMPARISONS = {
+COMPARISONS = {
     "=": lambda c, v: c == v,
     "!=": lambda c, v: c != v,
     "<": lambda c, v: c < v,
@@ -125,7 +125,7 @@ def filter_routes(routes: DataFrame, conditions: Iterable[RouteFilter]) -> DataF
     """
     out = routes
     for cond in conditions:
-        if cond.op not in _COMPARISONS:
+        if cond.op not in COMPARISONS:
             raise ValueError(f"unknown operator {cond.op!r}")
-        out = out.where(_COMPARISONS[cond.op](F.col(cond.column), cond.value))
+        out = out.where(COMPARISONS[cond.op](F.col(cond.column), cond.value))
     return out

@@ -60,20 +60,22 @@ def row_order_struct() -> Column:
 
 
 def session_scope(
-    entity: DataFrame, lot: DataFrame, session: DataFrame, scope: MeasurementScope
+    entity: DataFrame, lot: DataFrame, session: DataFrame, scope: MeasurementScope,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Entity rows x lot rows of the monitor sessions in scope.
 
     The session must match the entity's spcs_id and its exact collection time.
     Filters: tool pattern, rolling look-back on the entity time, monitor-name
-    patterns, operation list. Nulls fail every filter.
+    patterns, operation list. Nulls fail every filter. `keep` names extra session
+    columns to carry along.
     """
     tools = entity.where(
         like_any(F.col("entity"), scope.tool_patterns)
         & rolling_lookback(F.col("data_collection_time"), scope.as_of, scope.lookback_days)
     ).select("spcs_id", "entity", "data_collection_time")
     sessions = session.where(like_any(F.col("monitor_set_name"), scope.monitor_patterns)).select(
-        "spcs_id", "data_collection_time", "monitor_set_name", "violation_flag"
+        "spcs_id", "data_collection_time", "monitor_set_name", "violation_flag", *keep
     )
     lots = lot.where(in_list(F.col("operation"), scope.operations)).select(
         "spcs_id", "lot", "operation", "route",
@@ -84,7 +86,7 @@ def session_scope(
         .join(lots, "spcs_id", "inner")
         .select(
             "spcs_id", "entity", "data_collection_time", "monitor_set_name", "violation_flag",
-            "lot", "operation", "route", "lot_collection_time",
+            "lot", "operation", "route", "lot_collection_time", *keep,
         )
     )
 
@@ -141,13 +143,16 @@ def chart_point_readings(
 
 
 def measurement_rows(
-    tables: Mapping[str, DataFrame], scope: MeasurementScope, keep_time: bool = False
+    tables: Mapping[str, DataFrame], scope: MeasurementScope, keep_time: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Measurement table rows before the plot time is spread.
 
     With `keep_time`, `_collected` has the collection time with its fraction of a second.
+    `keep` names extra session columns to carry along.
     """
-    scoped = session_scope(tables["spc_entity"], tables["spc_lot"], tables["spc_session"], scope)
+    scoped = session_scope(tables["spc_entity"], tables["spc_lot"], tables["spc_session"], scope,
+                           keep)
     sets = tables["spc_measurement_set"].select(
         "spcs_id", "measurement_set_name", "parameter_class"
     )
@@ -192,6 +197,7 @@ def measurement_rows(
         extract_tag(F.col("spc_chart_category")).alias("resist"),
         validity_flag(F.col("valid_flag"), F.col("standard_flag")).alias("valid"),
         *([F.col("data_collection_time").alias("_collected")] if keep_time else []),
+        *keep,
     )
 
 
@@ -239,17 +245,11 @@ def measurement_table(
     return spread_plot_time(rows, skew_safe=skew_safe_spread).select(*MEASUREMENT_COLUMNS)
 
 
-def out_of_control_points(
-    tables: Mapping[str, DataFrame], scope: MeasurementScope
-) -> DataFrame:
-    """Valid chart points in the look-back whose zone is 4 or -4, with the measured tool.
+def points_with_tools(tables: Mapping[str, DataFrame], tools: DataFrame) -> DataFrame:
+    """Valid chart points with their zone and the tool measured, from entity rows `tools`.
 
-    Only the time window applies (no monitor, operation or tool filter), and
-    no lot or reading is joined, so each entity row gives one row per point.
+    No lot or reading is joined, so each entity row gives one row per point.
     """
-    tools = tables["spc_entity"].where(
-        rolling_lookback(F.col("data_collection_time"), scope.as_of, scope.lookback_days)
-    )
     sessions = tables["spc_session"].select("spcs_id", "data_collection_time")
     sets = tables["spc_measurement_set"].select("spcs_id", "measurement_set_name")
     points = tables["spc_chart_point"].where(
@@ -264,8 +264,21 @@ def out_of_control_points(
     zone = control_zone(
         F.col("value"), F.col("centerline"), F.col("lo_control_lmt"), F.col("up_control_lmt")
     )
+    return joined.withColumn("zone", zone)
+
+
+def out_of_control_points(
+    tables: Mapping[str, DataFrame], scope: MeasurementScope
+) -> DataFrame:
+    """Valid chart points in the look-back whose zone is 4 or -4, with the measured tool.
+
+    Only the time window applies (no monitor, operation or tool filter).
+    """
+    tools = tables["spc_entity"].where(
+        rolling_lookback(F.col("data_collection_time"), scope.as_of, scope.lookback_days)
+    )
     return (
-        joined.withColumn("zone", zone)
+        points_with_tools(tables, tools)
         .where(is_out_of_control(F.col("zone")))
         .select(
             "spcs_id", "entity", "data_collection_time",

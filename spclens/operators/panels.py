@@ -161,7 +161,7 @@ CHART_POINT_COLUMNS: tuple[str, ...] = (
 BROADCAST_PANELS = 10_000
 
 
-def _panel_layout(measurements: DataFrame, settings: DashboardSettings) -> DataFrame:
+def panel_layout(measurements: DataFrame, settings: DashboardSettings) -> DataFrame:
     """Per panel its place, title and guides, from one aggregate over all rows.
 
     Rows without a chart or subset, or hidden by the validity setting, still count for
@@ -197,7 +197,7 @@ def chart_points(
     The points are joined once, to a table with one row per panel. That table is built
     when this is called, so that its size is known.
     """
-    panels = materialize(_panel_layout(measurements, settings))
+    panels = materialize(panel_layout(measurements, settings))
     if panels.count() <= BROADCAST_PANELS:
         panels = F.broadcast(panels)
     return (

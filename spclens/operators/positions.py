@@ -23,7 +23,7 @@ column, which turns an as-of join into an equi-join on ranks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,6 +130,39 @@ def ordered_running_sum(
     return joined.withColumn(name, total.cast("long")).select(*df.columns, name)
 
 
+def ordered_earlier_max(
+    df: DataFrame,
+    order: Sequence[Column],
+    values: Mapping[str, Column],
+    partition_by: Sequence[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add a column per entry of `values`: its largest value over the group's earlier rows.
+
+    Null where no earlier row of the group has a value. With a time as the value this is
+    the latest earlier row that meets a condition. Same range technique as
+    `ordered_positions`: a range looks at its own rows and at one row per earlier range.
+    """
+    groups = list(partition_by)
+    inputs = {f"_pos_v{i}": value for i, value in enumerate(values.values())}
+    ranged = _ranged(df.withColumns(inputs), order, groups, num_partitions)
+    before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy(_PID, *groups).agg(*[F.max(v).alias(v) for v in inputs])
+    carried = per_range.select(
+        F.col(_PID).alias("_pos_spid"),
+        *[F.col(c).alias(f"_pos_g{i}") for i, c in enumerate(groups)],
+        *[F.max(v).over(before).alias(f"{v}_carried") for v in inputs],
+    )
+    inside = Window.partitionBy(_PID, *groups).orderBy(_LOCAL).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = ranged.withColumns({f"{v}_local": F.max(v).over(inside) for v in inputs})
+    joined = _attach(local, carried, groups)
+    found = [F.greatest(f"{v}_local", f"{v}_carried").alias(name)
+             for v, name in zip(inputs, values, strict=True)]
+    return joined.select(*df.columns, *found)
+
+
 def first_seen_order(df: DataFrame, col: str, order_struct: Column, name: str) -> DataFrame:
     """Distinct non-null values of `col`, numbered 1..k by the earliest row they occur in.
 

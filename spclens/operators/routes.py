@@ -7,12 +7,10 @@ and first four chill chambers in numbered slots. Visit order is start_time,
 end_time, chamber, state ascending with nulls first; repeated visits count
 each time.
 
-Folding is one hash aggregate whose every function combines map-side (min or
-max of a visit struct, conditional counts), so a run key with very many
-visits is pre-aggregated before the shuffle. The numbered slots come from a
-row_number window limited to rank <= 4; Spark applies that limit inside each
-map task before the shuffle (WindowGroupLimit), so at most four visits per
-run key, stage and map task cross the network.
+The visits are shuffled once by run key. A window over that key counts each visit's
+place among the bake or chill visits, and the fold that follows needs no shuffle of its
+own. A fold without slots has no window: its functions combine map-side, so only one row
+per run key and map task is moved.
 """
 
 from __future__ import annotations
@@ -116,12 +114,16 @@ def fold_runs(
     """
     keys = (*extra_keys, *RUN_KEY)
     keyed = keyed_visits(visits)
-    # Slots take the first visits of a stage; the rank is added to the visits themselves,
-    # so that they are joined and read once.
-    rank = F.lit(None).cast("int")
+    # Slots take the first visits of a stage. Their rank counts over the run key alone, the
+    # key of the fold, so both work on the same partitions.
+    rank = F.lit(None).cast("long")
     if with_slots:
-        per_stage = Window.partitionBy(*keys, "stage").orderBy(*visit_order())
-        rank = F.row_number().over(per_stage)
+        so_far = Window.partitionBy(*keys).orderBy(*visit_order()).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        for stage in ("bake", "chill"):
+            is_stage = F.col("stage") == stage
+            rank = F.when(is_stage, F.count(F.when(is_stage, F.lit(1))).over(so_far)).otherwise(rank)
     rows = keyed.withColumn("_slot_rank", rank)
     rows = rows.select(*keys, visit_struct().alias("_visit"), "stage", "_slot_rank")
 

@@ -8,6 +8,8 @@ before the shuffle. Top-k reports sort only the aggregated result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -236,16 +238,12 @@ def out_of_control_by_tool_day(points: DataFrame) -> DataFrame:
     )
 
 
-EXCURSION_COLUMNS: tuple[str, ...] = (
-    "spcs_id", "chart_point_seq", "measurement_id", "lot", "raw_wafer3", "measured_entity",
-    "entity_data_collect_date", "zone", "run_entity", "intro_date", "opn", "slot", "rcp",
-    "cot", "adh", "bake1", "chill1",
-)
-_RUN_FIELDS = ("run_entity", "intro_date", "opn", "slot", "rcp", "cot", "adh", "bake1", "chill1")
-
+def with_latest_run(readings: DataFrame, routes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each reading row with the latest earlier run of its wafer, as a struct `run` of `fields`.
 
-def excursion_route_links(measurements: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each out-of-control valid reading with the latest earlier run of the same wafer.
+    A reading names its wafer by `lot` and `raw_wafer3` and has the time
+    `entity_data_collect_date`; its other columns are carried along. `run` is null where
+    the wafer has no run by then, or is not named in full.
 
     An as-of join by rank arithmetic, without pairing readings with runs:
     readings and runs of a wafer (lot, waf3) are merged into one order (time;
@@ -253,72 +251,54 @@ def excursion_route_links(measurements: DataFrame, routes: DataFrame) -> DataFra
     nulls first, slot, rcp), and a skew-safe running count of runs is taken
     over it. A run's count is its rank among the wafer's runs; a reading's
     count k is the number of runs not later than it, so its run is the one of
-    rank k, found by an equi-join on (lot, waf3, k) with unique keys. Readings
-    without lot or short wafer id, or with k = 0, keep null run columns.
+    rank k, found by an equi-join on (lot, waf3, k) with unique keys.
     """
-    readings = measurements.where(
-        (F.col("valid") == "Y") & is_out_of_control(F.col("zone"))
-    ).select(
-        "spcs_id", "chart_point_seq", "measurement_id", "lot", "raw_wafer3",
-        F.col("entity").alias("measured_entity"), "entity_data_collect_date", "zone",
-    )
-    run = F.struct(
-        F.col("entity").alias("run_entity"), "intro_date", "opn", "slot", "rcp", "cot", "adh",
-        "bake1", "chill1",
-    )
-    run_type = routes.select(run.alias("r")).schema["r"].dataType
-    reading_cols = [c for c, _ in _reading_types()]
+    reading, run = F.struct(*readings.columns), F.struct(*fields)
+    reading_type = readings.select(reading.alias("x")).schema["x"].dataType
+    run_type = routes.select(run.alias("x")).schema["x"].dataType
+    tie_break = ("entity", "opn", "slot", "rcp")
     runs = routes.where(F.col("lot").isNotNull() & F.col("waf3").isNotNull()).select(
-        "lot", F.col("waf3").alias("_wafer"),
-        parse_timestamp(F.col("intro_date")).alias("_t"), F.lit(0).alias("_kind"),
-        F.col("entity").alias("_e"), F.col("opn").alias("_o"), F.col("slot").alias("_s"),
-        F.col("rcp").alias("_r"), run.alias("_run"),
-        *[F.lit(None).cast(t).alias(c) for c, t in _reading_types()],
+        F.col("lot").alias("_lot"), F.col("waf3").alias("_wafer"),
+        parse_timestamp(F.col("intro_date")).alias("_t"), F.struct(*tie_break).alias("_tie"),
+        run.alias("run"), F.lit(None).cast(reading_type).alias("_reading"),
     )
-    matchable = readings.where(F.col("lot").isNotNull() & F.col("raw_wafer3").isNotNull())
-    arriving = matchable.select(
-        "lot", F.col("raw_wafer3").alias("_wafer"),
-        F.col("entity_data_collect_date").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("string").alias("_e"), F.lit(None).cast("string").alias("_o"),
-        F.lit(None).cast("int").alias("_s"), F.lit(None).cast("string").alias("_r"),
-        F.lit(None).cast(run_type).alias("_run"),
-        *reading_cols,
+    named = F.col("lot").isNotNull() & F.col("raw_wafer3").isNotNull()
+    arriving = readings.where(named).select(
+        F.col("lot").alias("_lot"), F.col("raw_wafer3").alias("_wafer"),
+        F.col("entity_data_collect_date").alias("_t"),
+        F.lit(None).cast(runs.schema["_tie"].dataType).alias("_tie"),
+        F.lit(None).cast(run_type).alias("run"), reading.alias("_reading"),
     )
+    is_run = F.col("_reading").isNull()
     order = [
-        F.col("_t").asc_nulls_first(), F.col("_kind").asc(), F.col("_e").asc_nulls_first(),
-        F.col("_o").asc_nulls_first(), F.col("_s").asc_nulls_first(),
-        F.col("_r").asc_nulls_first(),
+        F.col("_t").asc_nulls_first(), is_run.desc(),
+        *[F.col(f"_tie.{c}").asc_nulls_first() for c in tie_break],
     ]
     counted = ordered_running_sum(
-        runs.unionByName(arriving), order, F.when(F.col("_kind") == 0, 1).otherwise(0),
-        partition_by=("lot", "_wafer"), name="_k",
-    )
-    ranked_runs = counted.where(F.col("_kind") == 0).select(
-        F.col("lot").alias("_rl"), F.col("_wafer").alias("_rw"), F.col("_k").alias("_rk"),
-        F.col("_run").alias("_picked"),
-    )
-    waiting = counted.where(F.col("_kind") == 1).select("lot", "_wafer", "_k", *reading_cols)
-    cond = (
-        (waiting["lot"] == ranked_runs["_rl"]) & (waiting["_wafer"] == ranked_runs["_rw"])
-        & (waiting["_k"] == ranked_runs["_rk"])
-    )
-    matched = waiting.join(ranked_runs, cond, "left").select(
-        "lot", *reading_cols, *[F.col(f"_picked.{f}").alias(f) for f in _RUN_FIELDS],
+        runs.unionByName(arriving), order, F.when(is_run, 1).otherwise(0),
+        partition_by=("_lot", "_wafer"), name="_k",
     )
-    unmatched = readings.where(F.col("lot").isNull() | F.col("raw_wafer3").isNull()).select(
-        "lot", *reading_cols,
-        *[F.lit(None).cast(routes.schema[_src(f)].dataType).alias(f) for f in _RUN_FIELDS],
-    )
-    return matched.unionByName(unmatched).select(*EXCURSION_COLUMNS)
-
+    ranked_runs = counted.where(is_run).select("_lot", "_wafer", "_k", "run")
+    waiting = counted.where(~is_run).select("_lot", "_wafer", "_k", "_reading")
+    matched = waiting.join(ranked_runs, ["_lot", "_wafer", "_k"], "left")
+    unnamed = readings.where(~named).withColumn("run", F.lit(None).cast(run_type))
+    return matched.select("_reading.*", "run").unionByName(unnamed)
 
-def _src(field: str) -> str:
-    return "entity" if field == "run_entity" else field
 
+def excursion_route_links(measurements: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each out-of-control valid reading with the latest earlier run of the same wafer.
 
-def _reading_types() -> list[tuple[str, str]]:
-    return [
-        ("spcs_id", "bigint"), ("chart_point_seq", "bigint"), ("measurement_id", "bigint"),
-        ("raw_wafer3", "string"), ("measured_entity", "string"),
-        ("entity_data_collect_date", "timestamp_ntz"), ("zone", "int"),
-    ]
+    Readings without lot or short wafer id, or without an earlier run, keep null run columns.
+    """
+    readings = measurements.where(
+        (F.col("valid") == "Y") & is_out_of_control(F.col("zone"))
+    ).select(
+        "spcs_id", "chart_point_seq", "measurement_id", "lot", "raw_wafer3",
+        F.col("entity").alias("measured_entity"), "entity_data_collect_date", "zone",
+    )
+    fields = ("entity", "intro_date", "opn", "slot", "rcp", "cot", "adh", "bake1", "chill1")
+    linked = with_latest_run(readings, routes, fields)
+    return linked.select(
+        *readings.columns, F.col("run.entity").alias("run_entity"),
+        *[F.col(f"run.{c}").alias(c) for c in fields[1:]],
+    )

@@ -26,23 +26,45 @@ from spclens.config import (
     SITE_ROUTE_SCOPE,
     DashboardSettings,
     MeasurementScope,
+    PageRequest,
     RouteFilter,
     RouteScope,
 )
 from spclens.functions.text import extract_tag, strip_label
 from spclens.operators import charts as c
+from spclens.operators import checks as ck
 from spclens.operators import measurements as m
+from spclens.operators import pages as pg
 from spclens.operators import panels as p
 from spclens.operators import quality as q
 from spclens.operators import reviews as rv
 from spclens.operators import routes as r
 from spclens.operators import stats as st
+from spclens.operators.effects import chamber_effects as fit_chamber_effects
+from spclens.operators.limits import proposed_control_limits as propose_control_limits
 from spclens.operators.positions import ordered_positions
+from spclens.operators.replay import dashboard_replay as replay_dashboard
 from spclens.plans.refresh import refresh_dashboard
 from spclens.session import materialize, new_work_folder
 from spclens.sources.read import read_source, read_sources
 from spclens.sources.schemas import ALL_SOURCES, HISTORY_SOURCES, MEASUREMENT_SOURCES
 
+# A route list narrowed to one tool's lower slots in ten days of December.
+SAMPLE_ROUTE_FILTER = (
+    RouteFilter("entity", "=", "TCA401"),
+    RouteFilter("intro_date", "startswith", "2026-12-1"),
+    RouteFilter("chill1", "contains", "CPL"),
+    RouteFilter("bake3", "is_null"),
+    RouteFilter("slot", ">=", 5),
+)
+
+# A page as asked for on 20 December: all rows, and the routes of one tool's lower slots.
+SAMPLE_PAGE = PageRequest(
+    as_of=datetime(2026, 12, 20, 6),
+    settings=DashboardSettings(only_valid=False),
+    conditions=(RouteFilter("entity", "=", "TCA401"), RouteFilter("slot", ">=", 5)),
+)
+
 
 def _measurement_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return read_sources(spark, source_dir, MEASUREMENT_SOURCES)
@@ -84,10 +106,12 @@ def _point_sources(spark: SparkSession, source_dir: str, *names: str) -> dict[st
     return read_sources(spark, source_dir, names)
 
 
-def session_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+def session_scope(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Entity x lot rows of the monitor sessions in scope."""
     t = _point_sources(spark, source_dir, "spc_entity", "spc_lot", "spc_session")
-    return m.session_scope(t["spc_entity"], t["spc_lot"], t["spc_session"], SITE_MEASUREMENT_SCOPE)
+    return m.session_scope(t["spc_entity"], t["spc_lot"], t["spc_session"], scope)
 
 
 def chart_point_zones(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,9 +149,11 @@ def subset_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def plot_time_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+def plot_time_spread(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Spread index and plot time of every measurement row."""
-    rows = m.measurement_rows(_measurement_sources(spark, source_dir), SITE_MEASUREMENT_SCOPE)
+    rows = m.measurement_rows(_measurement_sources(spark, source_dir), scope)
     return m.spread_plot_time(rows, index_name="spread_index").select(
         "spcs_id", "measurement_set_name", "chart_id", "chart_point_seq", "measurement_id",
         "lot", "entity", "entity_data_collect_date", "spc_chart_subset", "foup_slot",
@@ -135,9 +161,11 @@ def plot_time_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def measurement_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def measurement_order(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Global 1-based position of every measurement row in row order."""
-    table = measurement_table(spark, source_dir)
+    table = measurement_table(spark, source_dir, scope)
     numbered = ordered_positions(table, m.row_order(), name="row_pos")
     return numbered.select(
         "row_pos", "entity", "entity_data_collect_date", "foup_slot", "spcs_id",
@@ -145,69 +173,96 @@ def measurement_order(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def chart_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+def chart_first_seen(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Distinct charts in the order they first appear."""
-    return p.chart_order(measurement_table(spark, source_dir))
+    return p.chart_order(measurement_table(spark, source_dir, scope))
 
 
-def subset_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+def subset_first_seen(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Distinct cleaned subsets in the order they first appear."""
-    return p.subset_order(measurement_table(spark, source_dir))
+    return p.subset_order(measurement_table(spark, source_dir, scope))
 
 
-def _valid_panel_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return p.panel_rows(measurement_table(spark, source_dir), only_valid=True)
+def _valid_panel_rows(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
+    return p.panel_rows(measurement_table(spark, source_dir, scope), only_valid=True)
 
 
-def panel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def panel_summary(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Per panel, the summary fields of its last row (last tool's newest row)."""
-    return p.panel_summary(_valid_panel_rows(spark, source_dir), pick="last_row")
+    return p.panel_summary(_valid_panel_rows(spark, source_dir, scope), pick="last_row")
 
 
-def panel_summary_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+def panel_summary_latest(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Per panel, the summary fields of its newest row in time."""
-    return p.panel_summary(_valid_panel_rows(spark, source_dir), pick="latest")
+    return p.panel_summary(_valid_panel_rows(spark, source_dir, scope), pick="latest")
 
 
-def panel_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+def panel_titles(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Three-line title of each panel."""
-    return p.panel_titles(panel_summary(spark, source_dir))
+    return p.panel_titles(panel_summary(spark, source_dir, scope))
 
 
-def panel_guides(spark: SparkSession, source_dir: str) -> DataFrame:
+def panel_guides(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Limit lines and y range of each panel under both scaling modes."""
-    return p.panel_guides(panel_summary(spark, source_dir))
+    return p.panel_guides(panel_summary(spark, source_dir, scope))
 
 
-def tool_series(spark: SparkSession, source_dir: str) -> DataFrame:
+def tool_series(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Each panel split into ordered (plot time, raw value) series per tool."""
-    return p.tool_series(_valid_panel_rows(spark, source_dir))
+    return p.tool_series(_valid_panel_rows(spark, source_dir, scope))
 
 
-def tool_series_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def tool_series_stats(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Points, mean, range and latest value per tool series."""
-    return p.tool_series_stats(_valid_panel_rows(spark, source_dir))
+    return p.tool_series_stats(_valid_panel_rows(spark, source_dir, scope))
 
 
-def point_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+def point_labels(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Hover label and marker of every measurement row."""
-    return p.point_labels(measurement_table(spark, source_dir))
+    return p.point_labels(measurement_table(spark, source_dir, scope))
 
 
-def _materialized_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+def _materialized_measurements(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """The measurement table, checkpointed once for jobs that read it several times."""
-    return materialize(measurement_table(spark, source_dir))
+    return materialize(measurement_table(spark, source_dir, scope))
 
 
-def chart_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Plotted points with panel data, default settings (valid only, auto scale)."""
-    return p.chart_points(_materialized_measurements(spark, source_dir), DashboardSettings())
+def chart_points(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE,
+    settings: DashboardSettings = DashboardSettings(),
+) -> DataFrame:
+    """Plotted points with panel data, by default the valid ones with the range left open."""
+    return p.chart_points(_materialized_measurements(spark, source_dir, scope), settings)
 
 
-def chart_points_all_upper(spark: SparkSession, source_dir: str) -> DataFrame:
+def chart_points_all_upper(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Plotted points with panel data, all rows and y range from the upper limit."""
     settings = DashboardSettings(only_valid=False, scale="upper_limit")
-    return p.chart_points(_materialized_measurements(spark, source_dir), settings)
+    return p.chart_points(_materialized_measurements(spark, source_dir, scope), settings)
 
 
 def panel_slice(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,19 +277,25 @@ def panel_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def raw_value_stats_by_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+def raw_value_stats_by_panel(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Count, mean, spread and range of plotted raw values per panel."""
-    return st.raw_value_stats_by_panel(measurement_table(spark, source_dir))
+    return st.raw_value_stats_by_panel(measurement_table(spark, source_dir, scope))
 
 
-def raw_value_quantiles_by_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+def raw_value_quantiles_by_panel(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Median, 90th and 99th percentile of plotted raw values per panel."""
-    return st.raw_value_quantiles_by_panel(measurement_table(spark, source_dir))
+    return st.raw_value_quantiles_by_panel(measurement_table(spark, source_dir, scope))
 
 
-def top_excursion_lots(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_excursion_lots(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """The twenty lots with most out-of-control valid points."""
-    return st.top_excursion_lots(measurement_table(spark, source_dir))
+    return st.top_excursion_lots(measurement_table(spark, source_dir, scope))
 
 
 def zone_counts_by_chart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,9 +315,11 @@ def chart_limit_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.chart_limit_usage(t["spc_chart_point"], t["spc_chart_limit"])
 
 
-def out_of_control_by_tool_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def out_of_control_by_tool_day(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Out-of-control points per measured tool and day."""
-    return st.out_of_control_by_tool_day(out_of_control_points(spark, source_dir))
+    return st.out_of_control_by_tool_day(out_of_control_points(spark, source_dir, scope))
 
 
 def session_time_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,9 +361,11 @@ def late_session_loads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- process-history side ---------------------------------------------------
 
-def visits_in_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+def visits_in_scope(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """In-scope chamber visits with run, recipe and stage attached."""
-    return _visits(spark, source_dir).select(*r.VISITS_IN_SCOPE_COLUMNS)
+    return _visits(spark, source_dir, route_scope).select(*r.VISITS_IN_SCOPE_COLUMNS)
 
 
 def recipe_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,69 +383,83 @@ def chamber_stages(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.chamber_stages(read_source(spark, source_dir, "chamber_visit"))
 
 
-def run_last_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_last_stage(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """Last chamber of each single-valued stage per wafer run."""
-    folded = r.fold_runs(_visits(spark, source_dir), with_slots=False)
+    folded = r.fold_runs(_visits(spark, source_dir, route_scope), with_slots=False)
     return folded.select(*RUN_KEY, *SINGLE_STAGES)
 
 
-def run_bake_chill_slots(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_bake_chill_slots(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """First three bake and four chill chambers per wafer run."""
-    folded = r.fold_runs(_visits(spark, source_dir), with_slots=True)
+    folded = r.fold_runs(_visits(spark, source_dir, route_scope), with_slots=True)
     return folded.select(*RUN_KEY, *BAKE_COLUMNS, *CHILL_COLUMNS)
 
 
-def run_key_collapse(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_key_collapse(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """One row per run key: first visit's state and visit count."""
-    folded = r.fold_runs(_visits(spark, source_dir), with_slots=False)
+    folded = r.fold_runs(_visits(spark, source_dir, route_scope), with_slots=False)
     return folded.select(*RUN_KEY, "state", "visit_count")
 
 
-def visit_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def visit_order(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """Position of each visit within its run key."""
-    return r.number_visits(_visits(spark, source_dir))
+    return r.number_visits(_visits(spark, source_dir, route_scope))
 
 
-def route_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_order(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """Global display position of every route row, newest first."""
-    routes = route_table(spark, source_dir)
+    routes = route_table(spark, source_dir, route_scope)
     numbered = ordered_positions(routes, r.route_order(), name="row_pos")
     return numbered.select(*RUN_KEY, "row_pos")
 
 
-def slot_overflow_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+def slot_overflow_runs(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """Wafer runs with more bake or chill visits than numbered slots."""
-    return r.slot_overflow_runs(_visits(spark, source_dir))
+    return r.slot_overflow_runs(_visits(spark, source_dir, route_scope))
 
 
-def route_signature_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_signature_counts(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """Route rows per recipe and chamber combination."""
-    return st.route_signature_counts(route_table(spark, source_dir))
+    return st.route_signature_counts(route_table(spark, source_dir, route_scope))
 
 
-def wafer_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def wafer_run_history(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """Each wafer's runs in order with the previous run's tool and chambers."""
-    return st.wafer_run_history(route_table(spark, source_dir))
+    return st.wafer_run_history(route_table(spark, source_dir, route_scope))
 
 
-def route_table_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_table_filter(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE,
+    conditions: tuple[RouteFilter, ...] = SAMPLE_ROUTE_FILTER,
+) -> DataFrame:
     """Route rows passing a user's column conditions."""
-    conditions = [
-        RouteFilter("entity", "=", "TCA401"),
-        RouteFilter("intro_date", "startswith", "2026-12-1"),
-        RouteFilter("chill1", "contains", "CPL"),
-        RouteFilter("bake3", "is_null"),
-        RouteFilter("slot", ">=", 5),
-    ]
-    return c.filter_routes(route_table(spark, source_dir), conditions)
+    return c.filter_routes(route_table(spark, source_dir, route_scope), conditions)
 
 
-def late_visit_route_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_visit_route_impact(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """Route rows that change once late-loaded visits are taken into account."""
     t = read_sources(spark, source_dir, HISTORY_SOURCES)
     late = q.visit_is_late(F.col("load_time"), F.col("start_time"), F.col("end_time"))
     flagged = t["chamber_visit"].withColumn("_on_time", ~late)
-    visits = r.visits_in_scope(flagged, t["lot_run"], t["recipe"], SITE_ROUTE_SCOPE,
+    visits = r.visits_in_scope(flagged, t["lot_run"], t["recipe"], route_scope,
                                keep=("_on_time",))
     # Both versions fold in one aggregate: every visit counts in 'all', on-time
     # visits also in 'on_time'.
@@ -437,36 +516,52 @@ def unknown_recipe_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- charts and routes together -----------------------------------------------
 
-def chart_recipe_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+def chart_recipe_lists(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Each measured chart's recipe list."""
     config = read_source(spark, source_dir, "chart_config")
-    return c.chart_recipe_lists(measurement_table(spark, source_dir), config)
+    return c.chart_recipe_lists(measurement_table(spark, source_dir, scope), config)
 
 
-def route_chart_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_chart_assignment(
+    spark: SparkSession, source_dir: str, route_scope: RouteScope = SITE_ROUTE_SCOPE
+) -> DataFrame:
     """Route rows under every chart whose recipes contain them."""
     config = read_source(spark, source_dir, "chart_config")
-    return c.route_chart_assignment(route_table(spark, source_dir), config)
+    return c.route_chart_assignment(route_table(spark, source_dir, route_scope), config)
 
 
-def measured_chart_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+def measured_chart_routes(
+    spark: SparkSession, source_dir: str,
+    scope: MeasurementScope = SITE_MEASUREMENT_SCOPE,
+    route_scope: RouteScope = SITE_ROUTE_SCOPE,
+) -> DataFrame:
     """Route-row count per configured and measured chart."""
     config = read_source(spark, source_dir, "chart_config")
-    return c.measured_chart_routes(route_table(spark, source_dir),
-                                   measurement_table(spark, source_dir), config)
+    return c.measured_chart_routes(route_table(spark, source_dir, route_scope),
+                                   measurement_table(spark, source_dir, scope), config)
 
 
-def chart_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+def chart_routes(
+    spark: SparkSession, source_dir: str,
+    scope: MeasurementScope = SITE_MEASUREMENT_SCOPE,
+    route_scope: RouteScope = SITE_ROUTE_SCOPE,
+) -> DataFrame:
     """Per configured and measured chart, its routes in display order."""
     config = read_source(spark, source_dir, "chart_config")
-    return c.chart_routes(route_table(spark, source_dir),
-                          measurement_table(spark, source_dir), config)
+    return c.chart_routes(route_table(spark, source_dir, route_scope),
+                          measurement_table(spark, source_dir, scope), config)
 
 
-def excursion_route_links(spark: SparkSession, source_dir: str) -> DataFrame:
+def excursion_route_links(
+    spark: SparkSession, source_dir: str,
+    scope: MeasurementScope = SITE_MEASUREMENT_SCOPE,
+    route_scope: RouteScope = SITE_ROUTE_SCOPE,
+) -> DataFrame:
     """Out-of-control readings with the latest earlier run of the same wafer."""
-    return st.excursion_route_links(measurement_table(spark, source_dir),
-                                    route_table(spark, source_dir))
+    return st.excursion_route_links(measurement_table(spark, source_dir, scope),
+                                    route_table(spark, source_dir, route_scope))
 
 
 def source_audit(
@@ -521,13 +616,87 @@ def limit_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
                                     t["spc_session"])
 
 
-def tool_matching_by_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+def tool_matching_by_chart(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE
+) -> DataFrame:
     """Each tool's raw values against the other tools of the same panel."""
-    return rv.tool_matching_by_chart(measurement_table(spark, source_dir))
+    return rv.tool_matching_by_chart(measurement_table(spark, source_dir, scope))
 
 
-def chamber_excursion_commonality(spark: SparkSession, source_dir: str) -> DataFrame:
+def chamber_excursion_commonality(
+    spark: SparkSession, source_dir: str,
+    scope: MeasurementScope = SITE_MEASUREMENT_SCOPE,
+    route_scope: RouteScope = SITE_ROUTE_SCOPE,
+) -> DataFrame:
     """Chambers common to the runs behind out-of-control readings, with their lift."""
-    routes = materialize(route_table(spark, source_dir))
-    links = st.excursion_route_links(measurement_table(spark, source_dir), routes)
+    routes = materialize(route_table(spark, source_dir, route_scope))
+    links = st.excursion_route_links(measurement_table(spark, source_dir, scope), routes)
     return rv.chamber_excursion_commonality(links, routes)
+
+
+def proposed_control_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New control limits for each chart from its valid history without outliers."""
+    t = _point_sources(spark, source_dir, "spc_chart_point", "spc_chart_limit")
+    return propose_control_limits(t["spc_chart_point"], t["spc_chart_limit"])
+
+
+def chamber_effects(
+    spark: SparkSession, source_dir: str,
+    scope: MeasurementScope = SITE_MEASUREMENT_SCOPE,
+    route_scope: RouteScope = SITE_ROUTE_SCOPE,
+) -> DataFrame:
+    """What each chamber adds to particle readings, the others on the route accounted for."""
+    rows = m.measurement_rows(_measurement_sources(spark, source_dir), scope)
+    return fit_chamber_effects(rows, route_table(spark, source_dir, route_scope))
+
+
+# --- particle checks over the whole history ------------------------------------
+
+_CHECK_SOURCES = ("spc_entity", "spc_session", "spc_measurement_set", "spc_chart_point", "lot_run")
+
+
+def lots_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs whose next particle check failed with no clean one in between, to be held."""
+    return ck.lots_at_risk(_point_sources(spark, source_dir, *_CHECK_SOURCES, "spc_chart_limit"))
+
+
+def excursion_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each tool stayed out of control on each chart, and what ran meanwhile."""
+    return ck.excursion_episodes(
+        _point_sources(spark, source_dir, *_CHECK_SOURCES, "spc_chart_limit")
+    )
+
+
+def monitor_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of each chart's recipes between two checks of that chart on a tool."""
+    return ck.monitor_gaps(
+        _point_sources(spark, source_dir, *_CHECK_SOURCES, "recipe", "chart_config")
+    )
+
+
+# --- the dashboard page ----------------------------------------------------------
+
+def dashboard_on_request(
+    spark: SparkSession,
+    source_dir: str,
+    output_root: str | None = None,
+    scope: MeasurementScope = SITE_MEASUREMENT_SCOPE,
+    route_scope: RouteScope = SITE_ROUTE_SCOPE,
+    request: PageRequest = SAMPLE_PAGE,
+) -> DataFrame:
+    """One row per element of the dashboard page asked for; its data is published as tables.
+
+    The tables `chart_points` and `chart_routes` go under `output_root` (a fresh folder
+    under the checkpoint root when not given).
+    """
+    tables = read_sources(spark, source_dir, ALL_SOURCES)
+    root = output_root or new_work_folder(spark, "page")
+    return pg.dashboard_page(tables, root, scope, route_scope, request)
+
+
+def dashboard_replay(
+    spark: SparkSession, source_dir: str, scope: MeasurementScope = SITE_MEASUREMENT_SCOPE,
+    first: datetime = datetime(2026, 11, 1, 6), days: int = 62,
+) -> DataFrame:
+    """What the dashboard showed on each of two months of mornings."""
+    return replay_dashboard(_measurement_sources(spark, source_dir), scope, first, days)

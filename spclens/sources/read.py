@@ -10,7 +10,9 @@ number and would otherwise land in the outermost control zone.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
@@ -77,8 +79,9 @@ def read_parquet_source(
     reads a footer, which costs a small Spark job.
     """
     declared = SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    df = spark.read.schema(declared).parquet(path)
+    stored = spark.read.parquet(path)
+    check_schema(name, stored.schema, declared)
+    df = stored.select(*declared.names)
     return with_nan_as_null(df) if nan_to_null else df
 
 
@@ -90,8 +93,18 @@ def read_source(spark: SparkSession, base: str, name: str, nan_to_null: bool = T
 def read_sources(
     spark: SparkSession, base: str, names: Iterable[str], nan_to_null: bool = True
 ) -> dict[str, DataFrame]:
-    """Read several sources of one folder; a failed read raises before any work runs."""
-    return {name: read_source(spark, base, name, nan_to_null) for name in names}
+    """Read several sources of one folder; a failed read raises before any work runs.
+
+    Their schemas are checked at the same time, each by a small Spark job.
+    """
+    names = list(names)
+
+    def read(name: str) -> DataFrame:
+        return read_source(spark, base, name, nan_to_null)
+
+    with ThreadPoolExecutor(max_workers=len(names) or 1) as pool:
+        tasks = [pool.submit(inheritable_thread_target(spark)(read), name) for name in names]
+        return {name: task.result() for name, task in zip(names, tasks, strict=True)}
 
 
 def read_jdbc_source(

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -12,7 +13,7 @@ from tests.support import data_dir
 from spclens.cli import job_names
 
 # Jobs that publish or merge state before returning are checked through their parts.
-STATEFUL = {"spc_dashboard_refresh", "source_audit"}
+STATEFUL = {"spc_dashboard_refresh", "source_audit", "dashboard_on_request"}
 BATCH_JOBS = [name for name in job_names() if name not in STATEFUL]
 
 
@@ -38,9 +39,10 @@ def test_filters_reach_the_scan(spark):
     assert "In(operation, [6120,6145])" in text
 
 
-def test_slot_ranking_is_limited_before_the_shuffle(spark):
+def test_visits_are_shuffled_once_by_run_key(spark):
     text = plan_text(jobs.route_table(spark, data_dir("sf0.001")))
-    assert "WindowGroupLimit" in text
+    by_run_key = re.findall(r"Arguments: hashpartitioning\([^)]*intro_date[^)]*\)", text)
+    assert len(by_run_key) == 1
 
 
 @pytest.mark.parametrize("name", ["measurement_table", "route_table", "tool_series",
