@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spclens.llm.archives import read_archives, write_archives
+from spclens.llm.centroids import cluster_vectors
 from spclens.llm.decontamination import find_benchmark_passages
 from spclens.llm.extraction import extract_main_text
 from spclens.llm.fingerprints import compare_with_edits
@@ -13,6 +14,7 @@ from spclens.llm.language import fit_languages
 from spclens.llm.mixing import mix_sources
 from spclens.llm.near_dedup import near_duplicates
 from spclens.llm.quality import QualityModel, fit_quality
+from spclens.llm.simhash import simhash_groups
 from spclens.llm.substring_dedup import remove_repeated_passages
 from spclens.llm.suffix_dedup import remove_repeated_strings
 from spclens.session import new_work_folder
@@ -119,3 +121,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     rows = extract_main_text(read_table(spark, folder, "pages"))
     text = F.col("main_text").alias("text")
     return rows.select("page_id", "url", text, F.length("main_text").cast("long").alias("n_chars"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in two bits at most."""
+    return simhash_groups(read_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector and a digest of the cluster's centroid."""
+    rows = cluster_vectors(read_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return rows.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest
+    )
