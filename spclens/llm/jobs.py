@@ -13,6 +13,7 @@ from spclens.llm.fingerprints import compare_with_edits
 from spclens.llm.language import fit_languages
 from spclens.llm.mixing import mix_sources
 from spclens.llm.near_dedup import near_duplicates
+from spclens.llm.phrases import mine_phrases
 from spclens.llm.quality import QualityModel, fit_quality
 from spclens.llm.simhash import simhash_groups
 from spclens.llm.substring_dedup import remove_repeated_passages
@@ -135,3 +136,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest
     )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words hold together most."""
+    return mine_phrases(read_table(spark, folder, "documents"))
