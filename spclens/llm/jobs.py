@@ -14,11 +14,11 @@ from spclens.llm.language import fit_languages
 from spclens.llm.mixing import mix_sources
 from spclens.llm.near_dedup import near_duplicates
 from spclens.llm.phrases import mine_phrases
-from spclens.llm.quality import QualityModel, fit_quality
+from spclens.llm.quality import QualityModel, fit_quality, statistics
 from spclens.llm.simhash import simhash_groups
 from spclens.llm.substring_dedup import remove_repeated_passages
 from spclens.llm.suffix_dedup import remove_repeated_strings
-from spclens.session import new_work_folder
+from spclens.session import materialize, new_work_folder
 
 QUALITY_THRESHOLD = 0.7
 
@@ -53,20 +53,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel:
-    """The quality classifier, fitted to the labelled documents that aren't held out."""
+def quality_model(spark: SparkSession, folder: str, rows: DataFrame) -> QualityModel:
+    """The quality classifier, fitted to the labelled documents that aren't held out.
+
+    `rows` have `doc_id` and `statistics`.
+    """
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     labels = labels.where(~held_out(F.col("doc_id")) & F.col("label").isin(0, 1))
-    return fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return fit_quality(rows.join(labels, "doc_id"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score from 0 to 1 for each document."""
     docs = read_table(spark, folder, "documents")
-    model = quality_model(spark, folder, docs)
-    score = model.score(F.col("text")).alias("score")
-    rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score)
-    return rows.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+    rows = materialize(docs.select("doc_id", statistics(F.col("text")).alias("statistics")))
+    score = quality_model(spark, folder, rows).score(F.col("statistics")).alias("score")
+    scored = rows.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,8 @@ FEATURES = (
     "capitals",
     "digits",
     "marks",
-    "bars",
-    "words ending in two marks",
+    "symbols",
+    "words ending in several marks",
     "lines",
     "distinct words",
     "words equal to the one before",
@@ -35,8 +35,10 @@ def _class_table(chars: bytes) -> np.ndarray:
 _CAPITALS = _class_table(bytes(range(65, 91)))
 _DIGITS = _class_table(b"0123456789")
 _MARKS = _class_table(bytes(c for c in range(33, 127) if not chr(c).isalnum()))
-_BARS = _class_table(b"|")
+# Marks that prose seldom has.
+_SYMBOLS = _class_table(b"#$%&*+/<=>@[\\]^_`{|}~")
 _LINES = _class_table(b"\n")
+_NONE = np.zeros((0, len(FEATURES)))
 
 
 def text_statistics(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -53,20 +55,20 @@ def text_statistics(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     names = arrays.byte_hash(buf).of(starts, ends)
     order = np.lexsort((names, row))
-    new = np.append(True, (np.diff(names[order]) != 0) | (np.diff(row[order]) != 0))[: len(row)]
+    new = (np.diff(names[order]) != 0) | (np.diff(row[order]) != 0)
+    distinct = np.bincount(row[order], np.append(True, new)[: len(row)], len(n))
     again = np.append(False, (np.diff(names) == 0) & (np.diff(row) == 0))[: len(row)]
-    long = ends - starts > 1
-    twice = long & _MARKS[buf[ends - 1]] & _MARKS[buf[np.maximum(ends - 2, 0)]]
+    several = (ends - starts > 1) & _MARKS[buf[ends - 1]] & _MARKS[buf[np.maximum(ends - 2, 0)]]
     size = np.diff(offsets)
     some_bytes, some_words = size + 20.0, n + 5.0
     shares = [
         among_bytes(_CAPITALS) / some_bytes,
         among_bytes(_DIGITS) / some_bytes,
         among_bytes(_MARKS) / some_bytes,
-        among_bytes(_BARS) / some_bytes,
-        per_text(twice) / some_words,
+        among_bytes(_SYMBOLS) / some_bytes,
+        per_text(several) / some_words,
         among_bytes(_LINES) / some_bytes,
-        per_text(new[np.argsort(order)] if len(order) else new) / some_words,
+        distinct / some_words,
         per_text(again) / some_words,
     ]
     lengths = per_text((ends - starts).astype(float)) / some_words
@@ -74,6 +76,22 @@ def text_statistics(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
+def statistics(text: Column) -> Column:
+    """The statistics of each text as an array; null counts as empty."""
+
+    @F.arrow_udf("array<double>")
+    def counted(texts: pa.Array) -> pa.Array:
+        parts = [text_statistics(buf, offsets) for _, _, buf, offsets in arrays.blocks(texts)]
+        places = np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)
+        return pa.ListArray.from_arrays(pa.array(places), pa.array(np.concatenate([_NONE, *parts]).ravel()))
+
+    return counted(text)
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Mean, inverse Cholesky factor and log weight of the classes 0 and 1."""
@@ -89,18 +107,14 @@ class QualityModel:
             logs.append(offset - 0.5 * np.square((x - mean) @ factor.T).sum(axis=1))
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
 
-    def score(self, text: Column) -> Column:
-        """A score from 0 to 1 for each text; null counts as empty."""
+    def score(self, found: Column) -> Column:
+        """A score from 0 to 1 for each text, from its `statistics`."""
 
         @F.arrow_udf("double")
-        def scored(texts: pa.Array) -> pa.Array:
-            parts = [
-                self.score_statistics(text_statistics(buf, offsets))
-                for _, _, buf, offsets in arrays.blocks(texts)
-            ]
-            return pa.array(np.concatenate([np.zeros(0), *parts]))
+        def scored(column: pa.Array) -> pa.Array:
+            return pa.array(self.score_statistics(_matrix(column)))
 
-        return scored(text)
+        return scored(found)
 
 
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +123,10 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros((2, size, size))
     for batch in batches:
         labels = batch.column("label").to_numpy()
-        for i, j, buf, offsets in arrays.blocks(batch.column("text")):
-            x = np.column_stack([np.ones(j - i), text_statistics(buf, offsets)])
-            for label in (0, 1):
-                own = x[labels[i:j] == label]
-                sums[label] += own.T @ own
+        x = np.column_stack([np.ones(len(labels)), _matrix(batch.column("statistics"))])
+        for label in (0, 1):
+            own = x[labels == label]
+            sums[label] += own.T @ own
     places = np.arange(sums.size)
     yield pa.RecordBatch.from_arrays(
         [pa.array(places), pa.array(sums.ravel())], ["place", "value"]
@@ -121,15 +134,19 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_quality(
-    texts: DataFrame, text_col: str = "text", label_col: str = "label", shrinkage: float = 0.02
+    rows: DataFrame, statistics_col: str = "statistics", label_col: str = "label",
+    shrinkage: float = 0.02,
 ) -> QualityModel:
-    """Fit the classifier to all labelled texts; labels are 0 or 1, others are left out.
+    """Fit the classifier to the `statistics` of labelled texts; labels are 0 or 1, others are
+    left out. Join labels to statistics, not to texts, which are many times larger.
 
     Spark sums the moments, so only the class means and covariances reach the driver.
     Each covariance is shrunk towards the diagonal of the pooled one by `shrinkage`. A
     class without rows takes the pooled mean and covariance.
     """
-    rows = texts.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    rows = rows.select(
+        F.col(statistics_col).alias("statistics"), F.col(label_col).cast("int").alias("label")
+    )
     sums = rows.where("label in (0, 1)").mapInArrow(_moments, "place long, value double")
     size = len(FEATURES) + 1
     moments = np.zeros(2 * size * size)

@@ -20,7 +20,7 @@ from spclens.llm.extraction import Page, extract_main_text
 from spclens.llm.fingerprints import CLASSES, Digester, compare_with_edits, fit_digester, likeness
 from spclens.llm.language import UNKNOWN, fit_languages
 from spclens.llm.mixing import mix_sources, mixed
-from spclens.llm.quality import fit_quality
+from spclens.llm.quality import fit_quality, statistics
 
 
 def tables(scale="sf0.01"):
@@ -55,7 +55,8 @@ def test_quality_on_held_out_documents(spark):
 def test_quality_of_odd_texts(spark):
     rows = [("some words here", 1), ("OTHER WORDS", 0), (None, 1), ("", None), ("a " * 100_000, 0)]
     df = spark.createDataFrame(rows, "text string, label int")
-    scores = [r[0] for r in df.select(fit_quality(df).score(F.col("text"))).collect()]
+    df = df.select(statistics(F.col("text")).alias("statistics"), "label")
+    scores = [r[0] for r in df.select(fit_quality(df).score(F.col("statistics"))).collect()]
     assert all(0 <= x <= 1 for x in scores)
     assert fit_quality(df.where("false")).score_statistics is not None
 
