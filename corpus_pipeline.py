@@ -13,6 +13,7 @@ from spclens.llm.decontamination import drop_contaminated
 from spclens.llm.jobs import QUALITY_THRESHOLD, quality_model, read_table
 from spclens.llm.mixing import mixed
 from spclens.llm.near_dedup import drop_near_duplicates
+from spclens.llm.quality import statistics
 from spclens.llm.rows import bound_batches
 from spclens.llm.substring_dedup import remove_repeated_passages
 from spclens.session import new_work_folder
@@ -21,8 +22,9 @@ from spclens.session import new_work_folder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     bound_batches(spark)
-    model = quality_model(spark, folder, docs)
-    return docs.where(model.score(F.col("text")) >= QUALITY_THRESHOLD)
+    found = statistics(F.col("text"))
+    model = quality_model(spark, folder, docs.select("doc_id", found.alias("statistics")))
+    return docs.where(model.score(found) >= QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
