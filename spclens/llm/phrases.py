@@ -19,7 +19,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -237,16 +236,16 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _look_up(wanted: pd.DataFrame, automata: pd.DataFrame) -> pd.DataFrame:
+def _look_up(wanted: pa.Table, automata: pa.Table) -> pa.Table:
     """Counts of the parts wanted from one range."""
-    keys = sorted((lang, *part.split(" "), *([] if " " in part else [""]))
-                  for lang, part in zip(wanted["lang"], wanted["part"], strict=True))
+    parts = zip(wanted["lang"].to_pylist(), wanted["part"].to_pylist(), strict=True)
+    keys = sorted((lang, *part.split(" "), *([] if " " in part else [""])) for lang, part in parts)
     request = CountAutomaton.build((key, 1) for key in keys)
-    found = [x for row in automata.to_dict("records")
-             for x in CountAutomaton.from_columns(row).compose(request)]
-    return pd.DataFrame({
-        "lang": [key[0] for key, _ in found], "part": [" ".join(filter(None, key[1:])) for key, _ in found],
-        "f": np.array([n for _, n in found], np.int64),
+    found = [x for row in automata.to_pylist() for x in CountAutomaton.from_columns(row).compose(request)]
+    return pa.table({
+        "lang": pa.array([key[0] for key, _ in found], pa.string()),
+        "part": pa.array([" ".join(filter(None, key[1:])) for key, _ in found], pa.string()),
+        "f": pa.array([n for _, n in found], pa.int64()),
     })
 
 
@@ -306,7 +305,7 @@ def mine_phrases(
         F.struct(F.lit("l").alias("side"), first.alias("own")), F.struct(F.lit("r").alias("side"), rest.alias("own")),
     ))).withColumn("part", F.array_join("own", " "))
     wanted = sides.select("lang", "part", _part_range(F.col("lang"), F.col("own"), ranges).alias("range"))
-    found = wanted.distinct().groupBy("range").cogroup(united.groupBy("range")).applyInPandas(
+    found = wanted.distinct().groupBy("range").cogroup(united.groupBy("range")).applyInArrow(
         _look_up, "lang string, part string, f long"
     )
     sides = materialize(sides.drop("own").join(found, ["lang", "part"]))
