@@ -9,7 +9,9 @@ says that they are no article text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
@@ -23,14 +25,12 @@ from spclens.llm.rows import unpacked, with_fields
 # Bits of a long: the pages that hold one subtree are dealt over as many groups.
 PARTS = 64
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.DOTALL,
-)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+# The start of a quoted value, and what may follow its end.
+_MARKED_QUOTE = re.compile(r"=\s*([\"'])")
+_AFTER_VALUE = ("", " ", "\t", "\n", "\f", "\r", "/", ">")
 # Read one after the other, so neither `data-id` nor text within quotes counts as `id`.
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
-_SPACE = re.compile(r"\s+")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe xmp".split())
 _SKIPPED = frozenset(
@@ -55,24 +55,27 @@ _FURNITURE = frozenset(
     "ad ads advert advertisement adverts advertising banner sponsor sponsored promo promotion"
     " cookie cookies consent gdpr popup modal overlay sidebar menu nav navbar navigation"
     " breadcrumb breadcrumbs comments replies disqus share sharing social related newsletter"
-    " subscribe signup login footer complementary contentinfo dialog toolbar widget skip"
+    " commentlist subscribe signup login footer complementary contentinfo dialog toolbar widget skip"
     " pagination".split()
 )
-# In an article these name parts of it, such as a boxed notice.
-_OUTSIDE_FURNITURE = _FURNITURE | set("header notice notices alert search comment reply".split())
+# These name a box of the page, but not a piece of text in an article.
+_BOX_FURNITURE = _FURNITURE | set("notice notices alert search comment reply respond".split())
+# In an article, this is the box around its title.
+_OUTSIDE_FURNITURE = _BOX_FURNITURE | {"header"}
+_READERS = frozenset("comments disqus respond".split())
 # Words that a name of page furniture may have besides: "related-posts", but not "related-work".
 _COMPANIONS = frozenset(
     "area article articles bar block bottom box boxes button buttons container form group icon"
     " icons inner item items left link links list main media notice outer page panel post posts"
-    " primary right secondary section site slot stories top unit wrap wrapper".split()
+    " primary reader readers right secondary section site slot stories thread top unit user users"
+    " wrap wrapper".split()
 )
 
 
 @lru_cache(10_000)
-def _is_furniture(name: str, outside: bool) -> bool:
+def _is_furniture(name: str, furniture: frozenset[str]) -> bool:
     """Whether a class, role or id as a whole names page furniture."""
     words = {word.lower() for word in _WORDS.findall(name)}
-    furniture = _OUTSIDE_FURNITURE if outside else _FURNITURE
     return bool(words & furniture) and words <= furniture | _COMPANIONS
 
 
@@ -93,133 +96,263 @@ def _is_boilerplate(tag: str, named: dict[str, list[str]], in_article: bool) ->
     if not named or tag in ("html", "body", "article", "main"):
         return False
     names = named.get("class", []) + named.get("role", [])
+    ids = named.get("id", [])
     box = tag in _CONTAINERS
     # Ids of headings, text and sections are often made from a heading's words.
     if box and tag not in ("section", "hgroup") and "section" not in names:
-        names = names + named.get("id", [])
-    outside = not in_article and (box or tag == "li")
-    return any(_is_furniture(name, outside) for name in names)
+        names = names + ids
+    elif box and any(_is_furniture(name, _READERS) for name in ids):
+        return True
+    furniture = _FURNITURE
+    if box:
+        furniture = _BOX_FURNITURE if in_article else _OUTSIDE_FURNITURE
+    elif tag == "li" and not in_article:
+        furniture = _OUTSIDE_FURNITURE
+    return any(_is_furniture(name, furniture) for name in names)
+
+
+def _digest(start: bytes = b"") -> blake2b:
+    return blake2b(start, digest_size=8)
+
+
+def _number(digest: blake2b) -> int:
+    return int.from_bytes(digest.digest(), "little", signed=True)
+
+
+def _plain(markup: str) -> bytes:
+    return " ".join(markup.split()).encode("utf-8", "replace")
+
+
+@dataclass
+class _Element:
+    """An open element. `box` is the innermost box that it is or stands in, -1 without one."""
+
+    tag: str
+    box: int = -1
+    skipped: bool = False
+    article: bool = False
+    heading: bool = False
+    digest: blake2b | None = None
+
+
+@dataclass(frozen=True)
+class Block:
+    """Text of one block, the innermost box around it, and whether it stands in an element
+    marked as the article and in the heading of a section."""
+
+    text: str
+    box: int
+    article: bool
+    heading: bool
+
+
+class _Finder:
+    """The next place of each of a few characters; every stretch of text is searched once."""
 
+    def __init__(self, text: str):
+        self.text = text
+        self.next = dict.fromkeys("<>\"'", -1)
 
-def _hash(markup: str) -> int:
-    digest = blake2b(_SPACE.sub(" ", markup).encode("utf-8", "replace"), digest_size=8).digest()
-    return int.from_bytes(digest, "little", signed=True)
+    def find(self, char: str, start: int) -> int:
+        if self.next[char] < start:
+            place = self.text.find(char, start)
+            self.next[char] = place if place >= 0 else len(self.text)
+        return self.next[char]
 
 
 class Page:
-    """One page as text blocks; `subtrees` has the hash of every box around text."""
+    """One page as text blocks, read in one pass.
+
+    A box is known by a hash of its markup, into which the boxes in it enter by their own
+    hashes. `parents` has the box around each box.
+    """
 
     def __init__(self, html: str):
-        self.html = html
         self.subtrees: list[int] = []
-        # Text, places of the boxes around it, in an article, heading of a section.
-        self.blocks: list[tuple[str, tuple[int, ...], bool, bool]] = []
+        self.parents: list[int] = []
+        self.blocks: list[Block] = []
+        self._html = html
+        self._hashed = 0
         self._text: list[str] = []
-        # Open elements: tag, start, place in `subtrees` or -1, skipped, in an article.
-        self._open: list[tuple[str, int, int, bool, bool]] = [("", 0, -1, False, False)]
+        self._open = [_Element("")]
+        self._open_digests = [_digest()]
+        self._names: Counter[str] = Counter()
+        self._finder = _Finder(html)
         at, end = 0, len(html)
         while at < end:
-            token = _TOKEN.search(html, at)
-            self._add(html[at : token.start() if token else end])
-            if not token:
+            start = self._finder.find("<", at)
+            self._add(html[at:start])
+            if start == end:
                 break
-            at = token.end()
-            tag = (token[2] or "").lower()
-            if not tag:
-                continue
-            if token[1]:
-                self._close(tag, token.start(), at)
-                continue
-            self._start(tag, token[3], token.start())
-            if tag in _RAW:
-                stop = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
-                at = stop.end() if stop else end
-                self._close(tag, at, at)
+            at = self._token(start, end)
         self._flush()
         while len(self._open) > 1:
             self._pop(end)
 
+    def _token(self, start: int, end: int) -> int:
+        """Handle the markup at `start`; return where it ends."""
+        html = self._html
+        tag = _TAG.match(html, start)
+        if not tag:
+            if html.startswith("<!--", start):
+                stop = html.find("-->", start + 4)
+                return stop + 3 if stop >= 0 else end
+            if html.startswith(("<!", "<?"), start):
+                return min(end, self._finder.find(">", start) + 1)
+            self._add("<")
+            return start + 1
+        stop = tag.end() + 1
+        if html[stop - 1 : stop] != ">":
+            stop = self._tag_end(tag.end(), end)
+        name = tag[2].lower()
+        if stop == end and html[-1] != ">":
+            # The markup breaks off; the next tag may still be whole.
+            return self._finder.find("<", start + 1)
+        if tag[1]:
+            self._close(name, start, stop)
+            return stop
+        self._start(name, html[tag.end() : stop - 1], start)
+        if name in _RAW:
+            close = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, stop)
+            stop = close.end() if close else end
+            self._close(name, stop, stop)
+        return stop
+
+    def _tag_end(self, at: int, end: int) -> int:
+        """The place after a tag's `>`, which doesn't count within quotes.
+
+        A quote that closes before anything but a space, `/` or `>` isn't the one that
+        closes the value: the value's own is missing, and the tag ends at the first `>`.
+        """
+        first = self._finder.find(">", at)
+        while first < end:
+            if first < at:
+                first = self._html.find(">", at)
+                first = first if first >= 0 else end
+            quote = _MARKED_QUOTE.search(self._html, at, first)
+            if not quote:
+                break
+            close = self._finder.find(quote[1], quote.end())
+            if close >= end or self._html[close + 1 : close + 2] not in _AFTER_VALUE:
+                break
+            at = close + 1
+        return min(end, first + 1)
+
     def _add(self, text: str) -> None:
-        if text and not self._open[-1][3]:
+        if text and not self._open[-1].skipped:
             self._text.append(text)
 
     def _flush(self) -> None:
         if self._text:
-            text = _SPACE.sub(" ", unescape("".join(self._text))).strip()
+            text = " ".join(unescape("".join(self._text)).split())
             if text:
-                inside = tuple(x[2] for x in self._open if x[2] >= 0)
-                heading = any(x[0] in _SECTION_HEADINGS for x in self._open)
-                self.blocks.append((text, inside, self._open[-1][4], heading))
+                last = self._open[-1]
+                self.blocks.append(Block(text, last.box, last.article, last.heading))
             self._text = []
 
+    def _hash_until(self, place: int) -> None:
+        """Add the markup up to `place` to the innermost open box."""
+        self._open_digests[-1].update(_plain(self._html[self._hashed : place]))
+        self._hashed = max(self._hashed, place)
+
     def _pop(self, end: int) -> None:
-        _, start, place, _, _ = self._open.pop()
-        if place >= 0:
-            self.subtrees[place] = _hash(self.html[start:end])
+        element = self._open.pop()
+        self._names[element.tag] -= 1
+        if element.digest:
+            self._hash_until(end)
+            self._open_digests.pop()
+            self.subtrees[element.box] = _number(element.digest)
+            self._open_digests[-1].update(element.digest.digest())
 
     def _start(self, tag: str, attributes: str, start: int) -> None:
         if tag == "br":
             self._add(" ")
         if tag in _BLOCKS:
             self._flush()
-            ended = _ENDS.get(tag, ())
-            for k in range(len(self._open) - 1, 0, -1):
-                name = self._open[k][0]
-                if name in ended or name == "p":
-                    while len(self._open) > k:
-                        self._pop(start)
-                    if name != "p":
-                        break
-                elif name in _CONTAINERS:
-                    break
+            self._end_before(tag, start)
         if tag in _VOID or attributes.endswith("/") and tag not in _BLOCKS:
             return
-        _, _, _, skipped, article = self._open[-1]
+        last = self._open[-1]
         named = _named(attributes) if attributes else {}
-        skipped = skipped or _is_boilerplate(tag, named, article)
-        article = article or tag in ("article", "main") or "main" in named.get("role", ())
-        place = -1
+        element = _Element(
+            tag,
+            last.box,
+            last.skipped or _is_boilerplate(tag, named, last.article),
+            last.article or tag in ("article", "main") or "main" in named.get("role", ()),
+            last.heading or tag in _SECTION_HEADINGS,
+        )
         if tag in _BOXES:
-            place = len(self.subtrees)
+            self._hash_until(start)
+            element.box, element.digest = len(self.subtrees), _digest()
+            self._open_digests.append(element.digest)
             self.subtrees.append(0)
-        self._open.append((tag, start, place, skipped, article))
+            self.parents.append(last.box)
+        self._open.append(element)
+        self._names[tag] += 1
+
+    def _end_before(self, tag: str, start: int) -> None:
+        """Close the paragraph, list item or cell that a new block ends."""
+        ended = _ENDS.get(tag, frozenset()) | {"p"}
+        if not any(self._names[name] for name in ended):
+            return
+        for k in range(len(self._open) - 1, 0, -1):
+            name = self._open[k].tag
+            if name in ended:
+                while len(self._open) > k:
+                    self._pop(start)
+                if name != "p":
+                    break
+            elif name in _CONTAINERS:
+                break
 
     def _close(self, tag: str, start: int, end: int) -> None:
         if tag in _BLOCKS:
             self._flush()
+        if not self._names[tag]:
+            return
         for k in range(len(self._open) - 1, 0, -1):
-            if self._open[k][0] == tag:
+            if self._open[k].tag == tag:
                 while len(self._open) > k + 1:
                     self._pop(start)
                 self._pop(end)
                 return
-            if self._open[k][0] in _CONTAINERS and tag not in _CONTAINERS:
+            if self._open[k].tag in _CONTAINERS and tag not in _CONTAINERS:
                 return
 
-    def _article(self) -> list[tuple[str, tuple[int, ...], bool, bool]]:
-        """The article's blocks, or if no element marks an article, all blocks."""
-        marked = any(article for _, _, article, _ in self.blocks)
-        return [block for block in self.blocks if block[2] >= marked]
+    @staticmethod
+    def _article(blocks: list[Block]) -> list[Block]:
+        """The blocks in elements marked as the article, if they hold most of the text.
+
+        Else the marked elements are teasers or the like, and all blocks count.
+        """
+        marked = [block for block in blocks if block.article]
+        size = sum(len(block.text) for block in blocks)
+        return marked if 2 * sum(len(block.text) for block in marked) >= size else blocks
 
     def boxes(self) -> set[int]:
         """Hashes of the boxes in the article that hold more than headings of sections."""
-        blocks = self._article()
-        return {self.subtrees[k] for _, inside, _, heading in blocks if not heading for k in inside}
+        seen: set[int] = set()
+        for block in self._article(self.blocks):
+            box = -1 if block.heading else block.box
+            while box >= 0 and box not in seen:
+                seen.add(box)
+                box = self.parents[box]
+        return {self.subtrees[box] for box in seen}
 
     def text(self, template: Collection[int] = ()) -> str:
         """The article's text without the boxes in `template`."""
-        return "\n".join(
-            text
-            for text, inside, _, _ in self._article()
-            if not any(self.subtrees[k] in template for k in inside)
-        )
+        dropped: list[bool] = []
+        for own, parent in zip(self.subtrees, self.parents, strict=True):
+            dropped.append(own in template or parent >= 0 and dropped[parent])
+        kept = [block for block in self.blocks if block.box < 0 or not dropped[block.box]]
+        return "\n".join(block.text for block in self._article(kept))
 
 
 def _boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = [Page(html.as_py() or "") for html in batch.column("text")]
         found = pa.array([sorted(page.boxes()) for page in pages], pa.list_(pa.int64()))
-        contents = pa.array([_hash(page.text()) for page in pages], pa.int64())
+        contents = pa.array([_number(_digest(_plain(page.text()))) for page in pages], pa.int64())
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("host", "page", "part")), contents, found],
             ["host", "page", "part", "content", "subtrees"],
@@ -278,7 +411,8 @@ def extract_main_text(
     """Add `main_text`: the article's text, one line per block.
 
     Character references are decoded, white space within a block becomes one space, and
-    blocks are trimmed. If a page marks an article or main element, only text in it counts.
+    blocks are trimmed. If the elements marked as article or main hold most of a page's text,
+    only text in them counts.
     Boxes that stand in `min_pages` different texts of a host are template. Paragraphs and
     other elements with text of their own never are, nor are rows of tables and headings of
     sections, so a sentence that many articles share stays.

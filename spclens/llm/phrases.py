@@ -20,11 +20,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spclens.llm import arrays
 from spclens.llm.automata import COLUMNS, CountAutomaton
+from spclens.operators.positions import ordered_positions
 from spclens.session import materialize
 
 # Bits of the filters of frequent words and pairs (8 MB each). A filter lets some rare ones
@@ -35,7 +36,6 @@ _CHUNK = 1 << 15
 SHARD = 200_000
 FAN_IN = 64
 _BLOCK_BYTES = 1 << 20
-_SALTS = 64
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -324,11 +324,8 @@ def mine_phrases(
         .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
         .join(inner, ["lang", "phrase"], "left_anti")
     )
-    order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
-    # The best of each part of a language first, so that no task ranks a whole language.
-    salted = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(_SALTS))).orderBy(*order)
-    best = scored.withColumn("rank", F.row_number().over(salted)).where(F.col("rank") <= top)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")
-    return best.withColumn("rank", rank).where(F.col("rank") <= top).select(
+    order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc()]
+    ranked = ordered_positions(scored, order, partition_by=("lang",), name="rank")
+    return ranked.where(F.col("rank") <= top).select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score"
     )

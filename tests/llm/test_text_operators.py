@@ -5,6 +5,7 @@ import hashlib
 import io
 import json
 import os
+import time
 import zipfile
 from collections import Counter
 
@@ -67,6 +68,30 @@ def test_languages_on_held_out_documents(spark):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows) > 0
 
 
+def test_languages_of_other_scripts(spark):
+    """Sentences made up for this test."""
+    known = {
+        "ru": "Сегодня утром мы поехали на рынок, чтобы купить свежий хлеб и молоко. Что вы хотели бы"
+              " съесть вечером? Это было очень хорошее время, и все дети играли во дворе.",
+        "uk": "Сьогодні вранці ми поїхали на ринок, щоб купити свіжий хліб і молоко. Що ви хотіли б"
+              " з'їсти ввечері? Це був дуже гарний час, і всі діти гралися на подвір'ї.",
+        "bg": "Тази сутрин отидохме на пазара, за да купим пресен хляб и мляко. Какво бихте искали да"
+              " ядете вечерта? Това беше много хубаво време и всички деца играеха на двора.",
+        "el": "Σήμερα το πρωί πήγαμε στην αγορά για να αγοράσουμε φρέσκο ψωμί και γάλα. Τι θα θέλατε"
+              " να φάτε το βράδυ; Ήταν πολύ ωραίος καιρός και όλα τα παιδιά έπαιζαν στην αυλή.",
+    }
+    unseen = {
+        "ru": "Вечером дети вернулись домой, потому что было уже очень холодно.",
+        "uk": "Увечері діти повернулися додому, тому що було вже дуже холодно.",
+        "bg": "Вечерта децата се върнаха у дома, защото вече беше много студено.",
+        "el": "Το βράδυ τα παιδιά γύρισαν στο σπίτι γιατί έκανε ήδη πολύ κρύο.",
+    }
+    model = fit_languages(spark.createDataFrame([(t, k) for k, t in known.items()], "text string, lang string"))
+    rows = spark.createDataFrame([(t, k) for k, t in unseen.items()], "text string, lang string")
+    found = rows.select("lang", model.predict(F.col("text")).alias("p")).collect()
+    assert [r.p.lang for r in found] == [r.lang for r in found]
+
+
 def test_texts_without_letters_have_no_language(spark):
     df = spark.createDataFrame([("abc", "x"), (None, "x"), ("12 !", None)], "text string, lang string")
     found = [r.p for r in df.select(fit_languages(df).predict(F.col("text")).alias("p")).collect()]
@@ -241,14 +266,42 @@ def test_names_of_article_text_and_page_furniture():
     kept = [
         '<h2 id="related-work">1</h2>', '<section id="search"><p>2</p></section>',
         '<p class="share-price">3</p>', '<div data-id="ad-7">4</div>',
-        '<p title="a class=ad">5</p>', '<div class="notice">6</div>',
+        '<p title="a class=ad">5</p>', '<p class="notice">6</p>',
         '<div id="social" class="section level2">7</div>', '<pre><i class="comment">8</i></pre>',
     ]
     dropped = [
         '<div class="related-posts">a</div>', '<div class="x ad-7">b</div>', "<p class=ads>c</p>",
         '<div id="comments">d</div>', '<div role="navigation">e</div>', '<div class="shareButtons">f</div>',
+        '<div class="notice">g</div>', '<ol class="commentlist"><li>h</ol>', '<div id="disqus_thread">i</div>',
+        '<section id="comments">j</section>', '<div class="user-comments">k</div>', '<div class="alert">l</div>',
+        '<div class="search">m</div>', '<ul><li><div class="comment">n</div></ul>',
     ]
     body = "".join(kept + dropped)
     assert Page(f"<main>{body}</main>").text().split() == list("12345678")
-    # Without a marked article, a notice may be the site's.
-    assert Page(f"<body>{body}</body>").text().split() == list("1234578")
+    assert Page(f"<body>{body}</body>").text().split() == list("12345678")
+
+
+def test_teasers_are_not_the_article():
+    page = "<body><div><p>The long text of the page itself.</p></div><article><p>Teaser</p></article>"
+    assert Page(page).text() == "The long text of the page itself.\nTeaser"
+
+
+def test_broken_markup_is_no_text():
+    cases = {
+        '<p>a <a href="x>link</a> b <i class="y">c</i></p>': "a link b c",
+        '<p>a <a title="1 > 0" href=\'<b>\'>link</a>': "a link",
+        "<p>a <a href='x": "a", "<p>1 < 2 and 3<4</p>": "1 < 2 and 3<4",
+        '<p title="it\'s">d</p><!-- <p>e</p>': "d", "<p>x</i>y</p>": "xy",
+    }
+    assert {html: Page(html).text() for html in cases} == cases
+
+
+@pytest.mark.parametrize("html", [
+    "<a " * 350_000, '<a href="x>y ' * 80_000, "<div>t" * 100_000, "<b>" * 100_000 + "<p>t</p></i>" * 50_000,
+    "<div>" * 100_000 + "t" + "</div>" * 100_000, "<" * 1_000_000,
+])
+def test_long_broken_pages_take_seconds(html):
+    start = time.monotonic()
+    page = Page(html)
+    page.boxes(), page.text({1})
+    assert time.monotonic() - start < 10
