@@ -60,7 +60,6 @@ def _signatures(size: int):
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc = batch.column("doc")
             for i, j, buf, offsets in arrays.blocks(batch.column("text")):
                 hashes, place = shingle_sets(buf, offsets, size)
                 n = np.diff(place)
@@ -85,7 +84,7 @@ def _signatures(size: int):
                 parity = np.packbits(np.bincount(bits, minlength=len(n) * PARITY_BITS) % 2 == 1)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        doc.slice(i, j - i),
+                        *(batch.column(c).slice(i, j - i) for c in ("doc", "copy")),
                         pa.array(n),
                         pa.array(arrays.as_long(names[:, 0].copy())),
                         pa.array(arrays.as_long(names[:, 1].copy())),
@@ -96,7 +95,7 @@ def _signatures(size: int):
                             pa.array(every * (PARITY_BITS // 64)), pa.array(parity.view(np.int64))
                         ),
                     ],
-                    ["doc", "n_shingles", "name", "name2", "bands", "parity"],
+                    ["doc", "copy", "n_shingles", "name", "name2", "bands", "parity"],
                 )
 
     return sign
@@ -105,11 +104,11 @@ def _signatures(size: int):
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc = batch.column("doc")
             for i, j, buf, offsets in arrays.blocks(batch.column("text")):
                 hashes, place = shingle_sets(buf, offsets, size)
                 packed = arrays.pieces(hashes.view(np.uint8), place[:-1] * 8, place[1:] * 8)
-                yield pa.RecordBatch.from_arrays([doc.slice(i, j - i), packed], ["doc", "shingles"])
+                names = [batch.column(c).slice(i, j - i) for c in ("doc", "copy")]
+                yield pa.RecordBatch.from_arrays([*names, packed], ["doc", "copy", "shingles"])
 
     return sets
 
@@ -171,21 +170,29 @@ def _groups(
     docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int
 ) -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(_node(id_col, text_col).alias("doc"), text.alias("text"))
-    schema = "doc long, n_shingles long, name long, name2 long, bands array<long>,"
+    # `copy` tells rows with one id but different texts apart.
+    texts = docs.select(
+        _node(id_col, text_col).alias("doc"), F.xxhash64(text).alias("copy"), text.alias("text")
+    )
+    schema = "doc long, copy long, n_shingles long, name long, name2 long, bands array<long>,"
     schema += " parity array<long>"
     signed = materialize(texts.mapInArrow(_signatures(shingle), schema))
     some = signed.where("n_shingles > 0")
+    # A node is a set of shingles, known by a number and by the row with the smallest id.
     nodes = some.groupBy("name", "name2").agg(
-        F.min("doc").alias("node"),
+        F.min(F.struct("doc", "copy")).alias("first"),
         *[F.first(c).alias(c) for c in ("n_shingles", "bands", "parity")],
     )
-    nodes = materialize(nodes)
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     keys = materialize(_candidate_keys(nodes.select(F.col("node").alias("doc"), "bands")))
-    involved = keys.select("doc").distinct()
-    texts_of = texts.join(involved, "doc", "left_semi")
-    sets = materialize(texts_of.mapInArrow(_sets(shingle), "doc long, shingles binary"))
-    sets = sets.dropDuplicates(["doc"])
+    involved = keys.select(F.col("doc").alias("node")).distinct().join(
+        nodes.select("node", "first.*"), "node"
+    )
+    texts_of = texts.join(involved, ["doc", "copy"], "left_semi")
+    sets = texts_of.mapInArrow(_sets(shingle), "doc long, copy long, shingles binary")
+    sets = materialize(sets.dropDuplicates(["doc", "copy"]).join(involved, ["doc", "copy"])).select(
+        F.col("node").alias("doc"), "shingles"
+    )
 
     stars = keys.where("doc <> head").select(
         F.least("head", "doc").alias("a"), F.greatest("head", "doc").alias("b")
@@ -220,11 +227,19 @@ def _groups(
     across = across.join(stars, ["a", "b"], "left_anti")
     links = links.union(_verified(across, sets, percent))
     # Rows with one id but different texts tie their groups together.
-    named = some.join(nodes.select("name", "name2", "node"), ["name", "name2"])
-    links = links.union(named.where("doc <> node").select("node", "doc")).distinct()
-    groups = connected_components(links).withColumnRenamed("node", "doc")
-    rows = signed.join(groups, "doc", "left")
-    component = F.coalesce("component", "doc")
+    named = some.select("doc", "name", "name2").join(nodes.select("name", "name2", "node"), ["name", "name2"])
+    named = materialize(named.select("doc", "node"))
+    tied = named.groupBy("doc").agg(F.min("node").alias("a"), F.max("node").alias("last"))
+    ties = tied.where("a < last").join(named, "doc").where("a <> node").select("a", F.col("node").alias("b"))
+    groups = connected_components(links.union(ties).distinct())
+    grouped = nodes.select("node", "first.doc").join(groups, "node", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    least = grouped.groupBy("component").agg(F.min("doc").alias("least"))
+    # Only rows whose group has a smaller id need to learn it.
+    led = grouped.join(least, "component").select("node", "least")
+    moved = named.join(led, "node").where("least < doc").select("doc", "least").distinct()
+    rows = signed.select("doc", "n_shingles").join(moved, "doc", "left")
+    component = F.coalesce("least", "doc")
     return rows.select(
         F.when(F.col("doc") > -_NO_ID, F.col("doc")).alias(id_col),
         "n_shingles",

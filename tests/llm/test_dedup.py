@@ -111,6 +111,15 @@ def test_near_duplicates_match_brute_force(spark):
         assert row.kept == (row.component_id == row.doc_id)
 
 
+def test_rows_that_share_an_id_keep_their_own_links(spark):
+    """Rows 9 and 12 are near copies of two different texts that share the id 4."""
+    one, two = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(4, one), (4, two), (9, one + " more"), (12, two + " more"), (13, "alone in here")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(df).collect()}
+    assert found == {(4, 4, True), (9, 4, False), (12, 4, False), (13, 13, True)}
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(None, "one two three"), (4, "one two three"), (4, "one two three"), (5, None), (6, "")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
