@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spclens.llm.rows import packed, unpacked, with_fields
+from spclens.session import materialize
 
 # After lower-casing A-Z, a word is digits, a-z and anything outside ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -30,7 +31,7 @@ def benchmark_words(text: str | None) -> list[str]:
 class Patterns:
     """Word patterns of one length with their shift and suffix tables."""
 
-    def __init__(self, patterns: dict[tuple[str, ...], set[int]], length: int):
+    def __init__(self, patterns: dict[tuple[str, ...], tuple[int, ...]], length: int):
         self.length = length
         self.block = min(2, length)
         self.jump = length - self.block + 1
@@ -45,7 +46,7 @@ class Patterns:
     def _key(self, words, end: int):
         return words[end - 1] if self.block == 1 else (words[end - 2], words[end - 1])
 
-    def search(self, words: list[str]) -> Iterator[tuple[int, set[int]]]:
+    def search(self, words: list[str]) -> Iterator[tuple[int, tuple[int, ...]]]:
         """Start and items of every occurrence in `words`."""
         length, jump, shift, pair = self.length, self.jump, self.shift.get, self.block == 2
         end, n = length, len(words)
@@ -62,41 +63,50 @@ class Patterns:
             end += 1
 
 
-def pattern_tables(items: list[tuple[int, str | None]], window: int) -> list[Patterns]:
-    """Tables for the windows of all items, one per pattern length.
+def pattern_tables(texts: list[str | None], window: int) -> list[Patterns]:
+    """Tables for the windows of all texts, one per pattern length; items are their places.
 
     An item with fewer words than a window is one pattern, so that it doesn't shorten
     the jumps of the others.
     """
-    by_length: dict[int, dict[tuple[str, ...], set[int]]] = {}
-    for number, text in items:
+    by_length: dict[int, dict[tuple[str, ...], tuple[int, ...]]] = {}
+    for number, text in enumerate(texts):
         words = benchmark_words(text)
         size = min(window, len(words))
         if size:
             for i in range(len(words) - size + 1):
                 patterns = by_length.setdefault(size, {})
-                patterns.setdefault(tuple(words[i : i + size]), set()).add(number)
+                pattern = tuple(words[i : i + size])
+                known = patterns.get(pattern, ())
+                if number not in known[-1:]:
+                    patterns[pattern] = (*known, number)
     return [Patterns(patterns, size) for size, patterns in sorted(by_length.items())]
 
 
 def _item_blocks(benchmark: DataFrame, item_col: str, text_col: str, block_chars: int):
-    """The benchmark in blocks of at most `block_chars` characters (or one item)."""
-    block, size = [], 0
+    """Names and texts of the benchmark in blocks of at most `block_chars` characters (or one
+    item), and whether the block is the last."""
+    names, texts, size = [], [], 0
     items = benchmark.select(F.col(item_col).cast("string"), F.col(text_col).cast("string"))
     for name, text in items.toLocalIterator():
-        if block and size + len(text or "") > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((name, text))
+        if names and size + len(text or "") > block_chars:
+            yield names, texts, False
+            names, texts, size = [], [], 0
+        names.append(name)
+        texts.append(text)
         size += len(text or "")
-    yield block
+    yield names, texts, True
 
 
-def _search(tables, names: list[str | None]):
-    """Adds hit word ranges and item names of one block of the benchmark to each row."""
+def _search(block, window: int):
+    """Adds hit word ranges and item names of one block of the benchmark to each row.
+
+    The block arrives as plain text; each task builds the tables that it searches with.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = tables.value
+        names, texts = block.value
+        patterns = pattern_tables(texts, window)
         for batch in batches:
             hits, items = batch.column("hits").to_pylist(), batch.column("items").to_pylist()
             for k, text in enumerate(batch.column("text")):
@@ -140,14 +150,15 @@ def find_benchmark_passages(
     item_col: str = "item_id",
     item_text_col: str = "text",
     window: int = 10,
-    block_chars: int = 20_000_000,
+    block_chars: int = 1_000_000,
 ) -> DataFrame:
     """Report which words of each document lie in a passage of the benchmark.
 
     Words are compared after lower-casing A-Z; punctuation separates them. A passage is
     `window` consecutive words of an item, or all words of a shorter item; items without
-    words match nothing. The benchmark is searched in blocks of `block_chars` characters,
-    which bounds what is sent to the executors.
+    words match nothing. The benchmark is searched for in blocks of `block_chars` characters, one
+    after the other: what is found of a block is written before the next is read. So memory
+    doesn't grow with the benchmark, but every block takes a pass over the documents.
 
     Returns the input columns and `hits` (word ranges), `items` (names of the items found,
     sorted, as text), `n_words` and `n_hit` (long). Null texts have no words. Rows of the
@@ -160,10 +171,12 @@ def find_benchmark_passages(
         F.expr("cast(array() as array<struct<start:int,stop:int>>)").alias("hits"),
         F.expr("cast(array() as array<string>)").alias("items"),
     )
-    for block in _item_blocks(benchmark, item_col, item_text_col, block_chars):
-        tables = pattern_tables([(k, text) for k, (_, text) in enumerate(block)], window)
-        shared = docs.sparkSession.sparkContext.broadcast(tables)
-        rows = rows.mapInArrow(_search(shared, [name for name, _ in block]), rows.schema)
+    for names, texts, last in _item_blocks(benchmark, item_col, item_text_col, block_chars):
+        block = docs.sparkSession.sparkContext.broadcast((names, texts))
+        rows = rows.mapInArrow(_search(block, window), rows.schema)
+        if not last:
+            rows = materialize(rows)
+            block.unpersist()
     rows = rows.mapInArrow(_count, with_fields(rows.schema, "n_words long, n_hit long"))
     return unpacked(
         rows,

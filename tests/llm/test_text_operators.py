@@ -5,6 +5,8 @@ import hashlib
 import io
 import json
 import os
+import random
+import re
 import time
 import zipfile
 from collections import Counter
@@ -47,6 +49,36 @@ def test_benchmark_passages(spark):
     assert found == {1: (15, 13, ["a"]), 2: (8, 0, []), 3: (3, 3, ["b"]), 4: (0, 0, []), 5: (0, 0, [])}
 
 
+@pytest.mark.parametrize("block_chars", [1_000_000, 200])
+def test_benchmark_passages_equal_brute_force(spark, block_chars):
+    """Also with a benchmark of many blocks; texts are made up."""
+    draw = random.Random(7)
+    words = [f"w{k}" for k in range(6)] + ["Été", "a-b"]
+    items = [(k, " ".join(draw.choices(words, k=draw.choice([0, 2, 5, 9, 12])))) for k in range(30)]
+    docs = [(k, " ".join(draw.choices(words, k=draw.choice([0, 3, 40, 200])))) for k in range(40)]
+    docs += [(100 + k, f"x, {text.upper()}! y") for k, text in items] + [(200, None)]
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    expected = {}
+    for doc, text in docs:
+        own, hit, found = split(text), set(), set()
+        for item, passage in items:
+            parts = split(passage)
+            size = min(5, len(parts))
+            for i in range(len(parts) - size + 1) if size else ():
+                for j in range(len(own) - size + 1):
+                    if own[j : j + size] == parts[i : i + size]:
+                        hit.update(range(j, j + size))
+                        found.add(str(item))
+        expected[doc] = (len(own), len(hit), sorted(found))
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = find_benchmark_passages(rows, benchmark, window=5, block_chars=block_chars).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == expected
+
+
 def test_quality_on_held_out_documents(spark):
     labels = jobs.read_table(spark, tables(), "labels")
     rows = jobs.quality_scores(spark, tables()).join(labels, "doc_id").where("held_out").collect()
