@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than chance, by weighted acyclic automata.
 
-A phrase can only be frequent if all its words and all its pairs of neighbours are. So words
-and pairs are counted first, and text is cut wherever a pair is rare. Every place in what is
-left starts a sequence of up to `longest` words, and a phrase's count is the sum over the
-sequences that begin with it.
+A phrase can only be frequent if all its words, pairs and triples of neighbours are. So these
+are counted first, and what is rare is left out. Every place in the text then starts a sequence
+of up to `longest` words that ends before a rare triple, and a phrase's count is the sum over
+the sequences that begin with it.
 
 1. Each task sorts the sequences of its shard and builds automata from them, one for each
    range of beginnings (the first two words, dealt by their hash).
@@ -28,7 +28,7 @@ from spclens.llm.automata import COLUMNS, CountAutomaton
 from spclens.operators.positions import ordered_positions
 from spclens.session import materialize
 
-# Bits of the filters of frequent words and pairs (8 MB each). A filter lets some rare ones
+# Bits of the filters of frequent words, pairs and triples (8 MB each). A filter lets some rare ones
 # through, the more the fuller it is, but never stops a frequent one.
 FILTER_BITS = 1 << 26
 _CHUNK = 1 << 15
@@ -36,6 +36,8 @@ _CHUNK = 1 << 15
 SHARD = 200_000
 FAN_IN = 64
 _BLOCK_BYTES = 1 << 20
+# Word totals of up to this many languages are sent to every task; more are joined by shuffle.
+BROADCAST_LANGUAGES = 10_000
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -60,11 +62,6 @@ class _Words:
         marks = np.cumsum(_ENDS[self.buf])[self.starts] if len(row) else row
         self.joined = np.append((np.diff(marks) == 0) & (np.diff(row) == 0), False)[: len(row)]
 
-    def pairs(self) -> np.ndarray:
-        """A code for each word and the next."""
-        following = np.append(self.codes[1:], np.uint64(0))[: len(self.codes)]
-        return arrays.mix(self.codes * np.uint64(31) + following)
-
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
     for batch in batches:
@@ -79,6 +76,21 @@ def _passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _grams(words: _Words, filters: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each filter (of words, pairs, ...), where a gram that passes it starts; last, where
+    one word more could follow. Also the codes of those longer grams."""
+    codes, possible, passed = words.codes, np.ones(len(words.codes), bool), []
+    for size, bits in enumerate(filters, 1):
+        possible = possible & _passes(bits, codes)
+        passed.append(possible)
+        possible = possible & np.append(possible[1:], False)
+        if size == 1:
+            possible &= words.joined
+        following = np.append(words.codes[size:], np.zeros(size, np.uint64))[: len(codes)]
+        codes = arrays.mix(codes * np.uint64(31) + following)
+    return [*passed, possible], codes
+
+
 def _frequent_bits(counted: DataFrame) -> np.ndarray:
     """A filter of the column `code`, built in the tasks; it has a fixed size."""
     place = F.col("code").bitwiseAND(F.lit(FILTER_BITS - 1))
@@ -111,15 +123,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _count_pairs(frequent: np.ndarray):
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(filters: list[np.ndarray]):
+    """Counts of the grams one word longer than those of the last filter, by their codes."""
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _blocks(batches):
-            known = _passes(frequent, words.codes)
-            both = words.joined & known & np.append(known[1:], False)
-            codes, n = np.unique(words.pairs()[both], return_counts=True)
+            possible, codes = _grams(words, filters)
+            codes, n = np.unique(codes[possible[-1]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(arrays.as_long(codes)), pa.array(n)], ["code", "n"])
 
-    return count_pairs
+    return count_grams
 
 
 def _range(words: tuple[str, ...], ranges: int) -> int:
@@ -144,20 +157,18 @@ def _automata(counts: dict[tuple[str, ...], int], ranges: int) -> Iterator[tuple
         yield number, CountAutomaton.build(own)
 
 
-def _sequences(frequent: np.ndarray, pairs: np.ndarray, longest: int, ranges: int):
-    """Automata of the shard's sequences of words whose neighbours are frequent pairs."""
+def _sequences(filters: list[np.ndarray], longest: int, ranges: int):
+    """Automata of the shard's sequences: a frequent pair, and on as long as triples are."""
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, ...]] = Counter()
         for words in _blocks(batches):
-            known = _passes(frequent, words.codes)
-            both = words.joined & known & np.append(known[1:], False) & _passes(pairs, words.pairs())
-            more, size = both.copy(), both.astype(np.int64)
-            for step in range(1, longest - 1):
-                more[:-step] &= both[step:]
-                more[-step:] = False
+            (_, pair, triple, _), _ = _grams(words, filters)
+            more, size = pair.copy(), pair.astype(np.int64)
+            for step in range(longest - 2):
+                more &= np.append(triple[step:], np.zeros(step, bool))[: len(triple)]
                 size += more
-            at = np.flatnonzero(both)
+            at = np.flatnonzero(pair)
             # Bytes from the first word to the last; what separates words varies.
             found = pa.table({
                 "lang": pa.array(words.lang[at]),
@@ -286,12 +297,16 @@ def mine_phrases(
     )
     words = counted.where("word IS NOT NULL")
     totals = counted.where("word IS NULL").select("lang", "n")
-    frequent = _frequent_bits(words)
-    pairs = texts.mapInArrow(_count_pairs(frequent), "code long, n long")
-    pairs = _frequent_bits(pairs.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    if totals.count() <= BROADCAST_LANGUAGES:
+        totals = F.broadcast(totals)
+    filters = [_frequent_bits(words)]
+    for _ in ("pairs", "triples"):
+        grams = texts.mapInArrow(_count_grams(filters), "code long, n long")
+        grams = grams.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        filters.append(_frequent_bits(grams))
 
     schema = f"range int, {COLUMNS}"
-    shards = texts.mapInArrow(_sequences(frequent, pairs, longest, ranges), schema)
+    shards = texts.mapInArrow(_sequences(filters, longest, ranges), schema)
     shards = shards.union(words.mapInArrow(_single_words(ranges), schema))
     united = materialize(
         shards.repartition(ranges, "range").sortWithinPartitions("range").mapInArrow(_united(least), schema)
