@@ -109,8 +109,10 @@ def _search(block, window: int):
         patterns = pattern_tables(texts, window)
         for batch in batches:
             hits, items = batch.column("hits").to_pylist(), batch.column("items").to_pylist()
+            n_words = []
             for k, text in enumerate(batch.column("text")):
                 words = benchmark_words(text.as_py())
+                n_words.append(len(words))
                 for table in patterns:
                     for start, found in table.search(words):
                         if hits[k] and start <= hits[k][-1]["stop"] and start >= hits[k][-1]["start"]:
@@ -121,24 +123,22 @@ def _search(block, window: int):
             arrays = [batch.column("row"), batch.column("text")]
             arrays += [pa.array(hits, batch.schema.field("hits").type)]
             arrays += [pa.array(items, batch.schema.field("items").type)]
-            yield pa.RecordBatch.from_arrays(arrays, ["row", "text", "hits", "items"])
+            arrays += [pa.array(n_words, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, ["row", "text", "hits", "items", "n_words"])
 
     return search
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n_words, n_hit = [], []
-        for text, hits in zip(batch.column("text"), batch.column("hits"), strict=True):
-            words = len(WORD.findall((text.as_py() or "").translate(_LOWER)))
+        n_hit = []
+        for words, hits in zip(batch.column("n_words").to_pylist(), batch.column("hits"), strict=True):
             hit = np.zeros(words if len(hits) else 0, bool)
             for span in hits.as_py():
                 hit[span["start"] : span["stop"]] = True
-            n_words.append(words)
             n_hit.append(int(hit.sum()))
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64())],
-            [*batch.schema.names, "n_words", "n_hit"],
+            [*batch.columns, pa.array(n_hit, pa.int64())], [*batch.schema.names, "n_hit"]
         )
 
 
@@ -170,6 +170,7 @@ def find_benchmark_passages(
         "text",
         F.expr("cast(array() as array<struct<start:int,stop:int>>)").alias("hits"),
         F.expr("cast(array() as array<string>)").alias("items"),
+        F.lit(0).cast("long").alias("n_words"),
     )
     for names, texts, last in _item_blocks(benchmark, item_col, item_text_col, block_chars):
         block = docs.sparkSession.sparkContext.broadcast((names, texts))
@@ -177,7 +178,7 @@ def find_benchmark_passages(
         if not last:
             rows = materialize(rows)
             block.unpersist()
-    rows = rows.mapInArrow(_count, with_fields(rows.schema, "n_words long, n_hit long"))
+    rows = rows.mapInArrow(_count, with_fields(rows.schema, "n_hit long"))
     return unpacked(
         rows,
         docs.columns,
