@@ -1,11 +1,11 @@
 """Similarity digests of texts from their improbable byte windows.
 
 Each window of bytes has a class, the number of equal byte pairs in it, which fixes its
-collision entropy. The rarer a class is in the corpus, the lower its windows rank. Where a
-window ranks lowest of all its neighbours, it is a feature of the text. Short texts have few
-such windows or none, so all their small windows are features too. Features go into a chain
-of small Bloom filters for each kind; texts are alike as far as their filters of one kind
-share more bits than chance would give.
+collision entropy. The rarer a class is in the corpus, the lower its windows rank. A window
+that ranks lowest of its neighbours is a feature of the text, whatever the text's length, so
+a short text shares features with any text that contains it. Features go into a chain of
+small Bloom filters; texts are alike as far as their filters share more bits than filters of
+unrelated texts would.
 """
 
 from __future__ import annotations
@@ -22,15 +22,13 @@ from pyspark.sql import functions as F
 from spclens.llm import arrays
 from spclens.llm.rows import keyed
 
-WINDOW = 32
-NEIGHBOURS = 64
-LEAST_WINS = 16
-SHORT_WINDOW = 6
-# Texts of fewer bytes have features of both kinds, so they compare with shorter and longer ones.
-SHORT_TEXT = 4 * (WINDOW + NEIGHBOURS)
+WINDOW = 6
+# Neighbours on each side; fewer than a window's bytes, so none lies in another text.
+NEIGHBOURS = 4
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 CLASSES = WINDOW * (WINDOW - 1) // 2 + 1
+_NO_WINDOW = np.uint64(2**64 - 1)
 
 
 def window_classes(buf: np.ndarray) -> np.ndarray:
@@ -50,55 +48,44 @@ def window_classes(buf: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Digester:
-    """Makes digests; `ranks` has the rank of each window class, rarest first."""
+    """Makes digests. `ranks` has the rank of each window class, rarest first; digests made
+    with the same ranks can be compared, so keep them to digest later texts."""
 
-    ranks: np.ndarray
+    ranks: tuple[int, ...]
 
     def _features(self, buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all texts' features in text order, and the group of each: twice the
-        text's number, plus one for small windows."""
-        reach = WINDOW + NEIGHBOURS - 1
+        """Hashes of all texts' features in text order, and the text of each."""
         names = arrays.byte_hash(buf)
-        values = self.ranks[window_classes(buf)] | (names.windows(WINDOW) >> np.uint64(10))
-        size = 1
-        while size < NEIGHBOURS and len(values) > size:
-            values = np.minimum(values[:-size], values[size:])
-            size *= 2
-        at = np.flatnonzero(arrays.window_starts(offsets, reach))
-        row = np.searchsorted(offsets, at, "right") - 1
-        least = values[at]
-        heads = np.flatnonzero(np.append(True, (np.diff(least) != 0) | (np.diff(row) != 0))[: len(at)])
-        wins = np.diff(np.append(heads, len(at)))
-        heads = heads[(wins >= LEAST_WINS) | (np.diff(offsets)[row[heads]] < reach + LEAST_WINS)]
-        # Short texts: all their small windows, or all bytes.
+        count = max(0, len(buf) - WINDOW + 1)
+        inside = arrays.window_starts(offsets, WINDOW)[:count]
+        ranks = np.array(self.ranks, np.uint64) << np.uint64(54)
+        ranked = ranks[window_classes(buf)] | (names.windows(WINDOW) >> np.uint64(10))
+        padded = np.full(count + 2 * NEIGHBOURS, _NO_WINDOW)
+        padded[NEIGHBOURS:-NEIGHBOURS] = np.where(inside, ranked, _NO_WINDOW)
+        least = np.lib.stride_tricks.sliding_window_view(padded, NEIGHBOURS).min(axis=1)
+        # Of equal neighbours, the first counts.
+        at = np.flatnonzero(inside & (ranked < least[:count]) & (ranked <= least[NEIGHBOURS + 1 :][:count]))
+        # A text shorter than a window is its own feature.
         sizes = np.diff(offsets)
-        small = np.flatnonzero((sizes > 0) & (sizes < SHORT_TEXT))
-        count = np.maximum(1, sizes[small] - SHORT_WINDOW + 1)
-        short_row = np.repeat(small, count)
-        start = offsets[short_row] + np.arange(len(short_row)) - np.repeat(np.cumsum(count) - count, count)
-        ends = np.minimum(start + SHORT_WINDOW, offsets[short_row + 1])
-        rows = np.concatenate([2 * row[heads], 2 * short_row + 1])
-        features = np.concatenate([arrays.mix(least[heads]), names.of(start, ends)])
-        order = np.argsort(rows, kind="stable")
-        return features[order], rows[order]
+        tiny = np.flatnonzero((sizes > 0) & (sizes < WINDOW))
+        row = np.concatenate([np.searchsorted(offsets, at, "right") - 1, tiny])
+        features = np.concatenate([arrays.mix(ranked[at]), names.of(offsets[tiny], offsets[tiny + 1])])
+        order = np.argsort(row, kind="stable")
+        return features[order], row[order]
 
     def digest_block(self, buf: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The filters of each text, as rows of packed bits."""
-        features, group = self._features(buf, offsets)
-        groups = 2 * (len(offsets) - 1)
-        count = np.bincount(group, minlength=groups)
+        features, row = self._features(buf, offsets)
+        count = np.bincount(row, minlength=len(offsets) - 1)
         filters = -(-count // FILTER_FEATURES)
         first = np.cumsum(filters) - filters
-        place = np.arange(len(group)) - np.repeat(np.cumsum(count) - count, count)
-        target = first[group] + place // FILTER_FEATURES
+        place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        target = first[row] + place // FILTER_FEATURES
         bits = np.zeros((filters.sum(), FILTER_BITS), bool)
         for k in range(5):
             bits[target, (features >> np.uint64(11 * k)) & np.uint64(FILTER_BITS - 1)] = True
-        # The first bit tells the kind.
-        bits[:, 0] = np.repeat(np.arange(groups) % 2 == 1, filters)
         packed = np.packbits(bits, axis=1)
-        sizes = filters.reshape(-1, 2).sum(axis=1)
-        return [packed[a : a + n] for a, n in zip(first[::2], sizes, strict=True)]
+        return [packed[a : a + n] for a, n in zip(first, filters, strict=True)]
 
     def digests(self, texts: pa.Array) -> list[np.ndarray]:
         return [x for _, _, buf, offsets in arrays.blocks(texts) for x in self.digest_block(buf, offsets)]
@@ -117,23 +104,10 @@ def as_string(digest: np.ndarray) -> str:
     return base64.b64encode(digest.tobytes()).decode()
 
 
-def _of_kind(digest: np.ndarray, small: bool) -> np.ndarray:
-    """The filters of small or of selected windows, without the bit that tells the kind."""
-    found = digest[(digest[:, 0] >= 128) == small]
-    found[:, 0] &= 127
-    return found
-
-
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Overlap of two digests from 0 to 1: each filter of the shorter chain against its best
-    match in the other, less the overlap of random filters. Two empty digests are equal.
-
-    Digests are compared by small windows if both have them, else by selected ones."""
-    if len(a) and len(b):
-        small = bool((a[:, 0] >= 128).any() and (b[:, 0] >= 128).any())
-        a, b = _of_kind(a, small), _of_kind(b, small)
-        if not len(a) or not len(b):
-            return 0.0
+    match in the other, weighted by its bits. Overlap that random filters may reach (the mean
+    and two standard deviations) counts as none. Two empty digests are equal."""
     if len(a) > len(b) or len(a) == len(b) and a.tobytes() > b.tobytes():
         a, b = b, a
     if not len(a):
@@ -142,9 +116,11 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     scores = []
     for filter_a, n in zip(a, ones_a.tolist(), strict=True):
         shared = np.bitwise_count(filter_a & b).sum(axis=1)
-        chance = n * ones_b / FILTER_BITS
-        scores.append(((shared - chance) / np.maximum(np.minimum(n, ones_b) - chance, 1)).max())
-    return float(min(1.0, max(0.0, np.mean(scores))))
+        most = np.minimum(n, ones_b)
+        mean = n * ones_b / FILTER_BITS
+        chance = np.minimum(mean + 2 * np.sqrt(mean * (1 - ones_b / FILTER_BITS)), most - 1)
+        scores.append(max(0.0, ((shared - chance) / (most - chance)).max()))
+    return float(min(1.0, np.average(scores, weights=ones_a)))
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,9 +139,7 @@ def fit_digester(docs: DataFrame, text_col: str = "text") -> Digester:
     counts = np.zeros(CLASSES, np.int64)
     for k, n in texts.mapInArrow(_class_counts, "k long, n long").groupBy("k").agg(F.sum("n")).collect():
         counts[k] = n
-    ranks = np.empty(CLASSES, np.uint64)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(CLASSES, dtype=np.uint64)
-    return Digester(ranks << np.uint64(54))
+    return Digester(tuple(np.argsort(np.argsort(counts, kind="stable")).tolist()))
 
 
 def _with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -187,7 +161,7 @@ def _with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     to = F.create_map(*[F.lit(x) for k, h in enumerate(heads) for x in (h.doc, heads[(k + 1) % len(heads)].part)])
     first = rows.where(F.col("doc").isin([h.doc for h in heads]))
     extra = first.select(to[F.col("doc")].alias("part"), F.lit(True).alias("extra"), "doc", "copy", "text")
-    dealt = rows.unionByName(extra).repartition(parts, "part")
+    dealt = rows.unionByName(extra).repartitionById(parts, "part")
     return dealt.sortWithinPartitions("part", "extra", F.desc("doc"), "copy")
 
 
@@ -230,16 +204,18 @@ def _compare(digester: Digester):
     return compare
 
 
-def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def compare_with_edits(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digester: Digester | None = None
+) -> DataFrame:
     """Test how digests follow edits: digest each text and the text with its second half
     replaced by the start of the next document, by descending id.
 
     The document after the last is the first. Returns one row per input row: the id,
     `n_chars`, `edited` (the edited text), `fingerprint`, `edited_fingerprint`,
     `near_edited` and `near_next`, the likeness to the edited text and to the next document.
-    Null texts are empty. Rows that share an id follow one another. A null id comes last.
+    Without a `digester`, one is fitted to the texts. Null texts are empty. Rows that share an id follow one another. A null id comes last.
     """
-    digester = fit_digester(docs, text_col)
+    digester = digester or fit_digester(docs, text_col)
     schema = (
         "doc long, n_chars long, edited string, fingerprint string, edited_fingerprint string,"
         " near_edited double, near_next double"

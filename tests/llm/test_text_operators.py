@@ -170,13 +170,15 @@ def test_digests_follow_edits(spark):
 
 
 def test_digests_of_short_and_longer_texts():
-    digester = Digester(np.arange(CLASSES, dtype=np.uint64) << np.uint64(54))
-    text = "".join(hashlib.sha256(bytes([k])).hexdigest() for k in range(20))
-    sizes = (94, 95, 300, 383, 384)
-    digests = digester.digests(pa.array([*(text[:n] for n in sizes), text[600:700]]))
-    alike = [likeness(a, b) for a, b in zip(digests, digests[1:], strict=False)]
-    assert min(alike[:4]) > 0.8 and likeness(digests[0], digests[2]) > 0.8
-    assert likeness(digests[0], digests[5]) < 0.2
+    digester = Digester(tuple(range(CLASSES)))
+    text = "".join(hashlib.sha256(bytes([k])).hexdigest() for k in range(40))
+    for size in (40, 90, 384, 1000):
+        part, longer, other = digester.digests(pa.array([text[100:][:size], text[:2000], text[2000:]]))
+        assert likeness(part, longer) > 0.5 > 0.2 > likeness(part, other), size
+    texts = ["ab", "ab", "cd", "a" * 500, "é", None, ""]
+    same, again, different, repeated, *_, null, empty = digester.digests(pa.array(texts))
+    assert same.tobytes() == again.tobytes() and likeness(same, again) == 1 > likeness(same, different)
+    assert len(repeated) == 1 and likeness(null, empty) == 1 and likeness(same, empty) == 0
 
 
 def test_archive_round_trip(spark, tmp_path):
