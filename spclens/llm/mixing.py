@@ -6,7 +6,8 @@ epochs, all its documents once each, and then the documents with the smallest ke
 its token budget is reached.
 
 No source is ever sorted in one task. Keys are spread over slots, sizes are summed per
-slot, and only the slot in which the budget ends is put in order.
+slot, and only the slot in which the budget ends is put in order. That gives each source
+the last key it takes; documents then need no shuffle, just a look at their source's key.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spclens.session import materialize
+from spclens.session import materialize, new_work_folder
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
+# Up to this many sources, their targets are handed to all tasks.
+FEW_SOURCES = 10_000
 
 
 def text_quality(text: Column) -> Column:
@@ -52,6 +55,38 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     return rows.select("source", "source_size", target.alias("target"))
 
 
+def _source_plan(drawn: DataFrame, weights: tuple[float, ...], slots: int) -> DataFrame:
+    """Per source (`name`) its size, target, number of `whole` epochs and `last`, the largest
+    key that the partial epoch takes (null: none). `drawn` has `source`, `size` and `key`."""
+    # The slot grows with the key and spreads a source over `slots` groups.
+    drawn = drawn.withColumn("slot", F.floor((1 - F.exp(-F.col("key"))) * slots))
+    sums = drawn.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"), F.max("key").alias("top"))
+    sums = materialize(sums)
+    plan = source_targets(sums.groupBy("source").agg(F.sum("slot_size").alias("source_size")), weights)
+    plan = plan.withColumn("whole", F.coalesce(F.floor(F.expr("target / nullif(source_size, 0)")), F.lit(0)))
+    plan = plan.withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
+    plan = plan.withColumnRenamed("source", "name")
+
+    in_order = Window.partitionBy("source").orderBy("slot")
+    ends = sums.withColumns({
+        "before": F.sum("slot_size").over(in_order) - F.col("slot_size"),
+        "top_before": F.lag("top").over(in_order),
+    })
+    ends = ends.join(plan.select("name", "budget"), F.col("source").eqNullSafe(F.col("name")))
+    ends = ends.where((F.col("budget") > 0) & (F.col("before") <= F.col("budget"))).groupBy("name")
+    ends = ends.agg(F.max(F.struct("slot", "before", "top_before", "budget")).alias("end"))
+
+    same = F.col("source").eqNullSafe(F.col("name")) & (F.col("slot") == F.col("end.slot"))
+    keys = drawn.join(ends, same).groupBy("name", "end", "key").agg(F.sum("size").alias("size"))
+    so_far = Window.partitionBy("name").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    # A document is in if at least half of it fits.
+    fits = F.col("end.before") + F.sum("size").over(so_far) - F.col("size") / 2 <= F.col("end.budget")
+    last = keys.withColumn("fits", fits).groupBy(F.col("name").alias("ended")).agg(
+        F.coalesce(F.max(F.when(F.col("fits"), F.col("key"))), F.max("end.top_before")).alias("last")
+    )
+    return plan.join(last, F.col("name").eqNullSafe(F.col("ended")), "left").drop("ended", "budget")
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -70,48 +105,32 @@ def mix_sources(
 
     Returns the input columns and `size`, `source_size` (long), `target` (double, the
     source's), `epochs` (int, 0 to 3) and `taken` (long, size times epochs). Null and empty
-    texts have size 0. A null source is a source. Repeated rows are taken together. Input
-    columns named like the new ones are replaced.
+    texts have size 0. A null source is a source. Repeated rows have one key, so they are
+    taken together. Input columns named like the new ones are replaced.
     """
     text = F.col(text_col).cast("string")
     quality = text_quality(text) if quality is None else quality
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 52)) + F.lit(0.5)
     key = -F.log(draw / F.lit(float(1 << 52))) / F.greatest(quality.cast("double"), F.lit(1e-9))
     size = F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    # Internal names that no input column has.
-    free = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))
-    at = {c: free + c for c in ("size", "key", "slot", "source", "start")}
-    rows = docs.withColumns(
-        {at["size"]: size, at["key"]: key, at["source"]: F.col(source_col).cast("string")}
-    )
-    # The slot grows with the key and spreads a source over `slots` groups.
-    rows = rows.withColumn(at["slot"], F.floor((1 - F.exp(-F.col(at["key"]))) * slots))
-    sums = rows.groupBy(F.col(at["source"]).alias("source"), F.col(at["slot"]).alias("slot"))
-    sums = materialize(sums.agg(F.sum(at["size"]).alias("slot_size")))
-    targets = source_targets(sums.groupBy("source").agg(F.sum("slot_size").alias("source_size")))
-    whole = F.coalesce(F.floor(F.col("target") / F.expr("nullif(source_size, 0)")), F.lit(0))
-    targets = targets.withColumn("whole", whole).withColumnRenamed("source", "name")
-    before = F.sum("slot_size").over(Window.partitionBy("source").orderBy("slot"))
-    plan = sums.withColumn("before", before - F.col("slot_size"))
-    plan = plan.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
-        F.struct("source_size", "target", "whole", "before").alias(at["start"]),
-        F.col("source").alias(free + "name"),
-        F.col("slot").alias(free + "place"),
-    )
-    same = F.col(at["source"]).eqNullSafe(F.col(free + "name"))
-    rows = rows.join(plan, same & (F.col(at["slot"]) == F.col(free + "place")))
-    order = Window.partitionBy(at["source"], at["slot"]).orderBy(at["key"], id_col)
-    start = F.sum(at["size"]).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    found = F.col(at["start"])
-    middle = found["before"] + start - F.col(at["size"]) / 2
-    budget = found["target"] - found["whole"] * found["source_size"]
-    epochs = found["whole"] + F.when((middle <= budget) & (budget > 0), 1).otherwise(0)
+    source = F.col(source_col).cast("string")
+    drawn = docs.select(source.alias("source"), size.alias("size"), key.alias("key"))
+    path = new_work_folder(docs.sparkSession, "mix")
+    drawn.write.parquet(path)
+    plan = materialize(_source_plan(docs.sparkSession.read.parquet(path), weights, slots))
+    # A name that no input column has.
+    found = "_" * (1 + max(len(c) for c in docs.columns)) + "found"
+    few = plan.count() <= FEW_SOURCES
+    plan = plan.select(F.struct("*").alias(found))
+    rows = docs.join(F.broadcast(plan) if few else plan, source.eqNullSafe(F.col(found)["name"]))
+    found = F.col(found)
+    epochs = found["whole"] + F.when(key <= found["last"], 1).otherwise(0)
     new = {
-        "size": F.col(at["size"]),
+        "size": size,
         "source_size": found["source_size"],
         "target": found["target"],
         "epochs": epochs.cast("int"),
-        "taken": F.col(at["size"]) * epochs,
+        "taken": size * epochs,
     }
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in new]
     return rows.select(*kept, *[c.alias(name) for name, c in new.items()])

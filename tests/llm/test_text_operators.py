@@ -151,6 +151,27 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mix_sources(df.where("false")).collect() == []
 
 
+def test_mix_takes_documents_in_key_order(spark):
+    rows = [(k, "w " * (1 + k * k % 50), "a" if k % 4 else None, 1 + k % 3) for k in range(400)]
+    rows += [(1000, "same row", "b", 1)] * 10 + [(1001 + k, "other", "b", 1) for k in range(30)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, weight int")
+    draw = F.pmod(F.xxhash64(F.lit(7), "doc_id", "text"), F.lit(1 << 52)) + F.lit(0.5)
+    df = df.withColumn("key", -F.log(draw / F.lit(float(1 << 52))) / F.col("weight").cast("double"))
+    for slots in (1, 16, 4096):
+        got = mix_sources(df, quality=F.col("weight"), seed=7, slots=slots).collect()
+        assert len({r.epochs for r in got if r.doc_id == 1000}) == 1
+        for source in ("a", "b", None):
+            mine = [r for r in got if r.source == source]
+            budget = mine[0].target % mine[0].source_size
+            whole, sizes, want, so_far = mine[0].target // mine[0].source_size, Counter(), {}, 0
+            for r in mine:
+                sizes[r.key] += r.size
+            for key in sorted(sizes):
+                want[key] = whole + (0 < budget >= so_far + sizes[key] / 2)
+                so_far += sizes[key]
+            assert all(r.epochs == want[r.key] for r in mine), (slots, source)
+
+
 def test_digests_follow_edits(spark):
     docs = jobs.read_table(spark, tables("sf0.001"), "documents").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(-1, None), (-2, "")], docs.schema))
