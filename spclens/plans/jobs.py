@@ -40,6 +40,7 @@ from spclens.operators import quality as q
 from spclens.operators import reviews as rv
 from spclens.operators import routes as r
 from spclens.operators import stats as st
+from spclens.operators.deviations import route_deviations as find_route_deviations
 from spclens.operators.effects import chamber_effects as fit_chamber_effects
 from spclens.operators.limits import proposed_control_limits as propose_control_limits
 from spclens.operators.positions import ordered_positions
@@ -503,6 +504,12 @@ def orphan_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.orphan_visits(t["chamber_visit"], t["lot_run"])
 
 
+def route_deviations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wafer runs whose order of stages departs from the usual one of their recipe."""
+    t = read_sources(spark, source_dir, HISTORY_SOURCES)
+    return find_route_deviations(t["chamber_visit"], t["lot_run"], t["recipe"])
+
+
 def late_visit_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits loaded per day and how many arrived late."""
     return q.late_visit_loads(read_source(spark, source_dir, "chamber_visit"))
